@@ -45,9 +45,11 @@ def station_observations(responses: DataFrame, record_path: str = RECORD_PATH) -
     """One row per (reply, day) from the records of successful replies.
 
     Non-object elements and elements without a valid ``yyyyMMdd`` day are
-    skipped; when a reply lists a day twice the later element wins.
+    skipped; when a reply lists a day twice the later element wins.  A request
+    whose range is reversed (start after end) adds nothing.
     """
-    ok = responses.where(F.col("status_code") == 200)
+    ok = responses.where((F.col("status_code") == 200)
+                         & (F.col("start_date") <= F.col("end_date")))
     records = F.try_variant_get(F.try_parse_json("body"), record_path, "array<variant>")
     exploded = ok.select("request_id", "location", "fetched_at",
                          F.posexplode(records).alias("idx", "rec"))
