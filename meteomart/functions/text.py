@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field per match: a double-quoted field (a doubled quote inside stands
-# for one quote) or any run of characters up to the next comma.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field per match, each preceded by its comma (the line is given a
+# leading comma): a double-quoted field, in which a doubled quote stands for
+# one quote, or any run of characters up to the next comma.  Every match
+# consumes a comma, so empty fields at the start, middle or end are kept.
+CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 # Optional sign and 1 to 18 digits: every such text fits a BIGINT.
 INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]{1,18}$"
@@ -19,7 +21,7 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def csv_fields(line: Column | str) -> Column:
     """Split one CSV line into its raw fields (quotes still in place)."""
     col = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract_all(col, F.lit(CSV_FIELD_PATTERN), F.lit(1))
+    return F.regexp_extract_all(F.concat(F.lit(","), col), F.lit(CSV_FIELD_PATTERN), F.lit(1))
 
 
 def unquote(field: Column) -> Column:
@@ -33,13 +35,18 @@ def unquoted_fields(line: Column | str) -> Column:
     return F.transform(csv_fields(line), unquote)
 
 
+# Characters trimmed from field ends: space, tab, line feed, vertical tab,
+# form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_ws(text: Column) -> Column:
     """Trim white space (spaces, tabs, line breaks) at both ends."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def is_blank(text: Column) -> Column:
-    return F.coalesce(F.regexp_replace(text, r"\s+", "") == "", F.lit(True))
+    return F.coalesce(strip_ws(text) == "", F.lit(True))
 
 
 def integer_or_null(text: Column) -> Column:

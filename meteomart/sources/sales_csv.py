@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteomart.functions.compute import with_computed
+from meteomart.sources.tables import spread
 from meteomart.functions.text import (integer_or_null, is_blank, iso_date_or_null, strip_ws,
                                       unquoted_fields)
 
@@ -42,7 +44,7 @@ def names_of(header: str) -> Column:
 
 def _field(fields: Column, names: Column, name: str) -> Column:
     pos = F.array_position(names, name)
-    return F.when(pos > 0, F.element_at(fields, pos.cast("int")))
+    return F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
 
 
 def classify_lines(lines: DataFrame, file_col: str = "file_name",
@@ -55,41 +57,45 @@ def classify_lines(lines: DataFrame, file_col: str = "file_name",
 
     The header side holds one row per file; the join is planned by AQE, which
     broadcasts it when the measured side is small and shuffles on the file
-    name otherwise.
+    name otherwise.  The line is split once and each field is parsed once.
     """
     headers = file_headers(lines, file_col).select(file_col, "header_names")
-    data = lines.where(F.col("line_no") > 1)
+    data = spread(lines.where(F.col("line_no") > 1))
     joined = data.join(headers, file_col, "left")
-    fields = unquoted_fields("line")
-    names = F.col("header_names")
+    split = with_computed(joined, fields=unquoted_fields("line"))
+    fields, names = F.col("fields"), F.col("header_names")
     has_all = F.coalesce(
         F.forall(F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]),
                  lambda c: F.array_contains(names, c)), F.lit(False))
-    count_ok = F.size(fields) == F.size(names)
     date_text = _field(fields, names, "date")
     sales_text = _field(fields, names, "sales")
-    date = iso_date_or_null(date_text)
-    sales = integer_or_null(sales_text)
-    reason = (F.when(~has_all, F.lit(MISSING_COLUMN))
+    typed = with_computed(
+        split,
+        blank=is_blank(F.col("line")),
+        has_all=has_all,
+        count_ok=F.size(fields) == F.size(names),
+        has_sales=F.coalesce(F.array_contains(names, "sales"), F.lit(False)),
+        sales_text=sales_text,
+        date=iso_date_or_null(date_text),
+        sales=integer_or_null(sales_text),
+        location=strip_ws(_field(fields, names, "location")),
+        store=strip_ws(_field(fields, names, "store")),
+    )
+    blank, count_ok = F.col("blank"), F.col("count_ok")
+    reason = (F.when(~F.col("has_all"), F.lit(MISSING_COLUMN))
               .when(~count_ok, F.lit(FIELD_COUNT))
-              .when(date.isNull(), F.lit(BAD_DATE))
-              .when(sales.isNull(), F.lit(BAD_SALES)))
-    blank = is_blank(F.col("line"))
+              .when(F.col("date").isNull(), F.lit(BAD_DATE))
+              .when(F.col("sales").isNull(), F.lit(BAD_SALES)))
     status = (F.when(blank, F.lit(BLANK)).when(reason.isNull(), F.lit(ACCEPTED))
               .otherwise(F.lit(REJECTED)))
     accepted = status == ACCEPTED
-    parsed = joined.select(
+    return typed.select(
         file_col, "line_no", "line", time_col,
         F.when(~blank, reason).alias("reason"),
         status.alias("status"),
-        F.when(~blank & names.isNotNull() & F.array_contains(names, "sales") & count_ok,
-               sales_text).alias("sales_text"),
-        F.when(accepted, strip_ws(_field(fields, names, "location"))).alias("location"),
-        F.when(accepted, strip_ws(_field(fields, names, "store"))).alias("store"),
-        F.when(accepted, date).alias("date"),
-        F.when(accepted, sales).alias("sales"),
+        F.when(~blank & F.col("has_sales") & count_ok, F.col("sales_text")).alias("sales_text"),
+        *[F.when(accepted, F.col(c)).alias(c) for c in ("location", "store", "date", "sales")],
     )
-    return parsed
 
 
 def accepted_rows(classified: DataFrame, file_col: str = "file_name",

@@ -5,7 +5,7 @@ headers AS (
   SELECT file_name, FIRST(line) AS header FROM sales_csv_lines WHERE line_no = 1 GROUP BY 1
 ), header_names AS (
   SELECT file_name, header,
-         list_transform(regexp_extract_all(header, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+         list_transform(regexp_extract_all(',' || header, ',("(?:[^"]|"")*"|[^,]*)', 1),
            lambda f: regexp_replace(
                   CASE WHEN length(f) >= 2 AND f[1] = '"' AND f[-1] = '"'
                        THEN replace(substring(f, 2, length(f) - 2), '""', '"') ELSE f END,
@@ -13,7 +13,7 @@ headers AS (
   FROM headers
 ), data AS (
   SELECT l.*, h.names,
-         list_transform(regexp_extract_all(l.line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+         list_transform(regexp_extract_all(',' || l.line, ',("(?:[^"]|"")*"|[^,]*)', 1),
            lambda f: CASE WHEN length(f) >= 2 AND f[1] = '"' AND f[-1] = '"'
                      THEN replace(substring(f, 2, length(f) - 2), '""', '"') ELSE f END)
            AS fields

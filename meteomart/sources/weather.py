@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteomart.functions.compute import with_computed
+from meteomart.sources.tables import spread
+
 # Spark type names that schema_of_variant reports for JSON numbers.
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
@@ -35,38 +38,51 @@ def _is_number(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).rlike(_NUMERIC_VARIANT), F.lit(False))
 
 
-def body_fields(body: Column | str = "body") -> Column:
-    """Struct of ``temperature``, ``precipitation`` and a reject ``reason``.
+def top_level(body: Column | str = "body") -> Column:
+    """The body's ``main`` and ``rain`` members as variants.
 
-    ``reason`` is NULL for an accepted body; otherwise the two values are NULL.
+    NULL when the body is not a JSON object.  A member that is absent is a
+    SQL NULL, while a JSON ``null`` is a variant null, so the two stay apart.
     """
     body = F.col(body) if isinstance(body, str) else body
-    v = F.try_parse_json(body)
-    is_object = F.json_object_keys(body).isNotNull()
-    temp = _get(v, "$.main.temp")
+    return F.try_variant_get(F.try_parse_json(body), "$",
+                             "struct<main: variant, rain: variant>")
+
+
+def fields_of(top: Column) -> Column:
+    """Struct of ``temperature``, ``precipitation`` and a reject ``reason``
+    from :func:`top_level`; ``reason`` is NULL for an accepted body, and the
+    two values are NULL for a rejected one."""
+    temp = _get(top.getField("main"), "$.temp")
     temp_ok = temp.isNotNull() & (F.is_variant_null(temp) | _is_number(temp))
-    rain = _get(v, "$.rain")
-    rain_1h = _get(v, "$.rain['1h']")
+    rain = top.getField("rain")
+    rain_1h = _get(rain, "$['1h']")
     rain_ok = rain.isNull() | _is_number(rain_1h)
-    reason = (F.when(v.isNull() | ~is_object, F.lit(INVALID_JSON))
+    reason = (F.when(top.isNull(), F.lit(INVALID_JSON))
               .when(~temp_ok, F.lit(BAD_TEMP))
               .when(~rain_ok, F.lit(BAD_RAIN)))
     accepted = reason.isNull()
-    temperature = F.when(accepted, _get(v, "$.main.temp", "double"))
-    precipitation = F.when(accepted & rain.isNull(), F.lit(0.0)).when(
-        accepted, _get(v, "$.rain['1h']", "double"))
+    temperature = F.when(accepted, _get(temp, "$", "double"))
+    precipitation = (F.when(accepted & rain.isNull(), F.lit(0.0))
+                     .when(accepted, _get(rain_1h, "$", "double")))
     return F.struct(temperature.alias("temperature"), precipitation.alias("precipitation"),
                     reason.alias("reason"))
 
 
+def parse_bodies(replies: DataFrame, body: str = "body") -> DataFrame:
+    """``replies`` plus ``_parsed`` (see :func:`fields_of`); each body is parsed
+    once, in the scan's tasks."""
+    with_top = with_computed(spread(replies), _top=top_level(body))
+    return with_computed(with_top, _parsed=fields_of(F.col("_top"))).drop("_top")
+
+
 def _ok_replies(responses: DataFrame) -> DataFrame:
     """Status-200 replies, one row per response_id, with the parsed body.
 
     Rows sharing a response_id are redelivered copies, so any one stands for
     all; ``dropDuplicates`` keeps that choice map-side before the shuffle.
     """
-    ok = successful_responses(responses).dropDuplicates(["response_id"])
-    return ok.withColumn("_parsed", body_fields("body"))
+    return parse_bodies(successful_responses(responses)).dropDuplicates(["response_id"])
 
 
 def weather_json_fields(responses: DataFrame) -> DataFrame:
