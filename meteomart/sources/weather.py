@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteomart.functions.compute import with_computed
+from meteomart.operators.keys import one_per_key
 from meteomart.sources.tables import spread
 
 # Spark type names that schema_of_variant reports for JSON numbers.
@@ -70,28 +71,29 @@ def fields_of(top: Column) -> Column:
 
 
 def parse_bodies(replies: DataFrame, body: str = "body") -> DataFrame:
-    """``replies`` plus ``_parsed`` (see :func:`fields_of`); each body is parsed
-    once, in the scan's tasks."""
+    """``replies`` plus ``temperature``, ``precipitation`` and ``reason`` (see
+    :func:`fields_of`); each body is parsed once, in the scan's tasks."""
     with_top = with_computed(spread(replies), _top=top_level(body))
-    return with_computed(with_top, _parsed=fields_of(F.col("_top"))).drop("_top")
+    parsed = fields_of(F.col("_top"))
+    return with_computed(with_top, **{f: parsed.getField(f) for f in
+                                      ("temperature", "precipitation", "reason")}).drop("_top")
 
 
 def _ok_replies(responses: DataFrame) -> DataFrame:
     """Status-200 replies, one row per response_id, with the parsed body.
 
     Rows sharing a response_id are redelivered copies, so any one stands for
-    all; ``dropDuplicates`` keeps that choice map-side before the shuffle.
+    all; the choice is made map-side before the shuffle, and each reply's body
+    is then parsed once.
     """
-    return parse_bodies(successful_responses(responses)).dropDuplicates(["response_id"])
+    return parse_bodies(one_per_key(successful_responses(responses), ["response_id"]))
 
 
 def weather_json_fields(responses: DataFrame) -> DataFrame:
     """Per status-200 response: the two values and whether the body was accepted."""
     return _ok_replies(responses).select(
-        "response_id",
-        F.col("_parsed.temperature").alias("temperature"),
-        F.col("_parsed.precipitation").alias("precipitation"),
-        F.col("_parsed.reason").isNull().alias("accepted"))
+        "response_id", "temperature", "precipitation",
+        F.col("reason").isNull().alias("accepted"))
 
 
 def weather_json_ingest(responses: DataFrame) -> DataFrame:
@@ -99,18 +101,15 @@ def weather_json_ingest(responses: DataFrame) -> DataFrame:
 
     ``date`` is the requested day, never the body's own timestamp.
     """
-    return (_ok_replies(responses).where(F.col("_parsed.reason").isNull())
-            .select("response_id", "location", "date",
-                    F.col("_parsed.temperature").alias("temperature"),
-                    F.col("_parsed.precipitation").alias("precipitation"),
+    return (_ok_replies(responses).where(F.col("reason").isNull())
+            .select("response_id", "location", "date", "temperature", "precipitation",
                     "fetched_at"))
 
 
 def weather_response_rejects(responses: DataFrame) -> DataFrame:
     """Quarantine: status-200 replies whose body cannot be read, with the reason."""
-    return (_ok_replies(responses).where(F.col("_parsed.reason").isNotNull())
-            .select("response_id", "location", "date", "fetched_at",
-                    F.col("_parsed.reason").alias("reason")))
+    return (_ok_replies(responses).where(F.col("reason").isNotNull())
+            .select("response_id", "location", "date", "fetched_at", "reason"))
 
 
 def latest_weather(accepted: DataFrame) -> DataFrame:
