@@ -119,7 +119,8 @@ def fit_forest(frame: DataFrame, trees: int = FOREST_TREES, seed: int = FOREST_S
     _require_lags(frame)
     forest = RandomForestRegressor(featuresCol="features", labelCol=LABEL, numTrees=trees,
                                    seed=seed, maxDepth=max_depth,
-                                   featureSubsetStrategy="all")
+                                   featureSubsetStrategy="all",
+                                   cacheNodeIds=True, maxMemoryInMB=1024)
     return Pipeline(stages=_stages(forest)).fit(_prepared(frame))
 
 

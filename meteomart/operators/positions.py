@@ -2,9 +2,12 @@
 
 ``Window.orderBy`` without a partition key moves every row into a single
 partition.  Instead the rows are range-partitioned and sorted by Spark's
-distributed sort, each row takes its index inside its sorted partition, and a
-per-partition count turns those indexes into global positions.  The count
-table has one row per partition, so broadcasting it is bounded by the
+distributed sort, and each row is tagged with its partition and its index
+inside that sorted partition.  The tagged rows are written once to a table
+in the shared work folder; per-partition counts over that written copy turn
+the indexes into global positions.  Reading the counts and the rows from the
+same written copy keeps them consistent even if an executor is lost, and the
+count table has one row per partition, so broadcasting it is bounded by the
 partition count, not by the data.
 """
 
@@ -15,25 +18,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteomart.session import run_folder
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
 def with_global_position(df: DataFrame, order: Sequence[Column], pos_col: str = "pos",
-                         total_col: str | None = None) -> DataFrame:
+                         total_col: str | None = None, folder: str | None = None) -> DataFrame:
     """Add the 1-based position of each row in ``order``.
 
     Rows equal in every ordering column get distinct, arbitrary positions; a
     hidden tie-break spreads such runs over several range partitions, so even a
     value repeated in a third of all rows does not land in one task.  With
-    ``total_col`` the total row count is added as well.
+    ``total_col`` the total row count is added as well.  The sorted rows are
+    written below ``folder`` (a fresh run folder by default).
     """
+    spark = df.sparkSession
+    path = f"{folder or run_folder(spark, 'positions')}/sorted"
     tie = "__tie"
-    sorted_rows = (df.withColumn(tie, F.monotonically_increasing_id())
-                   .orderBy(*order, F.col(tie))
-                   .drop(tie)
-                   .withColumn("__mid", F.monotonically_increasing_id()))
+    (df.withColumn(tie, F.monotonically_increasing_id())
+     .orderBy(*order, F.col(tie))
+     .drop(tie)
+     .withColumn("__mid", F.monotonically_increasing_id())
+     .write.mode("errorifexists").parquet(path))
+    tagged = spark.read.parquet(path)
     part = F.shiftright(F.col("__mid"), _ROW_BITS)
-    counts = sorted_rows.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
+    counts = tagged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "__part",
@@ -41,6 +51,6 @@ def with_global_position(df: DataFrame, order: Sequence[Column], pos_col: str =
         *([F.sum("__n").over(Window.partitionBy()).alias(total_col)] if total_col else []),
     )
     local = F.col("__mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return (sorted_rows.join(F.broadcast(offsets), part == F.col("__part"))
+    return (tagged.join(F.broadcast(offsets), part == F.col("__part"))
             .withColumn(pos_col, F.col("__offset") + local + F.lit(1))
             .drop("__mid", "__part", "__offset"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteomart.operators import models as M
-from meteomart.session import ensure_checkpoint_dir
+from meteomart.session import run_folder
 
 # Name under which the linear model is stored and found again.
 MODEL_NAME = "sales_prediction_model"
@@ -27,14 +27,16 @@ def load_model(models_dir: str, name: str = MODEL_NAME) -> PipelineModel:
     return PipelineModel.load(f"{models_dir}/{name}")
 
 
-def prepared_split(spark: SparkSession, frame: DataFrame) -> DataFrame:
-    """The split training frame, written once to the shared checkpoint folder.
+def prepared_split(spark: SparkSession, frame: DataFrame, folder: str | None = None) -> DataFrame:
+    """The split training frame, written once as a table in the shared folder.
 
     Both models and every metric read this copy, which also cuts the lineage
-    back to the raw history: a lost executor recomputes from the checkpoint.
+    back to the raw history: a lost executor re-reads the table instead of
+    recomputing windows and the split.
     """
-    ensure_checkpoint_dir(spark)
-    return M.train_test_split(frame).checkpoint(eager=True)
+    path = f"{folder or run_folder(spark, 'split')}/training_split"
+    M.train_test_split(frame).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 @dataclass
@@ -46,7 +48,7 @@ class TrainingResult:
 
 
 def run_training(spark: SparkSession, frame: DataFrame, models_dir: str) -> TrainingResult:
-    split = prepared_split(spark, frame)
+    split = prepared_split(spark, frame, models_dir)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     linear = M.fit_linear(train)
