@@ -299,8 +299,8 @@ def sales_archive_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------------- merge
 
 def date_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return date_merge(W.weather_daily(_responses(spark, data_dir)),
-                      S.sales_daily(_lines(spark, data_dir)))
+    sales = S.latest_sales(S.sales_csv_ingest(_lines(spark, data_dir)), for_day_join=True)
+    return date_merge(W.weather_daily(_responses(spark, data_dir)), sales)
 
 
 def positional_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:

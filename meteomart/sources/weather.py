@@ -72,8 +72,8 @@ def fields_of(top: Column) -> Column:
 
 def parse_bodies(replies: DataFrame, body: str = "body") -> DataFrame:
     """``replies`` plus ``temperature``, ``precipitation`` and ``reason`` (see
-    :func:`fields_of`); each body is parsed once, in the scan's tasks."""
-    with_top = with_computed(spread(replies), _top=top_level(body))
+    :func:`fields_of`); each body is parsed once."""
+    with_top = with_computed(replies, _top=top_level(body))
     parsed = fields_of(F.col("_top"))
     return with_computed(with_top, **{f: parsed.getField(f) for f in
                                       ("temperature", "precipitation", "reason")}).drop("_top")
@@ -82,11 +82,13 @@ def parse_bodies(replies: DataFrame, body: str = "body") -> DataFrame:
 def _ok_replies(responses: DataFrame) -> DataFrame:
     """Status-200 replies, one row per response_id, with the parsed body.
 
+    Bodies are parsed in the scan's tasks and dropped right after, so the
+    shuffle that keeps one row per response_id carries only the typed values.
     Rows sharing a response_id are redelivered copies, so any one stands for
-    all; the choice is made map-side before the shuffle, and each reply's body
-    is then parsed once.
+    all; the choice is made map-side before the shuffle.
     """
-    return parse_bodies(one_per_key(successful_responses(responses), ["response_id"]))
+    parsed = parse_bodies(spread(successful_responses(responses))).drop("body")
+    return one_per_key(parsed, ["response_id"])
 
 
 def weather_json_fields(responses: DataFrame) -> DataFrame:
