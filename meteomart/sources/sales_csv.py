@@ -132,18 +132,16 @@ def parse_sales(lines: DataFrame) -> DataFrame:
 
 
 def latest_sales(accepted: DataFrame, file_col: str = "file_name",
-                 time_col: str = "file_time", for_day_join: bool = False) -> DataFrame:
+                 time_col: str = "file_time") -> DataFrame:
     """One row per (location, store, date): the line of the latest file
     (greatest file time, then file name, then line number).
 
-    With ``for_day_join`` the lines are first clustered on (location, date):
-    that single shuffle serves both this choice and a following join with
-    daily weather on city and day, instead of one shuffle for each.
+    The choice is a partial-then-final aggregate, so repeated copies of a
+    store-day (re-issued files, repeated lines) are reduced in each task
+    before the shuffle, however hot the key.
     """
     best = F.max(F.struct(F.col(time_col).alias("file_time"), F.col(file_col).alias("file_name"),
                           "line_no", "sales"))
-    if for_day_join:
-        accepted = accepted.repartition("location", "date")
     return (accepted.groupBy("location", "store", "date").agg(best.alias("_b"))
             .select("location", "store", "date", "_b.sales", "_b.file_name", "_b.file_time"))
 
