@@ -165,17 +165,30 @@ def regression_metrics(predictions: DataFrame, keys: Sequence[str] = (),
 # ------------------------------------------------------ per-series regression
 
 def _series_stats(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    lag_mean = frame.groupBy(*keys).agg(F.avg(F.col(LAG).cast("double")).alias("_lag_mean"))
-    filled = frame.join(lag_mean, list(keys)).withColumn(
-        LAG, F.coalesce(F.col(LAG).cast("double"), F.col("_lag_mean")))
+    """Per series: row counts, means and population covariances of the
+    features (lag mean-imputed) and the label, in one aggregate pass.
+
+    Mean imputation needs no second pass: the imputed lag keeps the mean of
+    the non-NULL lags, and its covariance with any other column is
+    ``count(lag) / count(*)`` times the covariance over the rows that have a
+    lag, which is what ``covar_pop`` computes when it skips NULL pairs.
+    """
     cols = [F.col(c).cast("double") for c in FEATURES]
+    lag_i = FEATURES.index(LAG)
     y = F.col(LABEL).cast("double")
-    aggs = [F.count(F.lit(1)).alias("n"), F.count(LAG).alias("n_lag"), F.avg(y).alias("m_y")]
+    n, n_lag = F.count(F.lit(1)), F.count(LAG)
+    share = n_lag / n
+
+    def cov(i, a, b):
+        c = F.covar_pop(a, b)
+        return c * share if i else c
+
+    aggs = [n.alias("n"), n_lag.alias("n_lag"), F.avg(y).alias("m_y")]
     aggs += [F.avg(c).alias(f"m_{i}") for i, c in enumerate(cols)]
-    aggs += [F.covar_pop(cols[i], cols[j]).alias(f"c_{i}_{j}")
+    aggs += [cov(lag_i in (i, j), cols[i], cols[j]).alias(f"c_{i}_{j}")
              for i in range(len(cols)) for j in range(i, len(cols))]
-    aggs += [F.covar_pop(c, y).alias(f"c_{i}_y") for i, c in enumerate(cols)]
-    return filled.groupBy(*keys).agg(*aggs)
+    aggs += [cov(i == lag_i, c, y).alias(f"c_{i}_y") for i, c in enumerate(cols)]
+    return frame.groupBy(*keys).agg(*aggs)
 
 
 # Smallest eigenvalue of the feature correlation matrix accepted as full rank.
@@ -217,10 +230,10 @@ def _solve_series(batches: Iterator[pd.DataFrame], keys: Sequence[str]) -> Itera
 def linear_fit_by_series(frame: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """One least-squares fit per series, all series at once.
 
-    Each series is reduced to its means and covariances by one hash aggregate
-    (numerically stable pairwise updates, partial per task), and the small
-    per-series systems are solved in a vectorised task over the statistics,
-    one row per series.  A series without full column rank gets NULL
+    Each series is reduced to its means and covariances by one aggregate
+    (numerically stable pairwise updates, partial per task, no join), and
+    the small per-series systems are solved in a Python task over the
+    statistics, one row per series.  A series without full column rank gets NULL
     coefficients.
     """
     stats = _series_stats(frame, keys)
