@@ -134,25 +134,38 @@ def weather_daily(responses: DataFrame) -> DataFrame:
 
 def fetch_status_summary(responses: DataFrame) -> DataFrame:
     """Per city: requests, failures, rejected bodies, redeliveries and days
-    with and without usable weather."""
-    per_reply = (responses.groupBy("response_id").agg(
-        F.first("location").alias("location"),
-        F.first("status_code").alias("status_code"),
-        F.count(F.lit(1)).alias("copies")))
-    rejected = weather_response_rejects(responses).select("response_id", F.lit(1).alias("rej"))
-    replies = (per_reply.join(rejected, "response_id", "left")
-               .groupBy("location").agg(
-                   F.count(F.lit(1)).alias("responses"),
-                   F.sum(F.when(F.col("status_code") == 200, 1).otherwise(0)).cast("bigint")
-                   .alias("ok_responses"),
-                   F.sum(F.when(F.col("status_code") == 200, 0).otherwise(1)).cast("bigint")
-                   .alias("failed_responses"),
-                   F.coalesce(F.sum("rej"), F.lit(0)).cast("bigint").alias("rejected_responses"),
-                   (F.sum("copies") - F.count(F.lit(1))).alias("redelivered_rows")))
+    with and without usable weather.
+
+    Bodies are parsed once; one aggregate per response id then carries
+    everything the counts need, including the accepted values that decide
+    which days have usable weather.
+    """
+    ok = F.col("status_code") == 200
+    parsed = with_computed(spread(responses), _top=F.when(ok, top_level("body")))
+    fields = fields_of(F.col("_top"))
+    per_reply = (with_computed(parsed, reason=F.when(ok, fields.getField("reason")),
+                               temperature=fields.getField("temperature"),
+                               precipitation=fields.getField("precipitation"))
+                 .groupBy("response_id").agg(
+                     F.first("location").alias("location"), F.first("date").alias("date"),
+                     F.first("status_code").alias("status_code"),
+                     F.first("fetched_at").alias("fetched_at"),
+                     F.first("reason").alias("reason"),
+                     F.first("temperature").alias("temperature"),
+                     F.first("precipitation").alias("precipitation"),
+                     F.count(F.lit(1)).alias("copies")))
+    is_ok = F.col("status_code") == 200
+    replies = per_reply.groupBy("location").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count(F.when(is_ok, 1)).alias("ok_responses"),
+        F.count(F.when(~is_ok, 1)).alias("failed_responses"),
+        F.count(F.when(is_ok & F.col("reason").isNotNull(), 1)).alias("rejected_responses"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("redelivered_rows"))
     requested = (responses.select("location", "date").distinct()
                  .groupBy("location").agg(F.count(F.lit(1)).alias("requested_days")))
-    with_weather = (weather_daily(responses).groupBy("location")
-                    .agg(F.count(F.lit(1)).alias("days_with_weather")))
+    accepted = per_reply.where(is_ok & F.col("reason").isNull())
+    with_weather = (accepted.select("location", "date").distinct()
+                    .groupBy("location").agg(F.count(F.lit(1)).alias("days_with_weather")))
     out = (requested.join(replies, "location", "left")
            .join(with_weather, "location", "left")
            .fillna(0, ["days_with_weather"]))
