@@ -26,7 +26,7 @@ from meteomart.plans import eda as E
 from meteomart.plans import ingest as I
 from meteomart.plans import processing as P
 from meteomart.plans import training as TR
-from meteomart.session import run_folder
+from meteomart.session import cut_lineage, run_folder
 from meteomart.sources import archives as AR
 from meteomart.sources import sales_csv as S
 from meteomart.sources import station as ST
@@ -421,6 +421,6 @@ def summary_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = R.summary_report(A.monthly_sales_range(monthly), A.temp_sales_correlation(cleaned),
                                A.best_sales_day(A.top_sales_days(cleaned)),
                                R.model_comparison(split))
-    summary = summary.checkpoint(eager=True)
+    summary = cut_lineage(summary)
     R.write_report(summary, f"{run_folder(spark, 'report')}/summary_report")
     return summary

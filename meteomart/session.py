@@ -78,3 +78,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """
     import uuid
     return job_dir(spark, "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    The rows are cached while the checkpoint is written, so the plan runs
+    once rather than once for the count and again for the write.
+    """
+    from pyspark import StorageLevel
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
