@@ -17,6 +17,9 @@ RECOMMENDED_CONF = {
     # Day arithmetic and epoch seconds are defined in UTC.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Zip archives reach Python tasks in Arrow batches; cap a batch by bytes
+    # so a run of large archives is not handed over all at once.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
 }
 
 
