@@ -1,8 +1,7 @@
 """Summaries, monthly trends, correlations, rankings and history checks.
 
-Every aggregate here is a hash aggregate with a map-side partial step, so a
-city or store holding a large share of the rows is combined before the
-shuffle.  Rankings use a per-key window limited to the top rows, which Spark
+Every aggregate here has a map-side partial step, so a city or store holding
+a large share of the rows is combined before the shuffle.  Rankings use a per-key window limited to the top rows, which Spark
 executes as a partial group limit ahead of the shuffle.
 """
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, for inputs whose rows sharing a key are exact copies.
 
-    A hash aggregate with a partial step, so copies are dropped map-side
-    before the shuffle.  Written as an explicit aggregate rather than
+    An aggregate with a partial step in each task, so copies are dropped
+    map-side before the shuffle.  Written as an explicit aggregate rather than
     ``dropDuplicates(keys)``, whose rewrite in Spark 4.1 breaks a later
     ``exceptAll`` over a repartitioned result.
     """

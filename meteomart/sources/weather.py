@@ -119,8 +119,8 @@ def latest_weather(accepted: DataFrame) -> DataFrame:
     ties to the greater response_id.
 
     ``max`` over a struct compares field by field, so this is an ordinary
-    hash aggregate with a partial step per task; retries of a hot city are
-    reduced before they are shuffled.
+    aggregate with a partial step per task (sort-based, since the buffer is
+    a struct); retries of a hot city are reduced before they are shuffled.
     """
     best = F.max(F.struct("fetched_at", "response_id", "temperature", "precipitation"))
     return (accepted.groupBy("location", "date").agg(best.alias("_b"))
