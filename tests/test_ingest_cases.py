@@ -26,6 +26,7 @@ def responses(spark, bodies):
 
 
 def test_weather_bodies(spark):
+    # Reply bodies, including broken ones, are made up for the test.
     bodies = [
         (200, '{"main":{"temp":3},"rain":{"1h":0.5}}'),
         (200, '{"main":{"temp":3}}'),
@@ -65,6 +66,7 @@ def test_latest_reply_wins_and_copies_count_once(spark):
 
 
 def test_station_records(spark):
+    # Station records, including a malformed day and a non-object, are made up for the test.
     body = ('{"records":[{"station":"108","day":"20230130","temp":-1.5,"rain":""},'
             '{"station":"108","day":"20230131","temp":" 2.5 ","rain":"1.2"},'
             '{"station":"108","day":"2023013","temp":1},"junk",'
@@ -98,6 +100,7 @@ def csv_lines(spark, files):
 
 
 def test_csv_binds_by_header_and_classifies(spark):
+    # Export lines, including the unreadable ones, are made up for the test.
     files = {
         "a.csv": (T0, ["sales,store,date,location", " 12 ,ST1,2023-01-01,C", "+7,ST1,2023-01-02,C",
                        "12.5,ST1,2023-01-03,C", ",ST1,2023-01-04,C", "1_000,ST1,2023-01-05,C",
@@ -143,6 +146,7 @@ def zipped(members):
 
 
 def test_archives(spark):
+    # Archives, including the cut-off one, are made up for the test.
     good = zipped({"sales_data.csv": "sales,store,date,location\r\n3,DS1,2023-01-01,C\r\nx,DS1,2023-01-02,C\n",
                    "README.txt": "made up for the test"})
     other = zipped({"data.csv": "date,sales,store,location\n"})

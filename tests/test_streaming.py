@@ -22,6 +22,7 @@ def sales_file(name, time, data_lines, header="date,sales,store,location"):
 
 def test_sales_stream_restart_and_replay(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    # Export files and their bad lines are made up for the test.
     land(spark, sales_file("a.csv", T0, ["2023-01-01,5,S1,C", "bad,5,S1,C"]), SALES_CSV_LINES,
          landing)
     SalesFileStream(spark, landing, out, files_per_trigger=1).run_available()
@@ -50,6 +51,7 @@ def test_weather_stream_latest_wins_whatever_the_order(spark, tmp_path):
         body = '{"main":{"temp":%s}}' % temp if status == 200 else None
         return (rid, "C", dt.date(2023, 1, day), status, body, T0 + dt.timedelta(minutes=minutes))
 
+    # Replies, including the cut-off body, are made up for the test.
     late = [reply(3, 1, 9.5, 60 * 24 * 40)]
     early = [reply(1, 1, 1.0, 0), reply(2, 2, 2.0, 5), reply(4, 2, 0.0, 1, status=500),
              (5, "C", dt.date(2023, 1, 3), 200, "{cut", T0)]
