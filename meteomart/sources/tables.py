@@ -69,13 +69,18 @@ def replace_table(df: DataFrame, path: str, sort_within: list | None = None) ->
     out.write.mode("overwrite").parquet(path)
 
 
-def append_rows(df: DataFrame, path: str, load_time_col: str | None = "loaded_at") -> None:
+def append_rows(df: DataFrame, path: str, load_time_col: str | None = "loaded_at",
+                load_time=None) -> None:
     """Append ``df`` to the table at ``path``; nothing is deduplicated.
 
-    With ``load_time_col`` the rows get the load time of this append.
+    With ``load_time_col`` every row gets the load time of this append:
+    ``load_time`` when given (so the caller can find the batch again), else
+    the query's current timestamp.
     """
-    out = df.withColumn(load_time_col, F.current_timestamp()) if load_time_col else df
-    out.write.mode("append").parquet(path)
+    if load_time_col:
+        stamp = F.lit(load_time).cast("timestamp") if load_time else F.current_timestamp()
+        df = df.withColumn(load_time_col, stamp)
+    df.write.mode("append").parquet(path)
 
 
 def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
