@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from meteomart.functions.dates import as_date
 from meteomart.functions.text import number_or_null
 
-# JSON path of the observation list inside a reply body.
+# JSON path of the observation list inside a reply body, and the record's
+# day (yyyyMMdd), temperature and rain fields.
 RECORD_PATH = "$.records"
+DAY_FIELD = "day"
+TEMP_FIELD = "temp"
+RAIN_FIELD = "rain"
 # Default station request window.
 DEFAULT_START = dt.date(2023, 1, 1)
 DEFAULT_END = dt.date(2023, 3, 31)
@@ -41,7 +45,9 @@ def _variant_number(v: Column) -> Column:
     return number_or_null(as_text)
 
 
-def station_observations(responses: DataFrame, record_path: str = RECORD_PATH) -> DataFrame:
+def station_observations(responses: DataFrame, record_path: str = RECORD_PATH,
+                         day_field: str = DAY_FIELD, temp_field: str = TEMP_FIELD,
+                         rain_field: str = RAIN_FIELD) -> DataFrame:
     """One row per (reply, day) from the records of successful replies.
 
     Non-object elements and elements without a valid ``yyyyMMdd`` day are
@@ -54,13 +60,15 @@ def station_observations(responses: DataFrame, record_path: str = RECORD_PATH) -
     exploded = ok.select("request_id", "location", "fetched_at",
                          F.posexplode(records).alias("idx", "rec"))
     is_object = F.coalesce(F.schema_of_variant("rec").startswith("OBJECT"), F.lit(False))
-    day_text = F.try_variant_get("rec", "$.day", "string")
+    day_text = F.try_variant_get("rec", f"$['{day_field}']", "string")
     day = F.when(day_text.rlike(r"^[0-9]{8}$"), F.try_to_date(day_text, "yyyyMMdd"))
     rows = exploded.where(is_object).select(
         "request_id", "location", "fetched_at", "idx",
         day.alias("day"),
-        _variant_number(F.try_variant_get("rec", "$.temp", "variant")).alias("temperature"),
-        _variant_number(F.try_variant_get("rec", "$.rain", "variant")).alias("precipitation"),
+        _variant_number(F.try_variant_get("rec", f"$['{temp_field}']", "variant"))
+        .alias("temperature"),
+        _variant_number(F.try_variant_get("rec", f"$['{rain_field}']", "variant"))
+        .alias("precipitation"),
     ).where(F.col("day").isNotNull())
     last = F.max_by(F.struct("temperature", "precipitation"), "idx")
     return (rows.groupBy("request_id", "location", "day", "fetched_at").agg(last.alias("_r"))
