@@ -63,3 +63,46 @@ def add_features(cleaned: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataF
         day_of_week("date").alias("day_of_week"),
         month_of_year("date").alias("month"),
     )
+
+
+def add_features_by_position(cleaned: DataFrame, keys: Sequence[str] = SERIES_KEYS,
+                             folder: str | None = None) -> DataFrame:
+    """The same columns as :func:`add_features`, without one task per series.
+
+    Meant for series too large for one task (for example a store whose
+    history was appended many times over).  Rows get their exact position in
+    the series from a distributed sort; every row is then sent to the
+    positions it feeds, itself and the next ``ROLLING_ROWS - 1`` rows for the
+    rolling frame and the row ``LAG_ROWS`` later for the lag, and the frames
+    are summed per (series, position).  Both shuffles are keyed by position
+    as well as series, so one series spreads over every task.
+    """
+    from meteomart.operators.positions import with_global_position
+
+    order = [*[F.col(k) for k in keys], *series_order()]
+    ranked = with_global_position(cleaned.select(*keys, "date", "temperature",
+                                                 "precipitation", "sales"),
+                                  order, pos_col="_gpos", folder=folder)
+    first = ranked.groupBy(*keys).agg(F.min("_gpos").alias("_first"))
+    rows = (ranked.join(first, list(keys))
+            .withColumn("_idx", F.col("_gpos") - F.col("_first"))
+            .drop("_gpos", "_first"))
+    reach = max(ROLLING_ROWS - 1, LAG_ROWS)
+    sent = rows.select(*keys, "temperature", "precipitation", "sales",
+                       F.explode(F.sequence(F.lit(0), F.lit(reach))).alias("_k"),
+                       "_idx").withColumn("_target", F.col("_idx") + F.col("_k"))
+    in_frame = F.col("_k") < ROLLING_ROWS
+    frames = sent.groupBy(*keys, "_target").agg(
+        F.sum(F.when(in_frame, F.col("temperature"))).alias("_t_sum"),
+        F.count(F.when(in_frame, 1)).alias("_t_n"),
+        F.sum(F.when(in_frame, F.col("precipitation"))).alias("_p_sum"),
+        F.max(F.when(F.col("_k") == LAG_ROWS, F.col("sales"))).alias("_lag"))
+    joined = rows.join(frames.withColumnRenamed("_target", "_idx"), [*keys, "_idx"])
+    return joined.select(
+        "location", "store", "date", "temperature", "precipitation", "sales",
+        (F.col("_t_sum") / F.col("_t_n")).alias("avg_temp_7days"),
+        F.col("_p_sum").alias("total_precip_7days"),
+        F.col("_lag").alias("sales_7days_ago"),
+        day_of_week("date").alias("day_of_week"),
+        month_of_year("date").alias("month"),
+    )

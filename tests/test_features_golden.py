@@ -105,3 +105,21 @@ def test_top_days_tie_break_and_marker_size(spark):
     const = [(D(2023, 1, i), 1.0, 0.5, i) for i in range(1, 5)]
     flat = A.top_days_weather(A.top_sales_days(processed_frame(history(spark, const)))).collect()
     assert all(r.point_size == 20.0 for r in flat)
+
+
+def test_positional_frames_equal_window_frames(spark):
+    from meteomart.plans.processing import processed_frame_skew_safe
+    long = [(D(2023, 1, 1) + dt.timedelta(days=i % 50), float(i % 13), float(i % 3), i % 17)
+            for i in range(120)]
+    hist = history(spark, long).unionByName(history(spark, ROWS, location="B"))
+    by_window = processed_frame(hist).collect()
+    by_position = processed_frame_skew_safe(spark, hist, hot_rows=0).collect()
+    key = lambda r: (r.location, r.date is not None, r.date, r.temperature, r.precipitation,
+                     r.sales, r.sales_7days_ago)
+    a, b = sorted(by_window, key=key), sorted(by_position, key=key)
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert x.sales_7days_ago == y.sales_7days_ago
+        assert (x.day_of_week, x.month) == (y.day_of_week, y.month)
+        assert math.isclose(x.avg_temp_7days, y.avg_temp_7days, abs_tol=1e-9)
+        assert math.isclose(x.total_precip_7days, y.total_precip_7days, abs_tol=1e-9)
