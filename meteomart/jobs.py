@@ -19,8 +19,6 @@ from meteomart.operators import analysis as A
 from meteomart.operators import models as M
 from meteomart.operators import report as R
 from meteomart.operators.cleaning import outlier_filter
-from meteomart.operators.features import (avg_temp_7days, sales_7days_ago,
-                                          total_precip_7days)
 from meteomart.operators.merge import date_merge, positional_merge
 from meteomart.plans import eda as E
 from meteomart.plans import ingest as I
@@ -43,7 +41,7 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.processed_frame(_history(spark, data_dir))
+    return P.processed_frame_skew_safe(spark, _history(spark, data_dir))
 
 
 def _responses(spark, data_dir):
@@ -78,19 +76,18 @@ def processed_weather_sales_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def avg_temp_7days_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _cleaned(spark, data_dir).select(
-        "location", "store", "date", "temperature", avg_temp_7days().alias("avg_temp_7days"))
+    return _processed(spark, data_dir).select(
+        "location", "store", "date", "temperature", "avg_temp_7days")
 
 
 def total_precip_7days_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _cleaned(spark, data_dir).select(
-        "location", "store", "date", "precipitation",
-        total_precip_7days().alias("total_precip_7days"))
+    return _processed(spark, data_dir).select(
+        "location", "store", "date", "precipitation", "total_precip_7days")
 
 
 def sales_7days_ago_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _cleaned(spark, data_dir).select(
-        "location", "store", "date", "sales", sales_7days_ago().alias("sales_7days_ago"))
+    return _processed(spark, data_dir).select(
+        "location", "store", "date", "sales", "sales_7days_ago")
 
 
 def day_of_week_job(spark: SparkSession, data_dir: str) -> DataFrame:
