@@ -3,7 +3,6 @@ including late rows that land inside a series."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from meteomart.plans.processing import IncrementalProcessor, processed_frame
 from meteomart.schemas import WEATHER_SALES
