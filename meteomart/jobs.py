@@ -76,43 +76,52 @@ def processed_weather_sales_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def avg_temp_7days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-row rolling mean temperature per store series."""
     return _processed(spark, data_dir).select(
         "location", "store", "date", "temperature", "avg_temp_7days")
 
 
 def total_precip_7days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-row rolling precipitation total per store series."""
     return _processed(spark, data_dir).select(
         "location", "store", "date", "precipitation", "total_precip_7days")
 
 
 def sales_7days_ago_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales seven rows earlier in each store series."""
     return _processed(spark, data_dir).select(
         "location", "store", "date", "sales", "sales_7days_ago")
 
 
 def day_of_week_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday number (Sunday 1) of every distinct history day."""
     days = _history(spark, data_dir).where(F.col("date").isNotNull()).select("date").distinct()
     return days.select("date", D.day_of_week("date").alias("day_of_week"))
 
 
 def month_of_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month number of every distinct history day."""
     days = _history(spark, data_dir).where(F.col("date").isNotNull()).select("date").distinct()
     return days.select("date", D.month_of_year("date").alias("month"))
 
 
 def validation_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row check of the cleaned history."""
     return A.validation_summary(_cleaned(spark, data_dir))
 
 
 def validation_summary_by_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation summary per store series, with repeated dates."""
     return A.validation_summary_by_series(_cleaned(spark, data_dir))
 
 
 def validation_summary_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-series row count and estimated distinct dates."""
     return A.validation_summary_approx(_cleaned(spark, data_dir))
 
 
 def two_decimal_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation summary's values as two-decimal text."""
     summary = A.validation_summary(_cleaned(spark, data_dir))
     return summary.select(two_decimal_text("avg_temperature").alias("avg_temperature_text"),
                           two_decimal_text("max_precipitation").alias("max_precipitation_text"),
@@ -120,52 +129,64 @@ def two_decimal_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chronological_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows with their exact position in date order."""
     return A.chronological_order(_cleaned(spark, data_dir))
 
 
 def duplicate_series_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store-days held by more than one history row."""
     return A.duplicate_series_dates(_history(spark, data_dir))
 
 
 def series_date_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar days missing inside each store series."""
     return A.series_date_gaps(_history(spark, data_dir))
 
 
 # -------------------------------------------------------------------- analysis
 
 def monthly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean sales per calendar month over the cleaned history."""
     return A.monthly_sales(_cleaned(spark, data_dir))
 
 
 def monthly_sales_by_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean sales per city and calendar month."""
     return A.monthly_sales(_cleaned(spark, data_dir), keys=["location"])
 
 
 def monthly_sales_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest and highest monthly mean."""
     return A.monthly_sales_range(A.monthly_sales(_cleaned(spark, data_dir)))
 
 
 def temp_sales_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of temperature and sales, pooled."""
     return A.temp_sales_correlation(_cleaned(spark, data_dir))
 
 
 def temp_sales_correlation_by_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of temperature and sales per series."""
     return A.temp_sales_correlation(_cleaned(spark, data_dir), keys=["location", "store"])
 
 
 def top_sales_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best sales rows in a fixed order."""
     return A.top_sales_days(_cleaned(spark, data_dir))
 
 
 def top_sales_days_by_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best sales rows of each store series."""
     return A.top_sales_days_by_series(_cleaned(spark, data_dir))
 
 
 def best_sales_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single best sales day."""
     return A.best_sales_day(A.top_sales_days(_cleaned(spark, data_dir)))
 
 
 def top_days_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top days with rain mapped to a marker size from 20 to 200."""
     return A.top_days_weather(A.top_sales_days(_cleaned(spark, data_dir)))
 
 
@@ -177,26 +198,32 @@ def eda_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ weather replies
 
 def successful_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather replies with status 200."""
     return W.successful_responses(_responses(spark, data_dir))
 
 
 def weather_json_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature, rain and acceptance of every status-200 reply."""
     return W.weather_json_fields(_responses(spark, data_dir))
 
 
 def weather_json_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per accepted weather reply."""
     return W.weather_json_ingest(_responses(spark, data_dir))
 
 
 def weather_response_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable status-200 weather replies with the reason."""
     return W.weather_response_rejects(_responses(spark, data_dir))
 
 
 def weather_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest accepted weather per city and day."""
     return W.weather_daily(_responses(spark, data_dir))
 
 
 def weather_fetch_status_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-city accounting of weather requests."""
     return W.fetch_status_summary(_responses(spark, data_dir))
 
 
@@ -205,11 +232,13 @@ def _requested_days(spark, data_dir):
 
 
 def epoch_seconds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested days as Unix seconds at midnight UTC."""
     return _requested_days(spark, data_dir).select(
         "date", D.epoch_seconds(F.col("date")).alias("epoch_seconds"))
 
 
 def date_strings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested days as ISO and compact text."""
     return _requested_days(spark, data_dir).select(
         "date", D.iso_text("date").alias("date_iso"), D.compact_text("date").alias("date_compact"))
 
@@ -227,6 +256,7 @@ def date_spine(responses: DataFrame, start: dt.date | str | None = None,
 
 
 def date_spine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day of each city's requested span."""
     return date_spine(_responses(spark, data_dir))
 
 
@@ -244,44 +274,54 @@ def weather_refetch_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ station
 
 def observation_envelope_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station replies with a nullable payload."""
     return ST.observation_envelope(_stations(spark, data_dir))
 
 
 def station_observation_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per station record."""
     return ST.station_observations(_stations(spark, data_dir))
 
 
 def station_daily_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest station observation per station and day."""
     return ST.station_daily_observations(_stations(spark, data_dir))
 
 
 def station_date_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station observations for the default stations and range."""
     return ST.station_date_range(ST.station_daily_observations(_stations(spark, data_dir)))
 
 
 def trailing_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station observations for the 31 days up to the default as-of day."""
     return ST.trailing_days(ST.station_daily_observations(_stations(spark, data_dir)))
 
 
 # -------------------------------------------------------------------- sales
 
 def parse_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw sales text of readable CSV lines and its integer value."""
     return S.parse_sales(_lines(spark, data_dir))
 
 
 def sales_csv_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted CSV data lines bound by header name."""
     return S.sales_csv_ingest(_lines(spark, data_dir))
 
 
 def sales_csv_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable CSV data lines with the first failing reason."""
     return S.sales_csv_rejects(_lines(spark, data_dir))
 
 
 def sales_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest sales line per store and day."""
     return S.sales_daily(_lines(spark, data_dir))
 
 
 def sales_file_header_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file: header and accepted, rejected and blank lines."""
     return S.header_check(_lines(spark, data_dir))
 
 
@@ -296,11 +336,13 @@ def sales_archive_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------------- merge
 
 def date_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily weather joined with daily CSV sales on city and day."""
     return date_merge(W.weather_daily(_responses(spark, data_dir)),
                       S.sales_daily(_lines(spark, data_dir)))
 
 
 def positional_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The i-th weather day of a city paired with the i-th sales line of a store."""
     return positional_merge(W.weather_daily(_responses(spark, data_dir)),
                             S.sales_csv_ingest(_lines(spark, data_dir)))
 
@@ -321,10 +363,12 @@ def _frame(spark, data_dir):
 
 
 def training_frame_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven features and the label for every dated processed row."""
     return _frame(spark, data_dir)
 
 
 def train_test_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seeded 80/20 split of the training rows."""
     return M.train_test_split(_frame(spark, data_dir)).select(
         "location", "store", "date", "temperature", "precipitation", "sales", "split")
 
@@ -343,6 +387,7 @@ def linear_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_fit_by_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares coefficients per store series."""
     return M.linear_fit_by_series(_frame(spark, data_dir))
 
 
@@ -376,14 +421,17 @@ def _linear_test_metrics(spark, data_dir) -> DataFrame:
 
 
 def mean_squared_error_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-split mean squared error of the linear model."""
     return _linear_test_metrics(spark, data_dir).select("test_rows", "mean_squared_error")
 
 
 def r2_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-split R squared of the linear model."""
     return _linear_test_metrics(spark, data_dir).select("test_rows", "r2_score")
 
 
 def forest_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """100-tree forest fitted on the train split and scored on the test split."""
     split, train, test = _split(spark, data_dir)
     forest = M.fit_forest(train)
     metrics = M.regression_metrics(M.predict(forest, test))
@@ -395,17 +443,20 @@ def forest_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest predictions for every test row."""
     _, train, test = _split(spark, data_dir)
     forest = M.fit_forest(train)
     return M.predict(forest, test).select("location", "store", "date", "sales", "prediction")
 
 
 def model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear model and forest metrics on the same split."""
     split, _, _ = _split(spark, data_dir)
     return R.model_comparison(split).select("model", "mean_squared_error", "r2_score")
 
 
 def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole training job: split, fit and store, fit forest, metrics."""
     folder = run_folder(spark, "training")
     return TR.run_training(spark, _frame(spark, data_dir), folder).metrics
 
