@@ -19,6 +19,7 @@ from meteomart.operators import analysis as A
 from meteomart.operators import models as M
 from meteomart.operators import report as R
 from meteomart.operators.cleaning import outlier_filter
+from meteomart.operators.keys import with_row
 from meteomart.operators.merge import date_merge, positional_merge
 from meteomart.plans import eda as E
 from meteomart.plans import ingest as I
@@ -437,7 +438,7 @@ def forest_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = M.regression_metrics(M.predict(forest, test))
     sizes = split.groupBy().agg(
         F.count(F.when(F.col("split") == "train", 1)).alias("train_rows"))
-    return metrics.crossJoin(sizes).select(
+    return with_row(metrics, sizes).select(
         F.lit(M.forest_trees(forest)).alias("trees"), "train_rows",
         F.col("rows").alias("test_rows"), "mean_squared_error", "r2_score")
 

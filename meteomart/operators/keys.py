@@ -18,3 +18,15 @@ def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     rest = [c for c in df.columns if c not in keys]
     return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in rest]).select(*df.columns)
+
+
+def with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a frame holding exactly one row (a global
+    aggregate) to every row of ``df``.
+
+    The one-row side is broadcast: its size is one row by construction.
+    """
+    key = "__one"
+    return (df.withColumn(key, F.lit(1))
+            .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key)
+            .drop(key))

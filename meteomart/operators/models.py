@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteomart.operators.positions import with_global_position
@@ -64,20 +64,45 @@ def test_size(total: Column, fraction: float = TEST_FRACTION) -> Column:
     return F.floor((total * q.numerator + (q.denominator - 1)) / q.denominator)
 
 
+# Leading hex digits of the split hash used to bucket rows before ranking.
+SPLIT_PREFIX_DIGITS = 4
+
+
 def train_test_split(frame: DataFrame, seed: int = SPLIT_SEED,
                      fraction: float = TEST_FRACTION) -> DataFrame:
     """Add ``split``: the first ceil(fraction * n) rows in hash order are 'test'.
 
-    Rows are ordered by the seeded hash, then temperature and precipitation;
-    the order is a distributed sort and the positions come from
-    :func:`with_global_position`, so the assignment is the same under any
-    partitioning.
+    Rows are ordered by the seeded hash, then temperature and precipitation.
+    A count per hash prefix (at most 16^4 rows, one aggregate with a partial
+    step) locates the prefix holding the cut: rows in earlier prefixes are
+    test, rows in later ones train, and only the rows of that one prefix are
+    ranked exactly, with a distributed sort.  The assignment is the same under
+    any partitioning or row order.
     """
-    order = [split_hash(seed).asc(), F.col("temperature").asc(), F.col("precipitation").asc()]
-    ranked = with_global_position(frame, order, pos_col="_pos", total_col="_total")
-    split = F.when(F.col("_pos") <= test_size(F.col("_total"), fraction), F.lit("test")) \
-        .otherwise(F.lit("train"))
-    return ranked.withColumn("split", split).drop("_pos", "_total")
+    spark = frame.sparkSession
+    keyed = frame.withColumn("_h", split_hash(seed))
+    prefix = F.substring("_h", 1, SPLIT_PREFIX_DIGITS)
+    counts = keyed.groupBy(prefix.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, 0)
+    cut = (counts.select("_p", "_n", F.sum("_n").over(upto).alias("_upto"),
+                         F.sum("_n").over(Window.partitionBy()).alias("_total"))
+           .withColumn("_k", test_size(F.col("_total"), fraction))
+           .where((F.col("_upto") >= F.col("_k")) & (F.col("_upto") - F.col("_n") < F.col("_k")))
+           .select("_p", (F.col("_k") - (F.col("_upto") - F.col("_n"))).alias("_need"))
+           .collect())
+    labelled = keyed.withColumn("_p", prefix)
+    if not cut:
+        return labelled.withColumn("split", F.lit("train")).drop("_h", "_p")
+    boundary, need = cut[0]["_p"], cut[0]["_need"]
+    clear = labelled.where(F.col("_p") != boundary).withColumn(
+        "split", F.when(F.col("_p") < boundary, F.lit("test")).otherwise(F.lit("train")))
+    order = [F.col("_h").asc(), F.col("temperature").asc(), F.col("precipitation").asc()]
+    ranked = with_global_position(labelled.where(F.col("_p") == boundary), order,
+                                  pos_col="_pos")
+    edge = ranked.withColumn(
+        "split", F.when(F.col("_pos") <= need, F.lit("test")).otherwise(F.lit("train"))
+    ).drop("_pos")
+    return clear.unionByName(edge).drop("_h", "_p")
 
 
 # -------------------------------------------------------------------- models

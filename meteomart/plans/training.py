@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteomart.operators import models as M
+from meteomart.operators.keys import with_row
 from meteomart.session import run_folder
 
 # Name under which the linear model is stored and found again.
@@ -60,6 +61,6 @@ def run_training(spark: SparkSession, frame: DataFrame, models_dir: str) -> Trai
     scored = (M.predict(linear, test).select(F.lit(M.LINEAR).alias("model"), M.LABEL, "prediction")
               .unionByName(M.predict(forest, test)
                            .select(F.lit(M.FOREST).alias("model"), M.LABEL, "prediction")))
-    metrics = (M.regression_metrics(scored, keys=["model"]).crossJoin(sizes)
+    metrics = (with_row(M.regression_metrics(scored, keys=["model"]), sizes)
                .select("model", "train_rows", "test_rows", "mean_squared_error", "r2_score"))
     return TrainingResult(linear=linear, forest=forest, metrics=metrics, model_path=path)

@@ -112,3 +112,16 @@ def test_all_null_lags_fail_clearly(spark):
                                "sales_7days_ago bigint, day_of_week int, month int, sales bigint")
     with pytest.raises(ValueError, match="sales_7days_ago"):
         M.fit_linear(df)
+
+
+def test_split_edge_cases(spark, frame):
+    empty = frame.limit(0)
+    assert M.train_test_split(empty).count() == 0
+    one = frame.orderBy("date", "location", "store", "temperature").limit(1)
+    assert [r.split for r in M.train_test_split(one).collect()] == ["test"]
+    # one row repeated many times dominates the hash order around the cut
+    copies = one.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(500)))).drop("_copy")
+    heavy = frame.unionByName(copies)
+    n = heavy.count()
+    got = M.train_test_split(heavy.repartition(7))
+    assert got.where("split = 'test'").count() == math.ceil(0.2 * n)
