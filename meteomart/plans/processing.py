@@ -16,7 +16,7 @@ from meteomart.operators.features import (LAG_ROWS, PROCESSED_COLUMNS, ROLLING_R
 from meteomart.schemas import PROCESSED_WEATHER_SALES, SERIES_KEYS, WEATHER_SALES
 from meteomart.session import cut_lineage, ensure_checkpoint_dir
 from meteomart.sources.tables import (create_table_if_absent, read_written, replace_table)
-from meteomart.sources.tables import _exists
+from meteomart.sources.tables import table_exists
 
 # Hash buckets of the series key that partition the incrementally maintained
 # tables; raise it with the data so that a (bucket, year) partition stays a
@@ -159,7 +159,7 @@ class IncrementalProcessor:
                       .where(_order_key() >= F.col("start"))
                       .select(*PROCESSED_COLUMNS))
         content = recomputed
-        if _exists(self.spark, self.processed_path):
+        if table_exists(self.spark, self.processed_path):
             in_scope = F.lit(False)
             for b, year in scope:
                 cond = F.col("bucket") == b
@@ -180,6 +180,6 @@ class IncrementalProcessor:
         return validation_summary(self.table())
 
     def table(self) -> DataFrame:
-        if not _exists(self.spark, self.processed_path):
+        if not table_exists(self.spark, self.processed_path):
             return self.spark.createDataFrame([], PROCESSED_WEATHER_SALES)
         return self._stored().select(*PROCESSED_COLUMNS)

@@ -39,7 +39,7 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -52,7 +52,7 @@ def create_table_if_absent(spark: SparkSession, path: str,
 
     Returns True when the table was created.
     """
-    if _exists(spark, path):
+    if table_exists(spark, path):
         return False
     spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
     return True

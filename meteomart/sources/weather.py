@@ -79,7 +79,7 @@ def parse_bodies(replies: DataFrame, body: str = "body") -> DataFrame:
                                       ("temperature", "precipitation", "reason")}).drop("_top")
 
 
-def _ok_replies(responses: DataFrame) -> DataFrame:
+def ok_replies(responses: DataFrame) -> DataFrame:
     """Status-200 replies, one row per response_id, with the parsed body.
 
     Bodies are parsed in the scan's tasks and dropped right after, so the
@@ -93,7 +93,7 @@ def _ok_replies(responses: DataFrame) -> DataFrame:
 
 def weather_json_fields(responses: DataFrame) -> DataFrame:
     """Per status-200 response: the two values and whether the body was accepted."""
-    return _ok_replies(responses).select(
+    return ok_replies(responses).select(
         "response_id", "temperature", "precipitation",
         F.col("reason").isNull().alias("accepted"))
 
@@ -103,14 +103,14 @@ def weather_json_ingest(responses: DataFrame) -> DataFrame:
 
     ``date`` is the requested day, never the body's own timestamp.
     """
-    return (_ok_replies(responses).where(F.col("reason").isNull())
+    return (ok_replies(responses).where(F.col("reason").isNull())
             .select("response_id", "location", "date", "temperature", "precipitation",
                     "fetched_at"))
 
 
 def weather_response_rejects(responses: DataFrame) -> DataFrame:
     """Quarantine: status-200 replies whose body cannot be read, with the reason."""
-    return (_ok_replies(responses).where(F.col("reason").isNotNull())
+    return (ok_replies(responses).where(F.col("reason").isNotNull())
             .select("response_id", "location", "date", "fetched_at", "reason"))
 
 

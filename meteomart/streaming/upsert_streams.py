@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meteomart.plans.upsert import latest_by_key, month_key, upsert_latest
 from meteomart.schemas import STATION_RESPONSES, WEATHER_RESPONSES
 from meteomart.sources.station import station_observations
-from meteomart.sources.tables import _exists
+from meteomart.sources.tables import table_exists
 from meteomart.sources.weather import weather_json_ingest, weather_response_rejects
 from meteomart.streaming.common import FILES_PER_TRIGGER, landing_stream, run_available
 
@@ -50,7 +50,7 @@ class WeatherDailyStream:
         run_available(stream, self._handle, self.checkpoint_dir)
 
     def table(self) -> DataFrame:
-        if not _exists(self.spark, self.table_path):
+        if not table_exists(self.spark, self.table_path):
             return self.spark.createDataFrame(
                 [], "location string, date date, temperature double, precipitation double, "
                     "response_id bigint, fetched_at timestamp")
@@ -82,7 +82,7 @@ class StationObservationStream:
         run_available(stream, self._handle, self.checkpoint_dir)
 
     def table(self) -> DataFrame:
-        if not _exists(self.spark, self.table_path):
+        if not table_exists(self.spark, self.table_path):
             return self.spark.createDataFrame(
                 [], "location string, day date, temperature double, precipitation double, "
                     "request_id bigint")
