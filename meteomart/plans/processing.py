@@ -15,8 +15,8 @@ from meteomart.operators.features import (LAG_ROWS, PROCESSED_COLUMNS, ROLLING_R
                                           add_features, add_features_by_position)
 from meteomart.schemas import PROCESSED_WEATHER_SALES, SERIES_KEYS, WEATHER_SALES
 from meteomart.session import cut_lineage, ensure_checkpoint_dir
-from meteomart.sources.tables import (create_table_if_absent, read_written, replace_table)
-from meteomart.sources.tables import table_exists
+from meteomart.sources.tables import (create_table_if_absent, read_written, replace_table,
+                                      table_exists)
 
 # Hash buckets of the series key that partition the incrementally maintained
 # tables; raise it with the data so that a (bucket, year) partition stays a
