@@ -141,7 +141,7 @@ class IncrementalProcessor:
         any_undated = F.max(~F.col("start.dated"))
         scope = [(r[0], None if r[2] else r[1]) for r in
                  starts.groupBy("bucket").agg(first_year, any_undated).collect()]
-        (staged.repartition("bucket").write.mode("append")
+        (staged.hint("rebalance", "bucket").write.mode("append")
          .partitionBy("bucket").parquet(self.history_path))
         if not scope:
             return validation_summary(self.table())
@@ -173,7 +173,7 @@ class IncrementalProcessor:
             content = kept.unionByName(recomputed)
         content = cut_lineage(content.withColumn("bucket", series_bucket(self.buckets))
                               .withColumn("year", F.year("date"))
-                              .repartition("bucket", "year"))
+                              .hint("rebalance", "bucket", "year"))
         (content.sortWithinPartitions("bucket", "year", "location", "store")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "year").parquet(self.processed_path))

@@ -30,6 +30,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     batch's partition, so a replay of the batch does not duplicate rows."""
     from pyspark.sql import functions as F
     (df.withColumn("batch", F.lit(batch_id).cast("long"))
+     .hint("rebalance")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(path))
 
