@@ -193,7 +193,7 @@ def top_days_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eda_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly means, correlation and best days in long form, from one read."""
-    return E.long_form(E.run_analysis(_processed(spark, data_dir)))
+    return E.analysis_table(_processed(spark, data_dir))
 
 
 # ------------------------------------------------------------ weather replies

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteomart.operators import analysis as A
+from meteomart.session import cut_lineage
 
 MONTHLY_SALES = "monthly_sales"
 TEMP_SALES_CORRELATION = "temp_sales_correlation"
@@ -18,6 +19,7 @@ def run_analysis(processed: DataFrame) -> dict[str, DataFrame]:
 
     Only the six columns the analyses use are read and kept (memory, spilling
     to disk), so the table is scanned once however many results are taken.
+    Call :func:`release` with the result when done.
     """
     rows = (processed.select("date", "location", "store", "temperature", "precipitation", "sales")
             .persist(StorageLevel.MEMORY_AND_DISK))
@@ -25,9 +27,28 @@ def run_analysis(processed: DataFrame) -> dict[str, DataFrame]:
         MONTHLY_SALES: A.monthly_sales(rows),
         TEMP_SALES_CORRELATION: A.temp_sales_correlation(rows),
         TOP_SALES_DAYS: A.top_sales_days(rows),
+        _ROWS: rows,
     }
 
 
+_ROWS = "_rows"
+
+
+def release(results: dict[str, DataFrame]) -> None:
+    """Drop the rows :func:`run_analysis` kept for its single read."""
+    results[_ROWS].unpersist()
+
+
+def analysis_table(processed: DataFrame) -> DataFrame:
+    """The three analyses in long form, computed from one read and written to
+    the shared checkpoint folder; at most 12 + 1 + 1 + 10 rows."""
+    results = run_analysis(processed)
+    try:
+        return cut_lineage(long_form(results))
+    finally:
+        release(results)
+
+
 def long_form(results: dict[str, DataFrame]) -> DataFrame:
     """The three analyses as rows of (analysis, item, date, location, store, value)."""
     none_date, none_text = F.lit(None).cast("date"), F.lit(None).cast("string")
