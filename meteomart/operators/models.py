@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteomart.operators.positions import with_global_position
+from meteomart.session import cut_lineage
 from meteomart.schemas import SERIES_KEYS
 
 # Model inputs in their fixed order, and the label.
@@ -79,8 +80,9 @@ def train_test_split(frame: DataFrame, seed: int = SPLIT_SEED,
     ranked exactly, with a distributed sort.  The assignment is the same under
     any partitioning or row order.
     """
-    spark = frame.sparkSession
-    keyed = frame.withColumn("_h", split_hash(seed))
+    # Three passes read the hashed rows (histogram, clear rows, boundary rows),
+    # so they are written once to the shared checkpoint folder first.
+    keyed = cut_lineage(frame.withColumn("_h", split_hash(seed)))
     prefix = F.substring("_h", 1, SPLIT_PREFIX_DIGITS)
     counts = keyed.groupBy(prefix.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
     upto = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, 0)
