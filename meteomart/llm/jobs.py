@@ -10,11 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteomart.llm.decontamination import find_leaks
+from meteomart.llm.embeddings import embedding_groups
+from meteomart.llm.langid import identify_languages, in_fold, train_language_model
+from meteomart.llm.lm_score import cross_entropy_difference
 from meteomart.llm.packing import pack_documents
 from meteomart.llm.sharding import assign_shards
 from meteomart.llm.simhash import simhash_groups
 from meteomart.llm.token_files import token_file_digests
 from meteomart.llm.tokens import read_vocabulary
+from meteomart.llm.toxicity import score_toxicity, train_toxicity
 from meteomart.llm.warc import archive_round_trip
 
 
@@ -52,3 +57,45 @@ def token_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def warc_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages written to WARC archives and read back record by record."""
     return archive_round_trip(_table(spark, data_dir, "pages"))
+
+
+def _language_network(spark: SparkSession, data_dir: str):
+    docs = _table(spark, data_dir, "documents")
+    return train_language_model(docs.filter(~in_fold(F.col("doc_id"), 4, 2)))
+
+
+def language_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labels."""
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", "text", in_fold(F.col("doc_id"), 4, 2).alias("held_out"))
+    return identify_languages(docs, _language_network(spark, data_dir)).drop("text")
+
+
+def _toxicity_model(spark: SparkSession, data_dir: str):
+    labels = _table(spark, data_dir, "labels").filter(~in_fold(F.col("doc_id"), 3, 1))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return train_toxicity(labels.select("doc_id", "toxic").join(docs, "doc_id"))
+
+
+def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels."""
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", "text", in_fold(F.col("doc_id"), 3, 1).alias("held_out"))
+    return score_toxicity(docs, _toxicity_model(spark, data_dir)).drop("text")
+
+
+def decontamination_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents with at most a fifth of their words edited."""
+    return find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def embedding_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of 0.9 or more."""
+    return embedding_groups(_table(spark, data_dir, "embeddings"))
+
+
+def lm_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles those labelled as good, against all documents."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    good = _table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+    return cross_entropy_difference(docs.join(good, "doc_id", "left"), "good").drop("text")
