@@ -16,7 +16,7 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-_MAX_WORDS = 1_000_000  # known pieces per worker; then the cache starts anew
+_MAX_WORDS = 250_000  # known pieces per worker; then the cache starts anew
 _MAX_PIECE = 200  # characters; longer pieces are encoded without being kept
 _AMBIGUOUS = re.compile(r"\s \s")
 # Inside a piece, tokens end between a letter and punctuation and around a single newline.
