@@ -27,7 +27,7 @@ from meteomart.llm.shipping import ship_package
 _WORD = re.compile(r"\w+")
 _SAMPLES = 4  # steps per round
 _LEAST_WORDS = 5  # of an item
-_CHUNK = 1 << 19  # words embedded at once
+_CHUNK = 1 << 17  # words embedded at once
 
 
 def words(text: str | None) -> list[str]:

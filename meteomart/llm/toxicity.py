@@ -27,7 +27,7 @@ _BLOCK = 1024  # examples
 _NEAREST = 15
 _LEAST_EVIDENCE = 15.0  # log-likelihood ratio with the label, about 1 in 10,000 by chance
 _MOST_TERMS = 1024
-_MOST_WORDS = 500_000  # remembered by a task
+_MOST_WORDS = 200_000  # remembered by a task
 
 
 def word_terms(word: str) -> set[str]:
