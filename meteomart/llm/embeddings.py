@@ -120,16 +120,13 @@ def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
 
     _place(distinct, tables, probes, scale).write.parquet(f"{folder}/cells")
     placed = spark.read.parquet(f"{folder}/cells")
-    # Only cells that need more than one block are listed: at most a row per _BLOCK rows.
-    large = (placed.groupBy("table", "cell")
-             .agg(F.sum(F.col("searches").cast("int")).alias("asks"), F.count(F.lit(1)).alias("n"))
-             .filter(F.greatest("asks", F.col("n") - F.col("asks")) > _BLOCK)
+    # A vector that is alone in a cell, or looks into an empty one, has nothing to meet there.
+    asks = F.sum(F.col("searches").cast("int"))
+    sizes = (placed.groupBy("table", "cell").agg(asks.alias("asks"), (F.count(F.lit(1)) - asks).alias("held"))
+             .filter("held > 0 and asks + held > 2")
              .select("table", "cell", F.ceil(F.col("asks") / _BLOCK).cast("int").alias("asking"),
-                     F.ceil((F.col("n") - F.col("asks")) / _BLOCK).cast("int").alias("holding")))
-    blocks = placed.join(large, ["table", "cell"], "left").withColumns({
-        "asking": F.greatest(F.coalesce("asking", F.lit(1)), F.lit(1)),
-        "holding": F.greatest(F.coalesce("holding", F.lit(1)), F.lit(1))})
-    own = F.xxhash64("id")
+                     F.ceil(F.col("held") / _BLOCK).cast("int").alias("holding")))
+    blocks, own = placed.join(sizes, ["table", "cell"]), F.xxhash64("id")
     all_rows, all_columns = (F.sequence(F.lit(0), F.col(n) - 1) for n in ("asking", "holding"))
     one_row, one_column = (F.array(F.pmod(own, F.col(n)).cast("int")) for n in ("asking", "holding"))
     blocks = (blocks
