@@ -16,7 +16,7 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-_MAX_WORDS = 250_000  # known pieces per worker; then the cache starts anew
+_MAX_WORDS = 400_000  # known pieces per worker; then those seen only once are forgotten
 _MAX_PIECE = 200  # characters; longer pieces are encoded without being kept
 _AMBIGUOUS = re.compile(r"\s \s")
 # Inside a piece, tokens end between a letter and punctuation and around a single newline.
@@ -54,15 +54,23 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def _forget(self) -> None:
         self._words, self._used = _Words(), 0
         self._ids = np.empty(1 << 16, np.uint32)
         self._starts = np.zeros(1 << 16, np.int64)
         self._sizes = np.zeros(1 << 16, np.int64)
+        self._uses = np.zeros(1 << 16, np.int64)
+
+    def _forget(self) -> None:
+        """Keep the pieces that were used again, or none if those are too many."""
+        often = np.flatnonzero(self._uses[:len(self._words)] > 1)
+        often = often[:0] if len(often) > _MAX_WORDS // 2 else often
+        ids, sizes, pieces = self._join(often), self._sizes[often], list(self._words)
+        self._words, self._used = _Words(), 0
+        self._words.update((pieces[n], i) for i, n in enumerate(often.tolist()))
+        self._uses[:] = 0
+        self._keep(np.arange(len(often)), ids, sizes)
 
-    def _keep(self, numbers: list[int], ids: np.ndarray, sizes: np.ndarray) -> None:
+    def _keep(self, numbers: Sequence[int], ids: np.ndarray, sizes: np.ndarray) -> None:
         """Store the ids of some pieces, given one after another."""
         end = self._used + len(ids)
         self._ids = _grown(self._ids, end)
@@ -89,6 +97,7 @@ class TextEncoder:
         single += range(base + len(single) + len(joined), len(self._words))
         self._starts = _grown(self._starts, len(self._words))
         self._sizes = _grown(self._sizes, len(self._words))
+        self._uses = _grown(self._uses, len(self._words))
         for at in range(0, len(single), 8192):
             numbers = single[at:at + 8192]
             ids = [e.ids for e in self._tokenizer.encode_batch_fast(
@@ -116,6 +125,8 @@ class TextEncoder:
             pieces[0] = (pieces[0],)  # has no space before it
             numbers.append(np.fromiter(map(self._words.__getitem__, pieces), np.int64, len(pieces)))
         self._learn()
+        for n in filter(lambda n: n is not None, numbers):
+            self._uses[n] += 1  # once a text
         return [self._join(n) if n is not None else self._whole(t) for n, t in zip(numbers, texts)]
 
     def _whole(self, text: str | None) -> np.ndarray:
