@@ -151,8 +151,9 @@ def train_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
                 every.update(terms)
                 if label:
                     toxic.update(terms)
-        yield pd.DataFrame({"term": list(every), "n": list(every.values()),
-                            "toxic": [toxic[t] for t in every]})
+        if every:
+            yield pd.DataFrame({"term": list(every), "n": list(every.values()),
+                                "toxic": [toxic[t] for t in every]})
 
     total, toxic = sample.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     if not toxic or toxic == total:
