@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 # leading comma): a double-quoted field, in which a doubled quote stands for
 # one quote, or any run of characters up to the next comma.  Every match
 # consumes a comma, so empty fields at the start, middle or end are kept.
-CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# Possessive repeats keep the matcher from recursing over long fields.
+CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 # Optional sign and 1 to 18 digits: every such text fits a BIGINT.
-INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]{1,18}$"
+# \z is the end of the text, while $ also matches before a last line break.
+INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]{1,18}\z"
+
+# Decimal number with an optional exponent; no NaN, infinity, hex or type suffix.
+NUMBER_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Strict ISO day text; the calendar check is done by parsing.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def csv_fields(line: Column | str) -> Column:
@@ -53,7 +58,7 @@ def integer_or_null(text: Column) -> Column:
     """Trimmed text as BIGINT when it is a sign and 1-18 digits, else NULL."""
     trimmed = strip_ws(text)
     return F.when(trimmed.rlike(INTEGER_TEXT_PATTERN),
-                  F.regexp_replace(trimmed, r"^\+", "").cast("bigint"))
+                  F.regexp_replace(trimmed, r"^\+", "").try_cast("bigint"))
 
 
 def iso_date_or_null(text: Column) -> Column:
@@ -65,7 +70,8 @@ def iso_date_or_null(text: Column) -> Column:
 
 def number_or_null(text: Column) -> Column:
     """Trimmed text as DOUBLE when it reads as a number, else NULL."""
-    return strip_ws(text).try_cast("double")
+    trimmed = strip_ws(text)
+    return F.when(trimmed.rlike(NUMBER_TEXT_PATTERN), trimmed.try_cast("double"))
 
 
 def two_decimal_text(value: Column | str) -> Column:

@@ -42,7 +42,7 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.processed_frame_skew_safe(spark, _history(spark, data_dir))
+    return P.processed_frame(_history(spark, data_dir))
 
 
 def _responses(spark, data_dir):
@@ -246,14 +246,10 @@ def date_strings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_spine(responses: DataFrame, start: dt.date | str | None = None,
                end: dt.date | str | None = None) -> DataFrame:
-    """Every day of each city's requested span, or of [start, end] per city."""
-    if start is not None and end is not None:
-        bounds = responses.select("location").distinct().select(
-            "location", D.as_date(start).alias("start"), D.as_date(end).alias("end"))
-    else:
-        bounds = responses.groupBy("location").agg(F.min("date").alias("start"),
-                                                   F.max("date").alias("end"))
-    return D.day_spine(bounds)
+    """Every day of each city's requested span; ``start`` and ``end`` each replace a bound."""
+    first = F.min("date") if start is None else F.first(D.as_date(start))
+    last = F.max("date") if end is None else F.first(D.as_date(end))
+    return D.day_spine(responses.groupBy("location").agg(first.alias("start"), last.alias("end")))
 
 
 def date_spine_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,11 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteomart.functions.dates import day_of_week, month_of_year
+from meteomart.operators.positions import with_global_position
 from meteomart.schemas import SERIES_KEYS
 
 # Frame length of the rolling features and distance of the sales lag, in rows.
 ROLLING_ROWS = 7
 LAG_ROWS = 7
+# Rows of sorted history that one window task may get from a single series.
+BLOCK_ROWS = 1_000_000
 
 PROCESSED_COLUMNS = [
     "location", "store", "date", "temperature", "precipitation", "sales",
@@ -65,44 +68,28 @@ def add_features(cleaned: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataF
     )
 
 
-def add_features_by_position(cleaned: DataFrame, keys: Sequence[str] = SERIES_KEYS,
-                             folder: str | None = None) -> DataFrame:
-    """The same columns as :func:`add_features`, without one task per series.
+def add_features_in_blocks(cleaned: DataFrame, block_rows: int = BLOCK_ROWS,
+                           folder: str | None = None) -> DataFrame:
+    """The same columns as :func:`add_features`, however long a series is.
 
-    Meant for series too large for one task (for example a store whose
-    history was appended many times over).  Rows get their exact position in
-    the series from a distributed sort; every row is then sent to the
-    positions it feeds, itself and the next ``ROLLING_ROWS - 1`` rows for the
-    rolling frame and the row ``LAG_ROWS`` later for the lag, and the frames
-    are summed per (series, position).  Both shuffles are keyed by position
-    as well as series, so one series spreads over every task.
+    A distributed sort gives every row its exact position, with the rows of a
+    series side by side, and positions are cut into blocks.  Each block gets
+    copies of the rows just before it, as many as the frames reach back, so
+    the windows of a block see all they need and no task holds a whole series.
     """
-    from meteomart.operators.positions import with_global_position
-
-    order = [*[F.col(k) for k in keys], *series_order()]
-    ranked = with_global_position(cleaned.select(*keys, "date", "temperature",
-                                                 "precipitation", "sales"),
-                                  order, pos_col="_gpos", folder=folder)
-    first = ranked.groupBy(*keys).agg(F.min("_gpos").alias("_first"))
-    rows = (ranked.join(first, list(keys))
-            .withColumn("_idx", F.col("_gpos") - F.col("_first"))
-            .drop("_gpos", "_first"))
-    reach = max(ROLLING_ROWS - 1, LAG_ROWS)
-    sent = rows.select(*keys, "temperature", "precipitation", "sales",
-                       F.explode(F.sequence(F.lit(0), F.lit(reach))).alias("_k"),
-                       "_idx").withColumn("_target", F.col("_idx") + F.col("_k"))
-    in_frame = F.col("_k") < ROLLING_ROWS
-    frames = sent.groupBy(*keys, "_target").agg(
-        F.sum(F.when(in_frame, F.col("temperature"))).alias("_t_sum"),
-        F.count(F.when(in_frame, 1)).alias("_t_n"),
-        F.sum(F.when(in_frame, F.col("precipitation"))).alias("_p_sum"),
-        F.max(F.when(F.col("_k") == LAG_ROWS, F.col("sales"))).alias("_lag"))
-    joined = rows.join(frames.withColumnRenamed("_target", "_idx"), [*keys, "_idx"])
-    return joined.select(
+    ranked = with_global_position(
+        cleaned.select(*SERIES_KEYS, "date", "temperature", "precipitation", "sales"),
+        [*[F.col(k) for k in SERIES_KEYS], *series_order()], pos_col="_pos", folder=folder)
+    own = F.floor(F.col("_pos") / block_rows)
+    reached = F.floor((F.col("_pos") + max(ROLLING_ROWS - 1, LAG_ROWS)) / block_rows)
+    blocks = ranked.withColumn("_block", F.explode(F.sequence(own, reached)))
+    window = Window.partitionBy(*SERIES_KEYS, "_block").orderBy("_pos")
+    frame = window.rowsBetween(-(ROLLING_ROWS - 1), 0)
+    return blocks.select(
+        "*", F.avg("temperature").over(frame).alias("avg_temp_7days"),
+        F.sum("precipitation").over(frame).alias("total_precip_7days"),
+        F.lag("sales", LAG_ROWS).over(window).alias("sales_7days_ago"),
+    ).where(F.col("_block") == own).select(
         "location", "store", "date", "temperature", "precipitation", "sales",
-        (F.col("_t_sum") / F.col("_t_n")).alias("avg_temp_7days"),
-        F.col("_p_sum").alias("total_precip_7days"),
-        F.col("_lag").alias("sales_7days_ago"),
-        day_of_week("date").alias("day_of_week"),
-        month_of_year("date").alias("month"),
-    )
+        "avg_temp_7days", "total_precip_7days", "sales_7days_ago",
+        day_of_week("date").alias("day_of_week"), month_of_year("date").alias("month"))

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from meteomart.operators.analysis import validation_summary
 from meteomart.operators.cleaning import outlier_filter
 from meteomart.operators.features import (LAG_ROWS, PROCESSED_COLUMNS, ROLLING_ROWS,
-                                          add_features, add_features_by_position)
+                                          add_features, add_features_in_blocks)
 from meteomart.schemas import PROCESSED_WEATHER_SALES, SERIES_KEYS, WEATHER_SALES
 from meteomart.session import cut_lineage, ensure_checkpoint_dir
 from meteomart.sources.tables import (create_table_if_absent, read_written, replace_table,
@@ -24,38 +24,9 @@ from meteomart.sources.tables import (create_table_if_absent, read_written, repl
 SERIES_BUCKETS = 16
 
 
-# Series with more cleaned rows than this are processed by position instead of
-# by one window task each.  A daily series holds a few thousand rows; only a
-# history appended over and over again gets near this.
-HOT_SERIES_ROWS = 5_000_000
-
-
-def processed_frame(history: DataFrame) -> DataFrame:
+def processed_frame(history: DataFrame, folder: str | None = None) -> DataFrame:
     """Cleaned history with rolling, lag and calendar features per series."""
-    return add_features(outlier_filter(history))
-
-
-def processed_frame_skew_safe(spark: SparkSession, history: DataFrame,
-                              hot_rows: int = HOT_SERIES_ROWS,
-                              folder: str | None = None) -> DataFrame:
-    """:func:`processed_frame`, with oversized series spread over many tasks.
-
-    Series sizes come from one partial aggregate; the series above
-    ``hot_rows`` (at most total rows / ``hot_rows`` of them, so their list is
-    small) go through :func:`add_features_by_position`, all others through
-    the per-series window.
-    """
-    cleaned = outlier_filter(history)
-    sizes = cleaned.groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("_n"))
-    hot = [tuple(r) for r in sizes.where(F.col("_n") > hot_rows)
-           .select(*SERIES_KEYS).collect()]
-    if not hot:
-        return add_features(cleaned)
-    hot_df = spark.createDataFrame(hot, "location string, store string")
-    normal = add_features(cleaned.join(F.broadcast(hot_df), list(SERIES_KEYS), "left_anti"))
-    spread_out = add_features_by_position(
-        cleaned.join(F.broadcast(hot_df), list(SERIES_KEYS), "left_semi"), folder=folder)
-    return normal.unionByName(spread_out)
+    return add_features_in_blocks(outlier_filter(history), folder=folder)
 
 
 @dataclass
@@ -72,7 +43,7 @@ def run_processing(spark: SparkSession, history: DataFrame, table_path: str) ->
     rebuilds the same content from the history.
     """
     create_table_if_absent(spark, table_path, PROCESSED_WEATHER_SALES)
-    replace_table(processed_frame_skew_safe(spark, history).select(*PROCESSED_COLUMNS), table_path,
+    replace_table(processed_frame(history).select(*PROCESSED_COLUMNS), table_path,
                   sort_within=["location", "store", F.col("date").asc_nulls_first()])
     table = read_written(spark, table_path, PROCESSED_WEATHER_SALES)
     return ProcessingResult(table=table, validation=validation_summary(table))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meteomart.functions.dates import as_date
 from meteomart.functions.text import number_or_null
+from meteomart.sources.weather import whole_json
 
 # JSON path of the observation list inside a reply body, and the record's
 # day (yyyyMMdd), temperature and rain fields.
@@ -56,12 +57,14 @@ def station_observations(responses: DataFrame, record_path: str = RECORD_PATH,
     """
     ok = responses.where((F.col("status_code") == 200)
                          & (F.col("start_date") <= F.col("end_date")))
-    records = F.try_variant_get(F.try_parse_json("body"), record_path, "array<variant>")
+    records = F.try_variant_get(whole_json(F.col("body")), record_path, "array<variant>")
     exploded = ok.select("request_id", "location", "fetched_at",
                          F.posexplode(records).alias("idx", "rec"))
     is_object = F.coalesce(F.schema_of_variant("rec").startswith("OBJECT"), F.lit(False))
-    day_text = F.try_variant_get("rec", f"$['{day_field}']", "string")
-    day = F.when(day_text.rlike(r"^[0-9]{8}$"), F.try_to_date(day_text, "yyyyMMdd"))
+    day_value = F.try_variant_get("rec", f"$['{day_field}']", "variant")
+    day_text = F.when(F.schema_of_variant(day_value) == "STRING",
+                      F.try_variant_get(day_value, "$", "string"))
+    day = F.when(day_text.rlike(r"^[0-9]{8}\z"), F.try_to_date(day_text, "yyyyMMdd"))
     rows = exploded.where(is_object).select(
         "request_id", "location", "fetched_at", "idx",
         day.alias("day"),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from meteomart.functions.compute import with_computed
 from meteomart.operators.keys import one_per_key
-from meteomart.sources.tables import spread
 
 # Spark type names that schema_of_variant reports for JSON numbers.
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
@@ -39,6 +38,17 @@ def _is_number(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).rlike(_NUMERIC_VARIANT), F.lit(False))
 
 
+def whole_json(body: Column) -> Column:
+    """The body's JSON value as a variant; NULL when other text follows it.
+
+    The parser stops after one value, so the body is read as the first of two
+    array elements, and the second, a marker, shows that nothing stands between.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end of body"]')))
+    ends = F.try_variant_get(both, "$[1]", "string") == "end of body"
+    return F.when(ends, F.try_variant_get(both, "$[0]", "variant"))
+
+
 def top_level(body: Column | str = "body") -> Column:
     """The body's ``main`` and ``rain`` members as variants.
 
@@ -46,7 +56,7 @@ def top_level(body: Column | str = "body") -> Column:
     SQL NULL, while a JSON ``null`` is a variant null, so the two stay apart.
     """
     body = F.col(body) if isinstance(body, str) else body
-    return F.try_variant_get(F.try_parse_json(body), "$",
+    return F.try_variant_get(whole_json(body), "$",
                              "struct<main: variant, rain: variant>")
 
 
@@ -87,7 +97,7 @@ def ok_replies(responses: DataFrame) -> DataFrame:
     Rows sharing a response_id are redelivered copies, so any one stands for
     all; the choice is made map-side before the shuffle.
     """
-    parsed = parse_bodies(spread(successful_responses(responses))).drop("body")
+    parsed = parse_bodies(successful_responses(responses)).drop("body")
     return one_per_key(parsed, ["response_id"])
 
 
@@ -141,7 +151,7 @@ def fetch_status_summary(responses: DataFrame) -> DataFrame:
     which days have usable weather.
     """
     ok = F.col("status_code") == 200
-    parsed = with_computed(spread(responses), _top=F.when(ok, top_level("body")))
+    parsed = with_computed(responses, _top=F.when(ok, top_level("body")))
     fields = fields_of(F.col("_top"))
     per_reply = (with_computed(parsed, reason=F.when(ok, fields.getField("reason")),
                                temperature=fields.getField("temperature"),

@@ -107,13 +107,14 @@ def test_top_days_tie_break_and_marker_size(spark):
     assert all(r.point_size == 20.0 for r in flat)
 
 
-def test_positional_frames_equal_window_frames(spark):
-    from meteomart.plans.processing import processed_frame_skew_safe
+def test_block_frames_equal_window_frames(spark):
+    from meteomart.operators.cleaning import outlier_filter
+    from meteomart.operators.features import add_features, add_features_in_blocks
     long = [(D(2023, 1, 1) + dt.timedelta(days=i % 50), float(i % 13), float(i % 3), i % 17)
             for i in range(120)]
     hist = history(spark, long).unionByName(history(spark, ROWS, location="B"))
-    by_window = processed_frame(hist).collect()
-    by_position = processed_frame_skew_safe(spark, hist, hot_rows=0).collect()
+    by_window = add_features(outlier_filter(hist)).collect()
+    by_position = add_features_in_blocks(outlier_filter(hist), block_rows=10).collect()
     key = lambda r: (r.location, r.date is not None, r.date, r.temperature, r.precipitation,
                      r.sales, r.sales_7days_ago)
     a, b = sorted(by_window, key=key), sorted(by_position, key=key)
