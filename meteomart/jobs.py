@@ -18,13 +18,14 @@ from meteomart.functions.text import two_decimal_text
 from meteomart.operators import analysis as A
 from meteomart.operators import models as M
 from meteomart.operators import report as R
-from meteomart.operators.cleaning import outlier_filter
+from meteomart.operators.cleaning import outlier_filter, repair_history
 from meteomart.operators.keys import with_row
 from meteomart.operators.merge import date_merge, positional_merge
 from meteomart.plans import eda as E
 from meteomart.plans import ingest as I
 from meteomart.plans import processing as P
 from meteomart.plans import training as TR
+from meteomart.schemas import WEATHER_SALES
 from meteomart.session import cut_lineage, run_folder
 from meteomart.sources import archives as AR
 from meteomart.sources import sales_csv as S
@@ -268,6 +269,16 @@ def weather_refetch_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
                           D.compact_text("date").alias("date_compact"))
 
 
+def history_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history with one row per store and day, stored as a new table.
+
+    The given history stays as it is, so a stop midway loses nothing.
+    """
+    path = f"{run_folder(spark, 'repair')}/weather_sales"
+    repair_history(_history(spark, data_dir)).write.parquet(path)
+    return spark.read.schema(WEATHER_SALES).parquet(path)
+
+
 # ------------------------------------------------------------------ station
 
 def observation_envelope_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,6 +417,14 @@ def linear_evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.regression_metrics(M.predict(loaded, frame))
 
 
+def linear_evaluate_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored linear model on its training rows, with all error measures."""
+    folder = run_folder(spark, "models")
+    frame = _frame(spark, data_dir)
+    TR.store_model(M.fit_linear(frame), folder)
+    return M.full_regression_metrics(M.predict(TR.load_model(folder), frame))
+
+
 def _split(spark, data_dir):
     split = TR.prepared_split(spark, _frame(spark, data_dir))
     return (split, split.where(F.col("split") == "train"), split.where(F.col("split") == "test"))

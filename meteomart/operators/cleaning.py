@@ -25,6 +25,21 @@ def plausible(temperature_min: float = TEMPERATURE_MIN,
             & (s >= SALES_MIN))
 
 
+def repair_history(history: DataFrame) -> DataFrame:
+    """One row per store and day: the latest loaded, ties to the greatest sales, then
+    precipitation, then temperature.
+
+    Re-run loads append days again, which shortens the reach of row-based
+    windows.  Values are kept as they are, and so are all rows without a date.
+    """
+    best = F.max(F.struct("loaded_at", "sales", "precipitation", "temperature"))
+    dated = (history.where(F.col("date").isNotNull())
+             .groupBy("location", "store", "date").agg(best.alias("_b"))
+             .select("location", "store", "date", "_b.temperature", "_b.precipitation", "_b.sales",
+                     "_b.loaded_at"))
+    return dated.unionByName(history.where(F.col("date").isNull()).select(*dated.columns))
+
+
 def outlier_filter(history: DataFrame, temperature_min: float = TEMPERATURE_MIN,
                    temperature_max: float = TEMPERATURE_MAX) -> DataFrame:
     """Keep plausible rows; all columns pass unchanged, NULL dates included.

@@ -19,6 +19,7 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteomart.operators.keys import with_row
 from meteomart.operators.positions import with_global_position
 from meteomart.session import cut_lineage
 from meteomart.schemas import SERIES_KEYS
@@ -189,6 +190,31 @@ def regression_metrics(predictions: DataFrame, keys: Sequence[str] = (),
         (F.lit(1.0) - F.try_divide(mse, F.var_pop(y))).alias("r2_score"))
 
 
+def full_regression_metrics(predictions: DataFrame, label: str = LABEL,
+                            prediction: str = "prediction") -> DataFrame:
+    """:func:`regression_metrics` with absolute errors and explained variance, in one row.
+
+    The median is exact: the absolute errors are sorted over all tasks, and the
+    one or two middle ones are picked by position.
+    """
+    y = F.col(label).cast("double")
+    error = y - F.col(prediction)
+    mse = F.avg(error ** 2)
+    summary = predictions.agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(F.abs(error)).alias("mean_absolute_error"),
+        mse.alias("mean_squared_error"),
+        (F.lit(1.0) - F.try_divide(mse, F.var_pop(y))).alias("r2_score"),
+        (F.lit(1.0) - F.try_divide(F.var_pop(error), F.var_pop(y))).alias("explained_variance"))
+    ranked = with_global_position(predictions.select(F.abs(error).alias("_e")), [F.col("_e")],
+                                  total_col="_n")
+    middle = F.col("_pos").isin(F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1)
+    median = ranked.withColumnRenamed("pos", "_pos").where(middle).agg(
+        F.avg("_e").alias("median_absolute_error"))
+    return with_row(summary, median).select(
+        "rows", "mean_absolute_error", "mean_squared_error", "median_absolute_error", "r2_score",
+        "explained_variance")
+
+
 # ------------------------------------------------------ per-series regression
 
 def _series_stats(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
