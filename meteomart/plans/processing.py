@@ -13,6 +13,7 @@ from meteomart.operators.analysis import validation_summary
 from meteomart.operators.cleaning import outlier_filter
 from meteomart.operators.features import (LAG_ROWS, PROCESSED_COLUMNS, ROLLING_ROWS,
                                           add_features, add_features_in_blocks)
+from meteomart.plans.upsert import write_batch
 from meteomart.schemas import PROCESSED_WEATHER_SALES, SERIES_KEYS, WEATHER_SALES
 from meteomart.session import cut_lineage, ensure_checkpoint_dir
 from meteomart.sources.tables import (create_table_if_absent, read_written, replace_table,
@@ -52,7 +53,8 @@ def run_processing(spark: SparkSession, history: DataFrame, table_path: str) ->
 # ----------------------------------------------------------------- incremental
 
 def _with_bucket(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
+    return T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType()),
+                         T.StructField("batch", T.LongType())])
 
 
 def series_bucket(buckets: int = SERIES_BUCKETS):
@@ -78,6 +80,10 @@ class IncrementalProcessor:
     reads only the touched buckets and rewrites only the (bucket, year)
     partitions from the earliest new row's year onwards.  For the usual
     append at the end of each series that is the current year alone.
+
+    Appends are numbered with growing batch ids.  Rewritten partitions are
+    written beside the older ones under the batch id and the newest is read,
+    so an append that stopped anywhere can run again under its id.
     """
 
     def __init__(self, spark: SparkSession, history_path: str, processed_path: str,
@@ -91,12 +97,20 @@ class IncrementalProcessor:
     def _history(self) -> DataFrame:
         return self.spark.read.schema(_with_bucket(WEATHER_SALES)).parquet(self.history_path)
 
-    def _stored(self) -> DataFrame:
+    def _stored(self, before: int | None = None) -> DataFrame:
+        """The newest form of each (bucket, year) partition, of batches below ``before``."""
         schema = T.StructType([*_with_bucket(PROCESSED_WEATHER_SALES).fields,
                                T.StructField("year", T.IntegerType())])
-        return self.spark.read.schema(schema).parquet(self.processed_path)
-
-    def append(self, rows: DataFrame) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(self.processed_path)
+        if before is not None:
+            rows = rows.where(F.col("batch") < before)
+        newest = (rows.groupBy(F.col("bucket").alias("_bucket"), F.col("year").alias("_year"))
+                  .agg(F.max("batch").alias("_batch")))
+        return rows.join(newest, (F.col("bucket") == F.col("_bucket"))
+                         & F.col("year").eqNullSafe(F.col("_year"))
+                         & (F.col("batch") == F.col("_batch")), "left_semi").drop("batch")
+
+    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Append history rows, refresh the affected tails, return the
         validation summary of the updated processed table."""
         if "loaded_at" not in rows.columns:
@@ -112,8 +126,7 @@ class IncrementalProcessor:
         any_undated = F.max(~F.col("start.dated"))
         scope = [(r[0], None if r[2] else r[1]) for r in
                  starts.groupBy("bucket").agg(first_year, any_undated).collect()]
-        (staged.hint("rebalance", "bucket").write.mode("append")
-         .partitionBy("bucket").parquet(self.history_path))
+        write_batch(staged, self.history_path, batch_id, "bucket")
         if not scope:
             return validation_summary(self.table())
         buckets = [b for b, _ in scope]
@@ -137,17 +150,14 @@ class IncrementalProcessor:
                 if year is not None:
                     cond = cond & (F.col("year").isNull() | (F.col("year") >= year))
                 in_scope = in_scope | cond
-            kept = (self._stored().where(in_scope)
+            kept = (self._stored(batch_id).where(in_scope)
                     .join(starts.select(*SERIES_KEYS, "start"), list(SERIES_KEYS), "left")
                     .where(F.col("start").isNull() | (_order_key() < F.col("start")))
                     .select(*PROCESSED_COLUMNS))
             content = kept.unionByName(recomputed)
         content = cut_lineage(content.withColumn("bucket", series_bucket(self.buckets))
-                              .withColumn("year", F.year("date"))
-                              .hint("rebalance", "bucket", "year"))
-        (content.sortWithinPartitions("bucket", "year", "location", "store")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket", "year").parquet(self.processed_path))
+                              .withColumn("year", F.year("date")))
+        write_batch(content, self.processed_path, batch_id, "bucket", "year")
         return validation_summary(self.table())
 
     def table(self) -> DataFrame:

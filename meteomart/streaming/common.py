@@ -25,16 +25,6 @@ def landing_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
             .parquet(landing_dir))
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under ``batch=<id>``, replacing only that
-    batch's partition, so a replay of the batch does not duplicate rows."""
-    from pyspark.sql import functions as F
-    (df.withColumn("batch", F.lit(batch_id).cast("long"))
-     .hint("rebalance")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(path))
-
-
 def run_available(stream: DataFrame, handler, checkpoint_dir: str,
                   name: str | None = None) -> StreamingQuery:
     """Process everything that has landed, in as many batches as it takes,

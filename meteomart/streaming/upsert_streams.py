@@ -3,8 +3,8 @@
 Daily weather is keyed by (city, day) and ordered by (fetched_at,
 response_id); station observations by (station, day) and (fetched_at,
 request_id).  A micro-batch reduces its replies to one row per key and
-upserts the months it touches; rejected weather replies are upserted into a
-quarantine keyed by response id.  Because the upsert keeps the greatest
+writes them under its batch id; rejected weather replies go to a
+quarantine keyed by response id.  Because reading takes the greatest
 ordering tuple, replays, redeliveries and late replies all converge to the
 same table whatever the batch boundaries.
 """
@@ -13,16 +13,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteomart.plans.upsert import latest_by_key, month_key, upsert_latest
+from meteomart.plans.upsert import LatestTable
 from meteomart.schemas import STATION_RESPONSES, WEATHER_RESPONSES
 from meteomart.sources.station import station_observations
-from meteomart.sources.tables import table_exists
 from meteomart.sources.weather import weather_json_ingest, weather_response_rejects
 from meteomart.streaming.common import FILES_PER_TRIGGER, landing_stream, run_available
 
-WEATHER_COLUMNS = ["location", "date", "temperature", "precipitation", "response_id",
-                   "fetched_at"]
-STATION_COLUMNS = ["location", "day", "temperature", "precipitation", "request_id"]
+WEATHER_ROWS = ("location string, date date, temperature double, precipitation double, "
+                "response_id bigint, fetched_at timestamp")
+REJECTED_REPLIES = ("response_id bigint, location string, date date, fetched_at timestamp, "
+                    "reason string")
+STATION_ROWS = ("location string, day date, temperature double, precipitation double, "
+                "request_id bigint, fetched_at timestamp")
 
 
 class WeatherDailyStream:
@@ -30,19 +32,16 @@ class WeatherDailyStream:
                  files_per_trigger: int = FILES_PER_TRIGGER):
         self.spark = spark
         self.landing_dir = landing_dir
-        self.table_path = f"{output_dir}/weather_daily"
-        self.quarantine_path = f"{output_dir}/quarantine"
+        self.weather = LatestTable(spark, f"{output_dir}/weather_daily", WEATHER_ROWS,
+                                   ["location", "date"], ["fetched_at", "response_id"])
+        self.rejects = LatestTable(spark, f"{output_dir}/quarantine", REJECTED_REPLIES,
+                                   ["response_id"], ["fetched_at"])
         self.checkpoint_dir = f"{output_dir}/_progress"
         self.files_per_trigger = files_per_trigger
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        accepted = weather_json_ingest(batch).select(*WEATHER_COLUMNS)
-        latest = latest_by_key(accepted, ["location", "date"], ["fetched_at", "response_id"])
-        upsert_latest(self.spark, latest.withColumn("month", month_key()), self.table_path,
-                      ["location", "date"], ["fetched_at", "response_id"], "month")
-        rejects = weather_response_rejects(batch).withColumn("month", month_key())
-        upsert_latest(self.spark, rejects, self.quarantine_path, ["response_id"],
-                      ["fetched_at"], "month")
+        self.weather.write(weather_json_ingest(batch), batch_id)
+        self.rejects.write(weather_response_rejects(batch), batch_id)
 
     def run_available(self) -> None:
         stream = landing_stream(self.spark, self.landing_dir, WEATHER_RESPONSES,
@@ -50,14 +49,10 @@ class WeatherDailyStream:
         run_available(stream, self._handle, self.checkpoint_dir)
 
     def table(self) -> DataFrame:
-        if not table_exists(self.spark, self.table_path):
-            return self.spark.createDataFrame(
-                [], "location string, date date, temperature double, precipitation double, "
-                    "response_id bigint, fetched_at timestamp")
-        return self.spark.read.parquet(self.table_path).select(*WEATHER_COLUMNS)
+        return self.weather.read()
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path).drop("month")
+        return self.rejects.read()
 
 
 class StationObservationStream:
@@ -65,16 +60,13 @@ class StationObservationStream:
                  files_per_trigger: int = FILES_PER_TRIGGER):
         self.spark = spark
         self.landing_dir = landing_dir
-        self.table_path = f"{output_dir}/station_daily"
+        self.observations = LatestTable(spark, f"{output_dir}/station_daily", STATION_ROWS,
+                                        ["location", "day"], ["fetched_at", "request_id"])
         self.checkpoint_dir = f"{output_dir}/_progress"
         self.files_per_trigger = files_per_trigger
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        obs = station_observations(batch).select(
-            "location", "day", "fetched_at", "request_id", "temperature", "precipitation")
-        latest = latest_by_key(obs, ["location", "day"], ["fetched_at", "request_id"])
-        upsert_latest(self.spark, latest.withColumn("month", month_key("day")), self.table_path,
-                      ["location", "day"], ["fetched_at", "request_id"], "month")
+        self.observations.write(station_observations(batch), batch_id)
 
     def run_available(self) -> None:
         stream = landing_stream(self.spark, self.landing_dir, STATION_RESPONSES,
@@ -82,10 +74,4 @@ class StationObservationStream:
         run_available(stream, self._handle, self.checkpoint_dir)
 
     def table(self) -> DataFrame:
-        if not table_exists(self.spark, self.table_path):
-            return self.spark.createDataFrame(
-                [], "location string, day date, temperature double, precipitation double, "
-                    "request_id bigint")
-        return self.spark.read.parquet(self.table_path).select(*STATION_COLUMNS)
-
-
+        return self.observations.read().drop("fetched_at")

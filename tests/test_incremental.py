@@ -1,9 +1,11 @@
 """The incremental processed table equals a full rebuild after every append,
-including late rows that land inside a series."""
+including late rows that land inside a series and appends that stopped half-way."""
 
 import datetime as dt
 
+import pytest
 
+from meteomart.plans import processing
 from meteomart.plans.processing import IncrementalProcessor, processed_frame
 from meteomart.schemas import WEATHER_SALES
 
@@ -24,7 +26,18 @@ def same(a, b):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_appends_and_late_rows(spark, tmp_path):
+def stop_after(writes, write):
+    done = []
+
+    def limited(*args):
+        if len(done) == writes:
+            raise InterruptedError
+        done.append(write(*args))
+
+    return limited
+
+
+def test_appends_and_late_rows(spark, tmp_path, monkeypatch):
     proc = IncrementalProcessor(spark, str(tmp_path / "h"), str(tmp_path / "p"), buckets=4)
     series = [("A", "S1"), ("A", "S2"), ("B", "S3")]
     batches = [
@@ -35,9 +48,14 @@ def test_appends_and_late_rows(spark, tmp_path):
          ("A", "S1", dt.date(2023, 2, 1), 99.0, 0.0, 1, LOADED)],  # implausible, filtered
     ]
     seen = []
-    for batch in batches:
+    for number, batch in enumerate(batches):
         seen += batch
-        summary = proc.append(spark.createDataFrame(batch, WEATHER_SALES)).first()
+        new = spark.createDataFrame(batch, WEATHER_SALES)
+        with monkeypatch.context() as patch:  # stops between the two writes
+            patch.setattr(processing, "write_batch", stop_after(1, processing.write_batch))
+            with pytest.raises(InterruptedError):
+                proc.append(number, new)
+        summary = proc.append(number, new).first()
         full = processed_frame(spark.createDataFrame(seen, WEATHER_SALES))
         same(proc.table(), full)
         assert summary.total_rows == full.count()

@@ -46,6 +46,22 @@ def test_sales_stream_restart_and_replay(spark, tmp_path):
     assert stream.sales().where(F.col("file_name") == "b.csv").count() == 1
 
 
+def test_export_spread_over_batches_loses_no_line(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    # Export files are made up for the test; the last one never shows a header.
+    first = sales_file("a.csv", T0, ["2023-01-01,5,S1,C", "2023-01-02,6,S1,C", "x,7,S1,C"])
+    late = sales_file("b.csv", T0, ["2023-01-03,8,S1,C", ""])
+    none = sales_file("c.csv", T0, ["2023-01-04,9,S1,C"])[1:]
+    for part in (first[:2] + late[1:], first[2:] + none, late[:1]):
+        land(spark, part, SALES_CSV_LINES, landing)
+        stream = SalesFileStream(spark, landing, out, files_per_trigger=1)
+        stream.run_available()
+    assert sorted((r.file_name, r.line_no, r.sales) for r in stream.sales().collect()) == [
+        ("a.csv", 2, 5), ("a.csv", 3, 6), ("b.csv", 2, 8)]
+    assert sorted((r.file_name, r.line_no, r.reason) for r in stream.quarantine().collect()) == [
+        ("a.csv", 4, "bad_date"), ("c.csv", 2, "missing_column")]
+
+
 def test_weather_stream_latest_wins_whatever_the_order(spark, tmp_path):
     def reply(rid, day, temp, minutes, status=200):
         body = '{"main":{"temp":%s}}' % temp if status == 200 else None
