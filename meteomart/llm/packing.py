@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -22,6 +22,7 @@ from meteomart.llm.shipping import ship_package
 
 PIECES = ("doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
+_MAX_WORDS = 200_000  # known words per worker, which also holds the open sequences
 _SEQUENCE_BITS = 36  # sequences per task; the task's partition number stands above them
 
 
@@ -98,10 +99,10 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
     unsigned 32-bit integers.  Null and empty texts are the end id alone.  Rows with
     equal or null ids are packed like any other, and other columns are not read.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from meteomart.llm.tokens import encoder_for  # the worker's module, so words stay known
 
-        encoder, packer = encoder_for(vocabulary), LevelPacker(size)
+        encoder, packer = encoder_for(vocabulary, _MAX_WORDS), LevelPacker(size)
         sequence = TaskContext.get().partitionId() << _SEQUENCE_BITS
         rows: list[tuple] = []
 
@@ -114,20 +115,27 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
                 offset += len(p.ids)
             sequence += 1
 
-        def table() -> pd.DataFrame:
-            out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32",
-                                              "doc_tokens", "sequence_id", "offset"])
+        def table() -> pa.RecordBatch:
+            doc, *numbers = zip(*rows)
             rows.clear()
-            return out
+            return pa.RecordBatch.from_arrays(
+                [pa.array(doc, kind), *[pa.array(n, pa.int64()) for n in numbers]],
+                names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
+        kind = None
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at:at + 256]
-                for doc, ids in zip(part["id"].tolist(), encoder.encode(part["text"].tolist())):
+            kind = batch.schema.field("id").type
+            for at in range(0, len(batch), 256):  # only these texts become Python strings
+                part = batch.slice(at, 256)
+                for doc, ids in zip(part["id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
                     ids = np.append(ids, np.uint32(end_id))
                     for start in range(0, len(ids), size):
                         piece = Piece(doc, start, len(ids), ids[start:start + size])
-                        full = packer.add(piece) if len(piece.ids) < size else [piece]
+                        if len(piece.ids) < size:
+                            piece.ids = piece.ids.copy()  # frees the rest of a long document
+                            full = packer.add(piece)
+                        else:
+                            full = [piece]
                         if full:
                             put(full)
             if rows:
@@ -138,6 +146,6 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
             yield table()
 
     ship_package(docs.sparkSession)
-    kind = docs.select(id_col).dtypes[0][1]
+    id_kind = docs.select(id_col).dtypes[0][1]
     return (docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-            .mapInPandas(run, PIECES.format(id=kind)))
+            .mapInArrow(run, PIECES.format(id=id_kind)))

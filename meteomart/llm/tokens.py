@@ -50,7 +50,8 @@ class TextEncoder:
     are added.  Null texts have no ids.
     """
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, max_words: int = _MAX_WORDS):
+        self._max_words = max_words
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.encode_special_tokens = True
@@ -63,7 +64,7 @@ class TextEncoder:
     def _forget(self) -> None:
         """Keep the pieces that were used again, or none if those are too many."""
         often = np.flatnonzero(self._uses[:len(self._words)] > 1)
-        often = often[:0] if len(often) > _MAX_WORDS // 2 else often
+        often = often[:0] if len(often) > self._max_words // 2 else often
         ids, sizes, pieces = self._join(often), self._sizes[often], list(self._words)
         self._words, self._used = _Words(), 0
         self._words.update((pieces[n], i) for i, n in enumerate(often.tolist()))
@@ -111,7 +112,7 @@ class TextEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers."""
-        if len(self._words) > _MAX_WORDS:
+        if len(self._words) > self._max_words:
             self._forget()
         numbers: list[np.ndarray | None] = []
         for text in texts:
@@ -152,12 +153,12 @@ def _grown(array: np.ndarray, size: int) -> np.ndarray:
 _ENCODERS: dict[int, TextEncoder] = {}
 
 
-def encoder_for(vocabulary: str) -> TextEncoder:
+def encoder_for(vocabulary: str, max_words: int = _MAX_WORDS) -> TextEncoder:
     """The worker's encoder for a vocabulary, kept over tasks."""
-    key = hash(vocabulary)
+    key = hash((vocabulary, max_words))
     if key not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[key] = TextEncoder(vocabulary)
+        _ENCODERS[key] = TextEncoder(vocabulary, max_words)
     return _ENCODERS[key]
 
 

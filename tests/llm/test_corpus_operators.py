@@ -80,10 +80,9 @@ def plain_ids(vocabulary, text):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoder_equals_the_tokenizer(name, monkeypatch):
-    monkeypatch.setattr(tokens, "_MAX_WORDS", 20)  # forgets again and again
+def test_encoder_equals_the_tokenizer(name):
     vocabulary = tokens.read_vocabulary(name)
-    encoder = tokens.TextEncoder(vocabulary)
+    encoder = tokens.TextEncoder(vocabulary, max_words=20)  # forgets again and again
     texts = ODD + [prose(i, 50) + ".\nNext, it's 12." for i in range(5)] + ["a\n\nb", " c \n d", "A.b,\nc"]
     for _ in range(2):
         for text in texts:
