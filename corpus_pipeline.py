@@ -50,7 +50,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each document's tokens lie in sequences of 1,024 tokens."""
-    return pack_documents(docs, read_vocabulary("byte_bpe_50k.json"))
+    # Workers still hold memory from the stages before, so they remember fewer words.
+    return pack_documents(docs, read_vocabulary("byte_bpe_50k.json"), max_words=200_000)
 
 
 STAGES = [

@@ -22,7 +22,6 @@ from meteomart.llm.shipping import ship_package
 
 PIECES = ("doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
-_MAX_WORDS = 200_000  # known words per worker, which also holds the open sequences
 _SEQUENCE_BITS = 36  # sequences per task; the task's partition number stands above them
 
 
@@ -89,7 +88,8 @@ class LevelPacker:
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
-                   text_col: str = "text", size: int = 1024, end_id: int = 0) -> DataFrame:
+                   text_col: str = "text", size: int = 1024, end_id: int = 0,
+                   max_words: int = 400_000) -> DataFrame:
     """One row per piece of a document: where its tokens lie in which sequence.
 
     A document is its token ids and ``end_id``.  Documents longer than a sequence are cut
@@ -98,11 +98,13 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
     the sequence; ``ids_crc32`` is the CRC-32 of the piece's ids as little-endian
     unsigned 32-bit integers.  Null and empty texts are the end id alone.  Rows with
     equal or null ids are packed like any other, and other columns are not read.
+    ``max_words`` bounds the words whose ids a worker remembers: fewer take less memory
+    and more time, with the same result.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from meteomart.llm.tokens import encoder_for  # the worker's module, so words stay known
 
-        encoder, packer = encoder_for(vocabulary, _MAX_WORDS), LevelPacker(size)
+        encoder, packer = encoder_for(vocabulary, max_words), LevelPacker(size)
         sequence = TaskContext.get().partitionId() << _SEQUENCE_BITS
         rows: list[tuple] = []
 
