@@ -1,135 +1,196 @@
 """Score texts by the cross-entropy difference of two language models.
 
 A target model is counted on texts of the wanted kind and a background model on the whole
-corpus.  Both are n-gram models over one vocabulary, 64 classes of bytes, with the same order and
-smoothing.  A text's score is the mean, over its bytes, of the background's surprise subtracted
-from the target's: the lower it is, the more the text resembles the target.
-
-All n-grams of a vocabulary this small fit a table of fixed size, so counts are summed exactly
-over the whole corpus, and the per-byte differences are broadcast whatever the corpus' size.
+corpus.  Both are models of word pairs over all words of the corpus, with the same smoothing.  A
+text's score is the mean, over its words, of the background's surprise subtracted from the
+target's: the lower it is, the more the text resembles the target.
+
+The counts grow with the corpus, so no task holds them all.  Texts are dealt into blocks of a few
+megabytes.  Each block sends its different words and pairs, cut into parts by their hashes, to be
+added up, and gets back the sums of just these.  A frequent word is sent once a block, however often
+it occurs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteomart.llm.shipping import ship_package
+from meteomart.llm.words import words_and_marks
 from meteomart.session import run_folder
 
-_BITS = 6  # of a byte class
-ORDER = 4
-CONTEXTS = 1 << _BITS * (ORDER - 1)
-_CHUNK = 1 << 20  # bytes counted or scored at once
-
-
-def _classes() -> np.ndarray:
-    """0 space and controls, 1-26 letters, 27 digits, 28-35 punctuation, 36-63 UTF-8 bytes."""
-    out = np.zeros(256, np.int32)
-    out[33:127] = 28 + np.arange(94) % 8
-    out[48:58] = 27
-    out[65:91] = out[97:123] = 1 + np.arange(26)
-    out[128:] = 36 + np.arange(128) % 28
-    return out
-
-
-_CLASS = _classes()
-
-
-def ngrams(text: str | None) -> np.ndarray:
-    """The n-gram that ends at each byte, as a number; a text begins after spaces."""
-    data = np.frombuffer((text or "").encode("utf-8"), np.uint8)
-    classes = np.concatenate((np.zeros(ORDER - 1, np.int32), _CLASS[data]))
-    out = np.zeros(len(data), np.int32)
-    for i in range(ORDER):
-        out = out << _BITS | classes[i:i + len(data)]
+_BLOCK = 8 << 20  # bytes of text
+_LEAST_PARTS = 256
+_MOST_WORDS = 200_000  # remembered by a task
+_END = np.uint64(1)  # after the last word of a text, and before its first
+_ALL = np.uint64(2)  # counts all words
+WORD_PRIOR = 1000.0  # words that the corpus' word frequencies weigh in the target model
+PAIR_PRIOR = 20.0  # words that the word frequencies weigh after each word
+
+
+class WordHashes(dict):
+    """64-bit hashes of words, worked out when a word is first seen."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > _MOST_WORDS:
+            self.clear()
+        self[word] = found = int.from_bytes(blake2b(word.encode("utf-8"), digest_size=8).digest(), "little")
+        return found
+
+
+_HASHES = WordHashes()
+
+
+def _pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    out = (first ^ first >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + second
+    out = (out ^ out >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    return out ^ out >> np.uint64(32)
+
+
+class Block:
+    """Words and word pairs of some texts, numbered by their places in the sorted ``keys``."""
+
+    def __init__(self, texts: list[str], target: np.ndarray):
+        found = []
+        for text in texts:
+            tokens = words_and_marks(text)
+            found.append(np.fromiter(map(_HASHES.__getitem__, tokens), np.uint64, len(tokens)))
+            found.append(np.array([_END]))
+        self.sizes = np.array([len(f) + 1 for f in found[::2]], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        word, words = pd.factorize(np.concatenate(found))
+        del found
+        before = np.roll(word, 1)
+        before[self.starts] = word[self.starts + self.sizes - 1]
+        pair, pairs = pd.factorize(before * len(words) + word)
+        keys = np.concatenate((words, _pair_hashes(words[pairs // len(words)], words[pairs % len(words)]), [_ALL]))
+        order = np.argsort(keys)
+        place = np.empty(len(keys), np.int64)
+        place[order] = np.arange(len(keys))
+        self.keys, self.all = keys[order], place[-1]
+        self.word, self.before, self.pair = place[word], place[before], place[len(words) + pair]
+        self.target = np.asarray(target, bool)
+
+    def counts(self) -> np.ndarray:
+        """How often each key occurs in target texts, and in all texts."""
+        inside = np.repeat(self.target, self.sizes)
+        out = np.zeros((2, len(self.keys)), np.int64)
+        for row, chosen in zip(out, (inside, slice(None))):
+            for places in (self.word[chosen], self.pair[chosen]):
+                row += np.bincount(places, minlength=len(row))
+            row[self.all] = len(self.word[chosen])
+        return out
+
+    def _own(self, places: np.ndarray) -> np.ndarray:
+        """How often the word or pair at each place occurs in the same text, if that is a target."""
+        out = np.zeros(len(places), np.int64)
+        for i in np.flatnonzero(self.target):
+            part = slice(self.starts[i], self.starts[i] + self.sizes[i])
+            _, again, times = np.unique(places[part], return_inverse=True, return_counts=True)
+            out[part] = times[again]
+        return out
+
+    def entropies(self, target: np.ndarray, every: np.ndarray) -> np.ndarray:
+        """Mean surprise of both models at the words and the end of each text, in nats.
+
+        ``target`` and ``every`` are the whole corpus' counts of ``keys``.  A target text is left
+        out of the target counts that it is judged by, as it would resemble itself.
+        """
+        length = np.repeat(self.sizes * self.target, self.sizes)
+        seen = [target[p] - self._own(p) for p in (self.word, self.pair)]
+        # The word before occurs as often in the same text as it does as a word.
+        previous = target[self.before] - self._own(self.before)
+        common = every[self.word] / every[self.all]
+        chances = (
+            after_word(seen[1], previous, (seen[0] + WORD_PRIOR * common) / (target[self.all] - length + WORD_PRIOR)),
+            after_word(every[self.pair], every[self.before], common))
+        return np.stack([np.add.reduceat(-np.log(c), self.starts) / self.sizes for c in chances], axis=1)
+
+
+def after_word(pair: np.ndarray, before: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Chance of a word after another, from the counts of the pair and of the word before and from
+    the chance of the word anywhere."""
+    return (pair + PAIR_PRIOR * common) / (before + PAIR_PRIOR)
+
+
+def _count(block: pd.DataFrame, parts: int) -> pd.DataFrame:
+    """A block's keys and their counts, cut into ``parts`` equal ranges of hashes."""
+    found = Block(block["text"].tolist(), block["target"].to_numpy())
+    target, every = found.counts().astype(np.uint32)
+    cuts = np.searchsorted(found.keys, _part_starts(parts)).tolist() + [len(found.keys)]
+    rows = [(block["block"].iloc[0], n, found.keys[a:b].tobytes(), target[a:b].tobytes(), every[a:b].tobytes())
+            for n, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+    return pd.DataFrame(rows, columns=["block", "part", "keys", "target", "every"])
+
+
+def _part_starts(parts: int) -> np.ndarray:
+    return np.arange(parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
+
+
+def _add_up(part: pd.DataFrame) -> pd.DataFrame:
+    """The sums over all blocks of the keys that each block has in this part."""
+    place, _ = pd.factorize(np.frombuffer(b"".join(part["keys"]), np.uint64))
+    ends = np.cumsum(part["keys"].str.len().to_numpy() // 8)[:-1]
+    out = part[["block", "part"]].copy()
+    for name in ("target", "every"):
+        # Sums of whole numbers are exact in floats up to 2^53.
+        total = np.bincount(place, np.frombuffer(b"".join(part[name]), np.uint32)).astype(np.int64)
+        out[name] = [p.tobytes() for p in np.split(total[place], ends)]
     return out
 
 
-def ngram_counts(docs: DataFrame, target_col: str, text_col: str = "text") -> DataFrame:
-    """``(ngram, target, background)``: counts over the texts whose ``target_col`` is true, and
-    over all texts.  Each task adds up its own texts first."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((2, CONTEXTS << _BITS), np.int32)
-        for batch in batches:
-            for kind in (0, 1):
-                held, size = [], 0
-                for text in batch["text"][batch["target"] == bool(kind)]:
-                    held.append(ngrams(text))
-                    size += len(held[-1])
-                    if size > _CHUNK:
-                        _add(total[kind], held)
-                        held, size = [], 0
-                if held:
-                    _add(total[kind], held)
-        used = np.flatnonzero(total.any(axis=0))
-        for part in np.array_split(used, max(1, len(used) >> 16)):
-            yield pd.DataFrame({"ngram": part, "target": total[1, part],
-                                "background": total[0, part].astype(np.int64) + total[1, part]})
-
-    return (docs.select(F.col(text_col).alias("text"),
-                        F.coalesce(F.col(target_col), F.lit(False)).alias("target"))
-            .mapInPandas(run, "ngram int, target long, background long")
-            .groupBy("ngram").agg(F.sum("target").alias("target"), F.sum("background").alias("background")))
-
-
-def _add(total: np.ndarray, parts: list[np.ndarray]) -> None:
-    found, times = np.unique(np.concatenate(parts), return_counts=True)
-    total[found] += times.astype(np.int32)
-
-
-def log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """Natural log-probability of each n-gram's last class after the others.
-
-    Witten-Bell smoothing: an order's estimate is mixed with the next lower order's in
-    proportion to the number of different continuations of the context.
-    """
-    size = 1 << _BITS
-    below = np.full((1, size), 1 / size, np.float32)
-    for order in range(1, ORDER + 1):
-        # The last classes of an n-gram are its low digits.
-        seen = counts.reshape(-1, size ** (order - 1), size).sum(axis=0, dtype=np.float32)
-        kinds = np.count_nonzero(seen, axis=1)[:, None].astype(np.float32)
-        lower = np.tile(below, (len(seen) // len(below), 1))
-        below = (seen + np.maximum(kinds, 1) * lower) / (seen.sum(axis=1, keepdims=True) + np.maximum(kinds, 1))
-    return np.log(below).ravel()
+def _score(block: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
+    found = Block(block["text"].tolist(), block["target"].to_numpy())
+    sums = sums.sort_values("part")
+    entropies = found.entropies(*(np.frombuffer(b"".join(sums[n]), np.int64) for n in ("target", "every")))
+    return pd.DataFrame({"row": block["row"], "target_entropy": entropies[:, 0],
+                         "background_entropy": entropies[:, 1]})
 
 
 def cross_entropy_difference(docs: DataFrame, target_col: str, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``score``, ``target_entropy`` and ``background_entropy`` in nats a byte.
+    """``docs`` with ``score``, ``target_entropy`` and ``background_entropy`` in nats a word.
 
     Columns of these names are replaced.  Rows whose ``target_col`` is true are the target.  Null
-    and empty texts have null scores.  Without any target text the target model knows nothing
-    and gives all bytes the same chance.
+    and empty texts have null scores.  Without any target text the target model knows only how
+    frequent each word is in the corpus.
     """
     spark = docs.sparkSession
+    ship_package(spark)
     folder = run_folder(spark, "language-models")
-    ngram_counts(docs, target_col, text_col).write.parquet(f"{folder}/counts")
-    found = spark.read.parquet(f"{folder}/counts").toPandas()  # at most a row per possible n-gram
-    tables = []
-    for name in ("target", "background"):
-        counts = np.zeros(CONTEXTS << _BITS, np.float32)
-        counts[found["ngram"].to_numpy()] = found[name].to_numpy()
-        tables.append(log_probabilities(counts).astype(np.float16))
-    del found, counts
-    shared = spark.sparkContext.broadcast(np.stack(tables, axis=1))
-
-    @F.pandas_udf("target_entropy double, background_entropy double")
-    def run(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        logs = shared.value
-        for batch in texts:
-            rows = np.full((len(batch), 2), np.nan)
-            for row, text in zip(rows, batch):
-                if text:
-                    row[:] = -logs[ngrams(text)].mean(axis=0, dtype=np.float64)
-            out = pd.DataFrame(rows, columns=["target_entropy", "background_entropy"])
-            yield out.astype(object).where(out.notna(), None)
-
-    scored = docs.withColumn("__entropy", run(F.col(text_col)))
-    return scored.withColumns({
+
+    @F.pandas_udf("long")
+    def block_in_task(sizes: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        before = 0
+        for batch in sizes:
+            ends = before + batch.cumsum()
+            before = ends.iloc[-1] if len(ends) else before
+            yield ends // _BLOCK
+
+    # Written once, as row numbers and blocks could differ if the rows were worked out again.
+    size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
+    (docs.withColumns({"__row": F.monotonically_increasing_id(),
+                       "__block": F.shiftleft(F.spark_partition_id().cast("long"), 32) + block_in_task(size)})
+     .write.parquet(f"{folder}/texts"))
+    stored = spark.read.parquet(f"{folder}/texts")
+    texts = (stored.filter(F.octet_length(text_col) > 0)
+             .select(F.col("__block").alias("block"), F.col("__row").alias("row"),
+                     F.coalesce(F.col(target_col), F.lit(False)).alias("target"), F.col(text_col).alias("text")))
+    parts = max(_LEAST_PARTS, stored.select("__block").distinct().count() // 2)
+
+    sums = (texts.groupBy("block")
+            .applyInPandas(lambda block: _count(block, parts),
+                           "block long, part int, keys binary, target binary, every binary")
+            .groupBy("part").applyInPandas(_add_up, "block long, part int, target binary, every binary"))
+    scores = (texts.groupBy("block").cogroup(sums.groupBy("block"))
+              .applyInPandas(_score, "row long, target_entropy double, background_entropy double")
+              .select(F.col("row").alias("__row"), F.struct("target_entropy", "background_entropy").alias("__entropy")))
+    return stored.join(scores, "__row", "left").withColumns({
         "score": F.col("__entropy.target_entropy") - F.col("__entropy.background_entropy"),
         "target_entropy": F.col("__entropy.target_entropy"),
-        "background_entropy": F.col("__entropy.background_entropy")}).drop("__entropy")
+        "background_entropy": F.col("__entropy.background_entropy")}).drop("__entropy", "__row", "__block")

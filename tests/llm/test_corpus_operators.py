@@ -250,5 +250,39 @@ def test_target_like_texts_score_lower(spark):
     rows = sorted(lm_score.cross_entropy_difference(docs, "good").collect())
     assert max(r.score for r in rows[21:40:2]) < min(r.score for r in rows[20:40:2])
     assert rows[40].score is None and rows[41].score is None
-    logs = lm_score.log_probabilities(np.bincount(lm_score.ngrams(texts[1]), minlength=1 << 24))
-    assert np.allclose(np.exp(logs.reshape(-1, 64)[:500]).sum(axis=1), 1, atol=1e-4)
+
+
+def test_word_chances_add_up_to_one():
+    texts = [prose(i, 300) for i in range(4)]
+    block = lm_score.Block(texts, np.array([True, True, False, False]))
+    counts = block.counts()
+    words, pairs = np.unique(block.word), dict(zip(zip(block.before, block.word), block.pair))
+    for model in counts:
+        common = model[words] / model[block.all]
+        assert np.isclose(common.sum(), 1)
+        for before in words:
+            seen = np.array([model[pairs[before, w]] if (before, w) in pairs else 0 for w in words])
+            assert np.isclose(lm_score.after_word(seen, model[before], common).sum(), 1)
+
+
+def test_word_order_and_letters_tell_texts_apart(spark):
+    # Made-up texts of the same words in two orders, and of two letters with accents.
+    rng = random.Random(5)
+    ordered = lambda a, b: " ".join(f"{a} {b}" if rng.random() < 0.9 else f"{b} {a}" for _ in range(60))
+    for wanted, other in ((lambda: ordered("kata lo", "mi ruven"), lambda: ordered("lo kata", "ruven mi")),
+                          (lambda: " ".join(rng.choices(["pà", "tà"], k=60)),
+                           lambda: " ".join(rng.choices(["pü", "tü"], k=60)))):
+        texts = [(wanted if i % 2 else other)() for i in range(40)]
+        docs = documents(spark, texts).withColumn("good", (F.col("doc_id") < 20) & (F.col("doc_id") % 2 == 1))
+        rows = sorted(lm_score.cross_entropy_difference(docs, "good").collect())
+        assert max(r.score for r in rows[21::2]) < min(r.score for r in rows[20::2]) - 0.1
+
+
+def test_scores_do_not_depend_on_blocks(spark, monkeypatch):
+    docs = documents(spark, [prose(i, 60) for i in range(30)] + ODD).withColumn("good", F.col("doc_id") < 9)
+    whole = sorted(lm_score.cross_entropy_difference(docs.coalesce(1), "good").collect())
+    monkeypatch.setattr(lm_score, "_BLOCK", 700)
+    parts = sorted(lm_score.cross_entropy_difference(docs.repartition(5), "good").collect())
+    assert [r.doc_id for r in whole] == [r.doc_id for r in parts]
+    for a, b in zip(whole, parts):
+        assert a.score is b.score is None or np.isclose(a.score, b.score)
