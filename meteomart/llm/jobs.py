@@ -98,4 +98,6 @@ def lm_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document resembles those labelled as good, against all documents."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     good = _table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
-    return cross_entropy_difference(docs.join(good, "doc_id", "left"), "good").drop("text")
+    scored = cross_entropy_difference(docs, good.filter("good")).drop("text")
+    return scored.join(good, "doc_id", "left").select(
+        "doc_id", "good", "score", "target_entropy", "background_entropy")

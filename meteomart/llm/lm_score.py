@@ -14,7 +14,6 @@ it occurs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -22,54 +21,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteomart.llm.shipping import ship_package
-from meteomart.llm.words import words_and_marks
+from meteomart.llm.words import mixed, word_hashes
 from meteomart.session import run_folder
 
 _BLOCK = 8 << 20  # bytes of text
 _LEAST_PARTS = 256
-_MOST_WORDS = 200_000  # remembered by a task
-_END = np.uint64(1)  # after the last word of a text, and before its first
+_HASHED = 64  # texts at once
+_END = 1  # after the last word of a text, and before its first
 _ALL = np.uint64(2)  # counts all words
-WORD_PRIOR = 1000.0  # words that the corpus' word frequencies weigh in the target model
-PAIR_PRIOR = 20.0  # words that the word frequencies weigh after each word
-
-
-class WordHashes(dict):
-    """64-bit hashes of words, worked out when a word is first seen."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) > _MOST_WORDS:
-            self.clear()
-        self[word] = found = int.from_bytes(blake2b(word.encode("utf-8"), digest_size=8).digest(), "little")
-        return found
-
-
-_HASHES = WordHashes()
-
-
-def _pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    out = (first ^ first >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + second
-    out = (out ^ out >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-    return out ^ out >> np.uint64(32)
+WORD_PRIOR = 100.0  # words that the corpus' word frequencies weigh in the target model
+PAIR_PRIOR = 200.0  # words that the word frequencies weigh after each word
 
 
 class Block:
     """Words and word pairs of some texts, numbered by their places in the sorted ``keys``."""
 
     def __init__(self, texts: list[str], target: np.ndarray):
-        found = []
-        for text in texts:
-            tokens = words_and_marks(text)
-            found.append(np.fromiter(map(_HASHES.__getitem__, tokens), np.uint64, len(tokens)))
-            found.append(np.array([_END]))
-        self.sizes = np.array([len(f) + 1 for f in found[::2]], np.int64)
+        found = [word_hashes(texts[i:i + _HASHED], _END) for i in range(0, len(texts), _HASHED)]
+        self.sizes = np.concatenate([sizes for _, sizes in found])
         self.starts = np.cumsum(self.sizes) - self.sizes
-        word, words = pd.factorize(np.concatenate(found))
+        word, words = pd.factorize(np.concatenate([hashes for hashes, _ in found]))
         del found
         before = np.roll(word, 1)
         before[self.starts] = word[self.starts + self.sizes - 1]
         pair, pairs = pd.factorize(before * len(words) + word)
-        keys = np.concatenate((words, _pair_hashes(words[pairs // len(words)], words[pairs % len(words)]), [_ALL]))
+        keys = np.concatenate((words, mixed(mixed(words[pairs // len(words)]) + words[pairs % len(words)]), [_ALL]))
         order = np.argsort(keys)
         place = np.empty(len(keys), np.int64)
         place[order] = np.arange(len(keys))
@@ -90,10 +66,10 @@ class Block:
     def _own(self, places: np.ndarray) -> np.ndarray:
         """How often the word or pair at each place occurs in the same text, if that is a target."""
         out = np.zeros(len(places), np.int64)
-        for i in np.flatnonzero(self.target):
-            part = slice(self.starts[i], self.starts[i] + self.sizes[i])
-            _, again, times = np.unique(places[part], return_inverse=True, return_counts=True)
-            out[part] = times[again]
+        text = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        inside = self.target[text]
+        again, _ = pd.factorize(text[inside] * len(self.keys) + places[inside])
+        out[inside] = np.bincount(again)[again]
         return out
 
     def entropies(self, target: np.ndarray, every: np.ndarray) -> np.ndarray:
@@ -103,12 +79,12 @@ class Block:
         out of the target counts that it is judged by, as it would resemble itself.
         """
         length = np.repeat(self.sizes * self.target, self.sizes)
-        seen = [target[p] - self._own(p) for p in (self.word, self.pair)]
-        # The word before occurs as often in the same text as it does as a word.
-        previous = target[self.before] - self._own(self.before)
+        word, pair = target[self.word] - self._own(self.word), target[self.pair] - self._own(self.pair)
+        previous = np.roll(word, 1)
+        previous[self.starts] = word[self.starts + self.sizes - 1]
         common = every[self.word] / every[self.all]
         chances = (
-            after_word(seen[1], previous, (seen[0] + WORD_PRIOR * common) / (target[self.all] - length + WORD_PRIOR)),
+            after_word(pair, previous, (word + WORD_PRIOR * common) / (target[self.all] - length + WORD_PRIOR)),
             after_word(every[self.pair], every[self.before], common))
         return np.stack([np.add.reduceat(-np.log(c), self.starts) / self.sizes for c in chances], axis=1)
 
@@ -119,14 +95,29 @@ def after_word(pair: np.ndarray, before: np.ndarray, common: np.ndarray) -> np.n
     return (pair + PAIR_PRIOR * common) / (before + PAIR_PRIOR)
 
 
-def _count(block: pd.DataFrame, parts: int) -> pd.DataFrame:
+def _packed(values: np.ndarray) -> bytes:
+    """All first bytes, then all second ones, and so on: the high ones are mostly 0 and compress well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _read(rows: pd.DataFrame) -> tuple[pd.DataFrame, Block]:
+    """A block's texts; rows without text name the rows that are targets."""
+    texts = rows[rows["text"].notna()]
+    return texts, Block(texts["text"].tolist(), texts["row"].isin(rows["row"][rows["text"].isna()]).to_numpy())
+
+
+def _count(rows: pd.DataFrame, parts: int) -> pd.DataFrame:
     """A block's keys and their counts, cut into ``parts`` equal ranges of hashes."""
-    found = Block(block["text"].tolist(), block["target"].to_numpy())
+    _, found = _read(rows)
     target, every = found.counts().astype(np.uint32)
     cuts = np.searchsorted(found.keys, _part_starts(parts)).tolist() + [len(found.keys)]
-    rows = [(block["block"].iloc[0], n, found.keys[a:b].tobytes(), target[a:b].tobytes(), every[a:b].tobytes())
-            for n, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-    return pd.DataFrame(rows, columns=["block", "part", "keys", "target", "every"])
+    out = [(rows["block"].iloc[0], n, _packed(np.diff(found.keys[a:b], prepend=np.uint64(0))),
+            _packed(target[a:b]), _packed(every[a:b])) for n, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+    return pd.DataFrame(out, columns=["block", "part", "keys", "target", "every"])
 
 
 def _part_starts(parts: int) -> np.ndarray:
@@ -135,29 +126,31 @@ def _part_starts(parts: int) -> np.ndarray:
 
 def _add_up(part: pd.DataFrame) -> pd.DataFrame:
     """The sums over all blocks of the keys that each block has in this part."""
-    place, _ = pd.factorize(np.frombuffer(b"".join(part["keys"]), np.uint64))
+    place, _ = pd.factorize(np.concatenate([_unpacked(k, np.uint64).cumsum(dtype=np.uint64) for k in part["keys"]]))
     ends = np.cumsum(part["keys"].str.len().to_numpy() // 8)[:-1]
     out = part[["block", "part"]].copy()
     for name in ("target", "every"):
         # Sums of whole numbers are exact in floats up to 2^53.
-        total = np.bincount(place, np.frombuffer(b"".join(part[name]), np.uint32)).astype(np.int64)
-        out[name] = [p.tobytes() for p in np.split(total[place], ends)]
+        total = np.bincount(place, np.concatenate([_unpacked(n, np.uint32) for n in part[name]])).astype(np.int64)
+        out[name] = [_packed(p) for p in np.split(total[place], ends)]
     return out
 
 
-def _score(block: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
-    found = Block(block["text"].tolist(), block["target"].to_numpy())
+def _score(rows: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
+    texts, found = _read(rows)
     sums = sums.sort_values("part")
-    entropies = found.entropies(*(np.frombuffer(b"".join(sums[n]), np.int64) for n in ("target", "every")))
-    return pd.DataFrame({"row": block["row"], "target_entropy": entropies[:, 0],
+    entropies = found.entropies(*(np.concatenate([_unpacked(p, np.int64) for p in sums[n]]) for n in ("target", "every")))
+    return pd.DataFrame({"row": texts["row"].to_numpy(), "target_entropy": entropies[:, 0],
                          "background_entropy": entropies[:, 1]})
 
 
-def cross_entropy_difference(docs: DataFrame, target_col: str, text_col: str = "text") -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, target: str | DataFrame, text_col: str = "text",
+                             id_col: str = "doc_id") -> DataFrame:
     """``docs`` with ``score``, ``target_entropy`` and ``background_entropy`` in nats a word.
 
-    Columns of these names are replaced.  Rows whose ``target_col`` is true are the target.  Null
-    and empty texts have null scores.  Without any target text the target model knows only how
+    Columns of these names are replaced.  ``target`` names a column that is true for target texts,
+    or is a table with their ``id_col``, which spares joining it to the texts.  Null and empty texts
+    have null scores.  Without any target text the target model knows only how
     frequent each word is in the corpus.
     """
     spark = docs.sparkSession
@@ -176,11 +169,13 @@ def cross_entropy_difference(docs: DataFrame, target_col: str, text_col: str = "
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
     (docs.withColumns({"__row": F.monotonically_increasing_id(),
                        "__block": F.shiftleft(F.spark_partition_id().cast("long"), 32) + block_in_task(size)})
-     .write.parquet(f"{folder}/texts"))
+     .write.option("compression", "zstd").parquet(f"{folder}/texts"))
     stored = spark.read.parquet(f"{folder}/texts")
-    texts = (stored.filter(F.octet_length(text_col) > 0)
-             .select(F.col("__block").alias("block"), F.col("__row").alias("row"),
-                     F.coalesce(F.col(target_col), F.lit(False)).alias("target"), F.col(text_col).alias("text")))
+    filled = stored.filter(F.octet_length(text_col) > 0)
+    wanted = filled.filter(F.col(target)) if isinstance(target, str) else filled.join(target, id_col, "left_semi")
+    place = [F.col("__block").alias("block"), F.col("__row").alias("row")]
+    texts = (filled.select(*place, F.col(text_col).alias("text"))
+             .union(wanted.select(*place, F.lit(None).cast("string"))))
     parts = max(_LEAST_PARTS, stored.select("__block").distinct().count() // 2)
 
     sums = (texts.groupBy("block")
