@@ -136,12 +136,12 @@ def train(texts: list[str], labels: list[str], steps: int = 1500, seed: int = 0)
 
 def train_language_model(labelled: DataFrame, text_col: str = "text", label_col: str = "lang",
                          per_language: int = 300) -> ByteNetwork | None:
-    """Train on at most ``per_language`` texts of each language, chosen by a hash of the text.
+    """Train on at most ``per_language`` different texts of each language, chosen by a hash of the text.
 
     Null labels and texts without letters teach nothing.  None if nothing is left to learn.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).filter(
-        F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}")).distinct()
     place = F.row_number().over(Window.partitionBy("label").orderBy("order", "text"))
     sample = (rows.withColumn("order", F.xxhash64("text")).withColumn("place", place)
               .filter(F.col("place") <= per_language).orderBy("label", "place")

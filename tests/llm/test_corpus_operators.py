@@ -173,6 +173,13 @@ def test_language_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_copies_take_one_place_in_the_language_sample(spark, monkeypatch):
+    monkeypatch.setattr(langid, "train", lambda texts, labels: sorted(texts))
+    rows = [(t, "x") for t in ["same"] * 50 + ["also same"] * 50 + ["one", "two", "three"]]
+    found = langid.train_language_model(spark.createDataFrame(rows, "text string, lang string"), per_language=5)
+    assert found == ["also same", "one", "same", "three", "two"]
+
+
 def test_block_index_is_exact():
     rng = np.random.default_rng(0)
     dense = rng.random((3000, 30)) * (rng.random((3000, 30)) < 0.1)
