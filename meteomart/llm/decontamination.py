@@ -12,7 +12,6 @@ the threshold is found.  Candidates are then checked by their exact edit distanc
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -23,18 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteomart.llm.shipping import ship_package
+from meteomart.llm.words import words
 
-_WORD = re.compile(r"\w+")
 _SAMPLES = 4  # steps per round
-_LEAST_WORDS = 5  # of an item
+_LEAST_WORDS = 5  # of an item that may be edited; shorter ones are searched as they are
 _CHUNK = 1 << 17  # words embedded at once
 
 
-def words(text: str | None) -> list[str]:
-    """Lower-cased words without punctuation."""
-    return _WORD.findall(text.lower()) if text else []
-
-
 @dataclass
 class Round:
     """One embedding: ``coins`` has a bit per word and step; ``keys`` the items by the words
@@ -52,9 +46,15 @@ class BenchmarkIndex:
     """Embeddings of all items; its size depends on the benchmark alone."""
 
     def __init__(self, items: list[tuple[int, str]], share: float, recall: float, seed: int = 0):
-        kept = [(i, w) for i, t in items if len(w := words(t)) >= _LEAST_WORDS]
-        self.ids = [i for i, _ in kept]
-        self.vocabulary = {w: n for n, w in enumerate(dict.fromkeys(x for _, ws in kept for x in ws), 1)}
+        every = [(i, w) for i, t in items if (w := words(t))]
+        kept = [(i, w) for i, w in every if len(w) >= _LEAST_WORDS]
+        short = [(i, w) for i, w in every if len(w) < _LEAST_WORDS]
+        self.ids = [i for i, _ in kept + short]
+        self.lengths = [len(w) for _, w in kept + short]
+        self.vocabulary = {w: n for n, w in enumerate(dict.fromkeys(x for _, ws in every for x in ws), 1)}
+        self.short: dict[int, dict[tuple[int, ...], list[int]]] = {}  # items by length and words
+        for n, (_, ws) in enumerate(short, len(kept)):
+            self.short.setdefault(len(ws), {}).setdefault(tuple(self.vocabulary[w] for w in ws), []).append(n)
         self.items = [np.array([self.vocabulary[w] for w in ws], np.int32) for _, ws in kept]
         self.share = share
         self.rounds: list[Round] = []
@@ -129,12 +129,29 @@ class BenchmarkIndex:
         items = one.items[np.repeat(first, times) + rank]
         return np.stack((np.repeat(start, times), items, np.repeat(start, times) - one.offsets[items]))
 
+    def _exact(self, text: np.ndarray, ends: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
+        """Where each short item first occurs unchanged, by document and item."""
+        found: dict[tuple[int, int], tuple[int, int]] = {}
+        for size, items in self.short.items():
+            wanted = np.array(list(items), np.int32)
+            at = np.arange(max(0, len(text) - size + 1))
+            for n in range(size):
+                at = at[np.isin(text[at + n], wanted[:, n])]
+            if len(at):
+                doc = np.searchsorted(ends, at)
+                rows = np.column_stack((doc, *(text[at + n] for n in range(size))))
+                different, first = np.unique(rows, axis=0, return_index=True)
+                for (doc, *held), start in zip(different.tolist(), at[first].tolist()):
+                    for item in items.get(tuple(held), ()):
+                        found[doc, item] = (0, start - (int(ends[doc - 1]) + 1 if doc else 0))
+        return found
+
     def leaks(self, text: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
         """For a run of documents as word numbers, separated by -1: the least edit distance and
         where its window starts, by document and item."""
         ends = np.flatnonzero(text == -1)
         clean = np.where(text == -1, 0, text)
-        found: dict[tuple[int, int], tuple[int, int]] = {}
+        found = self._exact(clean, ends)
         if not self.rounds or not len(ends):
             return found
         padded = np.pad(clean, (0, 64))
@@ -180,8 +197,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     ``share`` is the greatest edit distance as a share of the item's words, ``recall`` the share
     of items edited that much at random that the rounds must find; exact copies are found in
-    every round.  Case and punctuation don't count.  Items of fewer than 5 words are left out, as
-    they occur by chance.  Null and empty texts hold nothing.  The benchmark is read by the
+    every round.  Case and punctuation don't count.  Items of fewer than 5 words are
+    found where they occur unchanged.  In scripts without spaces, characters count as words.  Null and empty texts hold nothing.  The benchmark is read by the
     driver and sent to all tasks, so it must fit in memory; the documents aren't shuffled.
     """
     ship_package(docs.sparkSession)
@@ -202,7 +219,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                 if len(held) >= _CHUNK or n == len(batch):
                     leaks = known.leaks(np.array(held, np.int32))
                     yield pd.DataFrame(
-                        [(ids[d], known.ids[i], distance, len(known.items[i]), start)
+                        [(ids[d], known.ids[i], distance, known.lengths[i], start)
                          for (d, i), (distance, start) in leaks.items()],
                         columns=["id", "item", "distance", "item_words", "start_word"])
                     held, ids = [], []

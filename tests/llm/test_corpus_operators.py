@@ -223,6 +223,16 @@ def test_leaks_with_edits_are_found(spark):
     assert decontamination.find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_and_items_without_spaces_are_found():
+    long = "今天天气很好我们去公园散步吧"
+    index = decontamination.BenchmarkIndex([(7, "Kata lo"), (8, "kata, LO!"), (9, long), (5, "?!")], 0.2, 0.95)
+    texts = ["mi kata", "lo kata lo kata lo", "ru " + long.replace("很", "真") + " so", "你" + long]
+    numbers = [n for t in texts for n in [*(index.vocabulary.get(w, 0) for w in decontamination.words(t)), -1]]
+    found = {(d, index.ids[i]): v for (d, i), v in index.leaks(np.array(numbers, np.int32)).items()}
+    assert {k: v[0] for k, v in found.items()} == {(1, 7): 0, (1, 8): 0, (2, 9): 1, (3, 9): 0}
+    assert found[1, 7] == (0, 1)
+
+
 def test_lattice_points_are_nearest():
     rng = np.random.default_rng(0)
     x = rng.normal(0, 2, (200, 8))
