@@ -72,9 +72,9 @@ class BenchmarkIndex:
                     missed[n] = item not in self._matches(one, np.pad(text, (0, 64)))[1]
 
     def _edited(self, rng: np.random.Generator, copies: int = 400) -> list[tuple[int, np.ndarray]]:
-        """Items with as many random word edits as still count as a leak."""
+        """Items, each at least once, with as many random word edits as still count as a leak."""
         out = []
-        for n in range(copies):
+        for n in range(max(copies, len(self.items))):
             item = n % len(self.items)
             text = self.items[item].tolist()
             for _ in range(int(self.share * len(text))):

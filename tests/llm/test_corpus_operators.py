@@ -233,6 +233,11 @@ def test_short_items_and_items_without_spaces_are_found():
     assert found[1, 7] == (0, 1)
 
 
+def test_recall_is_measured_on_every_item():
+    index = decontamination.BenchmarkIndex([(i, prose(i, 12)) for i in range(450)], 0.2, 0.5)
+    assert {item for item, _ in index._edited(np.random.default_rng(0))} == set(range(450))
+
+
 def test_lattice_points_are_nearest():
     rng = np.random.default_rng(0)
     x = rng.normal(0, 2, (200, 8))
