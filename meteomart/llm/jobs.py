@@ -15,12 +15,14 @@ from meteomart.llm.embeddings import embedding_groups
 from meteomart.llm.langid import identify_languages, in_fold, train_language_model
 from meteomart.llm.lm_score import cross_entropy_difference
 from meteomart.llm.packing import pack_documents
+from meteomart.llm.quality import score_quality, train_quality
 from meteomart.llm.sharding import assign_shards
 from meteomart.llm.simhash import simhash_groups
 from meteomart.llm.token_files import token_file_digests
 from meteomart.llm.tokens import read_vocabulary
 from meteomart.llm.toxicity import score_toxicity, train_toxicity
 from meteomart.llm.warc import archive_round_trip
+from meteomart.llm.whitening import fit_whitening, whiten, whole_vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -101,3 +103,23 @@ def lm_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = cross_entropy_difference(docs, good.filter("good")).drop("text")
     return scored.join(good, "doc_id", "left").select(
         "doc_id", "good", "score", "target_entropy", "background_entropy")
+
+
+def whitening_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four main components of every embedding, with mean 0 and variance 1 over all different ones."""
+    points = whole_vectors(_table(spark, data_dir, "embeddings")).select("vec_id", "point")
+    fit = fit_whitening(points, components=4)
+    shares = [float(v) / fit.total_variance for v in fit.variances] if fit else []
+    explained = F.array(*map(F.lit, shares)).cast("array<double>")
+    return (whiten(points, fit).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.rows if fit else 0).cast("long").alias("n"),
+                    "deviation", "whitened", F.get(explained, F.col("at")).alias("explained"),
+                    F.lit(fit.identity_error if fit else 0.0).alias("identity_error")))
+
+
+def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where(~in_fold(F.col("doc_id"), 5, 0))
+    rows = docs.select("doc_id", "text", in_fold(F.col("doc_id"), 5, 0).alias("held_out"))
+    return score_quality(rows, train_quality(labels, docs)).drop("text")
