@@ -53,34 +53,53 @@ def features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(places or [np.empty(0, np.int32)]), np.concatenate(sizes or [np.empty(0, np.int64)])
 
 
-def log_count_ratios(places: np.ndarray, good: np.ndarray, size: int = 1 << _BITS) -> np.ndarray:
+def _count(places: list[np.ndarray], size: int) -> np.ndarray:
+    """How many texts hold each place; some texts at a time, as counting copies its input."""
+    out = np.zeros(size, np.int64)
+    for at in range(0, len(places), 256):
+        out += np.bincount(np.concatenate(places[at:at + 256]), minlength=size)
+    return out
+
+
+def log_count_ratios(places: list[np.ndarray], good: np.ndarray, size: int = 1 << _BITS) -> np.ndarray:
     """Per place the logarithm of its share in good texts over that in others, each count raised by one;
-    0 where no text has it.  ``good`` tells of each place in ``places`` whether its text is good."""
-    with_good, with_other = (np.bincount(places[chosen], minlength=size) for chosen in (good, ~good))
+    0 where no text has it.  ``places`` are those of each text."""
+    with_good = _count([p for p, g in zip(places, good) if g], size)
+    with_other = _count([p for p, g in zip(places, good) if not g], size)
     ratios = np.log((with_good + 1) / (with_good.sum() + 1)) - np.log((with_other + 1) / (with_other.sum() + 1))
-    return np.where(with_good + with_other > 0, ratios, 0)
+    return np.where(with_good + with_other > 0, ratios, 0).astype(np.float32)
+
+
+def _scale(ratios: np.ndarray) -> float:
+    """What brings a text's ratios to length 1."""
+    length = np.linalg.norm(ratios)
+    return 1 / length if length else 0.0
 
 
-def fit_hinge(rows: list[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, size: int, cost: float = 1.0,
-              rounds: int = 20, seed: int = 0) -> np.ndarray:
+def fit_hinge(places: list[np.ndarray], ratios: np.ndarray, signs: np.ndarray, cost: float = 1.0,
+              least_step: float = 0.01, rounds: int = 200, seed: int = 0) -> np.ndarray:
     """Weights minimising |w|²/2 + ``cost`` times the sum of max(0, 1 - sign * w·x), by dual coordinate descent.
 
-    ``rows`` are sparse vectors as (places, values).
+    A text's x holds the ratios at its places, scaled to length 1.  Texts whose dual moves less than
+    ``least_step`` rest until the others have settled, and all must be settled at the end.
     """
-    rng, weights, duals = np.random.default_rng(seed), np.zeros(size), np.zeros(len(rows))
-    norms = np.array([values @ values for _, values in rows])
+    rng, weights, duals = np.random.default_rng(seed), np.zeros(len(ratios), np.float32), np.zeros(len(places))
+    scales = np.array([_scale(ratios[p]) for p in places])
+    every = active = np.flatnonzero(scales)
     for _ in range(rounds):
-        most = 0.0
-        for i in rng.permutation(np.flatnonzero(norms)):
-            places, values = rows[i]
-            slope = signs[i] * (weights[places] @ values) - 1
-            dual = min(max(duals[i] - slope / norms[i], 0.0), cost)
-            if dual != duals[i]:
-                most = max(most, abs(dual - duals[i]) * norms[i])
-                weights[places] += (dual - duals[i]) * signs[i] * values
-                duals[i] = dual
-        if most < 1e-3:
+        moved = []
+        for i in rng.permutation(active):
+            values = ratios[places[i]] * scales[i]
+            slope = signs[i] * float(weights[places[i]] @ values) - 1
+            step = min(max(duals[i] - slope, 0.0), cost) - duals[i]
+            if step:
+                weights[places[i]] += step * signs[i] * values
+                duals[i] += step
+            if abs(step) > least_step:
+                moved.append(i)
+        if not moved and len(active) == len(every):
             break
+        active = np.array(moved) if moved else every
     return weights
 
 
@@ -109,37 +128,30 @@ class QualityModel:
     slope: float = 1.0
     offset: float = 0.0
 
-    def margins(self, places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """w·x of each text, whose weighted words and pairs make a vector of length 1."""
-        if not len(sizes):
-            return np.empty(0)
-        starts, values = np.cumsum(sizes) - sizes, self.ratios[places]
-        length = np.sqrt(np.add.reduceat(values * values, starts))
-        return np.add.reduceat(values * self.weights[places], starts) / np.where(length > 0, length, 1)
+    def margin(self, places: np.ndarray) -> float:
+        """w·x of a text with these places."""
+        ratios = self.ratios[places]
+        return float(ratios @ self.weights[places]) * _scale(ratios)
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(*features(texts)) + self.offset, -700, 700)))
+        places, sizes = features(texts)
+        margins = np.array([self.margin(p) for p in np.split(places, np.cumsum(sizes)[:-1])] if texts else [])
+        return 1 / (1 + np.exp(-np.clip(self.slope * margins + self.offset, -700, 700)))
 
 
 def _fit(places: list[np.ndarray], good: np.ndarray) -> QualityModel:
-    ratios = log_count_ratios(np.concatenate(places), np.repeat(good, [len(p) for p in places]))
-    rows = []
-    for p in places:
-        length = np.linalg.norm(ratios[p])
-        rows.append((p, ratios[p] / length if length else ratios[p]))
-    return QualityModel(ratios, fit_hinge(rows, np.where(good, 1.0, -1.0), len(ratios)))
+    ratios = log_count_ratios(places, good)
+    return QualityModel(ratios, fit_hinge(places, ratios, np.where(good, 1.0, -1.0)))
 
 
 def learn_quality(places: list[np.ndarray], good: np.ndarray) -> QualityModel:
     """Fit the model on all examples, and the curve on margins from models that left the example out."""
     fold, margins = np.arange(len(places)) % _FOLDS, np.zeros(len(places))
     for k in range(_FOLDS):
-        rest = fold != k
-        if good[rest].all() or not good[rest].any():
-            continue
-        part = _fit([p for p, r in zip(places, rest) if r], good[rest])
-        left = [p for p, r in zip(places, rest) if not r]
-        margins[~rest] = part.margins(np.concatenate(left), np.array([len(p) for p in left])) if left else 0
+        rest = good[fold != k]
+        if rest.any() and not rest.all():
+            part = _fit([p for p, f in zip(places, fold) if f != k], rest)
+            margins[fold == k] = [part.margin(p) for p, f in zip(places, fold) if f == k]
     model = _fit(places, good)
     model.slope, model.offset = fit_logistic(margins, good)
     return model
@@ -162,16 +174,16 @@ def train_quality(labels: DataFrame, docs: DataFrame, id_col: str = "doc_id", te
         for batch in batches:
             places, sizes = features(batch["text"].tolist())
             yield pd.DataFrame({"hash": batch["hash"], "label": batch["label"],
-                                "places": np.split(places, np.cumsum(sizes)[:-1])})
+                                "places": [p.tobytes() for p in np.split(places, np.cumsum(sizes)[:-1])]})
 
     sample = (docs.select(id_col, F.col(text_col).alias("text"))
               .join(F.broadcast(chosen), id_col)  # at most max_examples rows of three numbers
-              .select("hash", "label", "text").mapInPandas(read, "hash long, label int, places array<int>")
+              .select("hash", "label", "text").mapInPandas(read, "hash long, label int, places binary")
               .toPandas().sort_values(["hash", "label"]))
     good = sample["label"].to_numpy() == 1
     if not good.any() or good.all():
         return None
-    return learn_quality([np.asarray(p, np.int32) for p in sample["places"]], good)
+    return learn_quality([np.frombuffer(p, np.int32) for p in sample["places"]], good)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, text_col: str = "text",

@@ -96,10 +96,13 @@ def test_whitening_without_spread(spark):
 
 def test_hinge_fit_reaches_the_least_loss():
     rng = np.random.default_rng(2)
-    x, signs = rng.normal(size=(60, 4)), np.sign(rng.normal(size=60))
-    weights = quality.fit_hinge([(np.arange(4), row) for row in x], signs, 4, rounds=2000)
+    places, ratios = [rng.permutation(6)[:3] for _ in range(60)], rng.normal(size=6).astype(np.float32)
+    signs, x = np.sign(rng.normal(size=60)), np.zeros((60, 6))
+    for row, p in zip(x, places):
+        row[p] = ratios[p] / np.linalg.norm(ratios[p])
+    weights = quality.fit_hinge(places, ratios, signs, least_step=1e-6, rounds=5000)
     loss = lambda w: w @ w / 2 + np.maximum(0, 1 - signs * (x @ w)).sum()
-    assert all(loss(weights) <= loss(weights + rng.normal(0, s, 4)) + 1e-3 for s in (1e-3, 0.1, 1) for _ in range(300))
+    assert all(loss(weights) <= loss(weights + rng.normal(0, s, 6)) + 1e-3 for s in (1e-3, 0.1, 1) for _ in range(300))
 
 
 def test_features_are_the_different_words_and_pairs():
@@ -107,7 +110,7 @@ def test_features_are_the_different_words_and_pairs():
     text = [set(p) for p in np.split(places, np.cumsum(sizes)[:-1])]
     assert [len(t) for t in text] == [7, 6, 2, 2, 8]  # two words, their pairs, and the text's end
     assert text[1] - text[0] == set() and text[2] == text[3]
-    ratios = quality.log_count_ratios(np.array([0, 0, 1]), np.array([True, True, False]), 3)
+    ratios = quality.log_count_ratios([np.array([0]), np.array([0]), np.array([1])], np.array([True, True, False]), 3)
     assert np.allclose(ratios, [np.log(3 / 3) - np.log(1 / 2), np.log(1 / 3) - np.log(2 / 2), 0])
 
 
