@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 from meteomart.functions import dates as D
 from meteomart.functions.text import two_decimal_text
 from meteomart.operators import analysis as A
+from meteomart.operators import linear as L
 from meteomart.operators import models as M
 from meteomart.operators import report as R
+from meteomart.operators import split as SP
 from meteomart.operators.cleaning import outlier_filter, repair_history
-from meteomart.operators.keys import with_row
 from meteomart.operators.merge import date_merge, positional_merge
 from meteomart.plans import eda as E
 from meteomart.plans import ingest as I
 from meteomart.plans import processing as P
 from meteomart.plans import training as TR
+from meteomart.plans.stations import StationDays
 from meteomart.schemas import WEATHER_SALES
 from meteomart.session import cut_lineage, run_folder
 from meteomart.sources import archives as AR
@@ -194,7 +196,7 @@ def top_days_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eda_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly means, correlation and best days in long form, from one read."""
-    return E.analysis_table(_processed(spark, data_dir))
+    return E.analysis_table(_cleaned(spark, data_dir))
 
 
 # ------------------------------------------------------------ weather replies
@@ -296,14 +298,21 @@ def station_daily_observations_job(spark: SparkSession, data_dir: str) -> DataFr
     return ST.station_daily_observations(_stations(spark, data_dir))
 
 
+def _station_days(spark, data_dir) -> StationDays:
+    """All replies in a table by month, as ranges are read many times once it is there."""
+    days = StationDays(spark, f"{run_folder(spark, 'stations')}/station_days")
+    days.apply(0, _stations(spark, data_dir))
+    return days
+
+
 def station_date_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station observations for the default stations and range."""
-    return ST.station_date_range(ST.station_daily_observations(_stations(spark, data_dir)))
+    return _station_days(spark, data_dir).between()
 
 
 def trailing_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station observations for the 31 days up to the default as-of day."""
-    return ST.trailing_days(ST.station_daily_observations(_stations(spark, data_dir)))
+    return _station_days(spark, data_dir).trailing()
 
 
 # -------------------------------------------------------------------- sales
@@ -337,8 +346,9 @@ def sales_archive_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted lines of every archive; bad archives and lines are quarantined."""
     archives = _archives(spark, data_dir)
     folder = run_folder(spark, "archive-ingest")
-    AR.archive_rejects(archives).write.mode("overwrite").parquet(f"{folder}/quarantine")
-    return AR.sales_archive_ingest(archives)
+    lines = AR.stored_lines(archives, f"{folder}/lines")
+    AR.archive_rejects(archives, lines).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return AR.sales_archive_ingest(archives, lines)
 
 
 # -------------------------------------------------------------------- merge
@@ -377,63 +387,57 @@ def training_frame_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seeded 80/20 split of the training rows."""
-    return M.train_test_split(_frame(spark, data_dir)).select(
+    return SP.train_test_split(_cleaned(spark, data_dir)).where(F.col("date").isNotNull()).select(
         "location", "store", "date", "temperature", "precipitation", "sales", "split")
 
 
-def _terms(spark, model, imputation: bool = False) -> DataFrame:
-    rows = [(t, c) for t, c in M.linear_terms(model)]
-    df = spark.createDataFrame(rows, "term string, coefficient double")
-    if imputation:
-        df = df.withColumn("imputation", F.lit(M.lag_imputation(model)))
-    return df
-
-
 def linear_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares coefficients of sales on the seven features, all rows."""
-    return _terms(spark, M.fit_linear(_frame(spark, data_dir)))
+    return spark.createDataFrame(L.fit_linear(_frame(spark, data_dir)).terms(), "term string, coefficient double")
 
 
 def linear_fit_by_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares coefficients per store series."""
-    return M.linear_fit_by_series(_frame(spark, data_dir))
+    return L.linear_fit_by_series(_frame(spark, data_dir))
+
+
+def linear_test_metrics_by_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For which stores weather predicts sales: test error and R² of one linear model per series."""
+    return L.linear_test_metrics_by_series(TR.split_frame(_history(spark, data_dir), within_series=True))
 
 
 def model_store_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, store under the fixed name (replacing), load back by name."""
     folder = run_folder(spark, "models")
-    model = M.fit_linear(_frame(spark, data_dir))
-    TR.store_model(model, folder)
+    TR.store_model(L.fit_linear(_frame(spark, data_dir)), folder)
     loaded = TR.load_model(folder)
-    return _terms(spark, loaded, imputation=True)
+    return spark.createDataFrame([(*term, loaded.imputation) for term in loaded.terms()],
+                                 "term string, coefficient double, imputation double")
 
 
 def linear_evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored linear model scored on the rows it was trained on."""
+    """The stored linear model scored on the rows it was trained on, which are read once for both."""
     folder = run_folder(spark, "models")
-    frame = _frame(spark, data_dir)
-    TR.store_model(M.fit_linear(frame), folder)
-    loaded = TR.load_model(folder)
-    return M.regression_metrics(M.predict(loaded, frame))
+    rows = L.all_moments(_frame(spark, data_dir))
+    TR.store_model(L.require_model(rows.fit()), folder)
+    return spark.createDataFrame([(rows.rows, *rows.errors(TR.load_model(folder)))],
+                                 "rows bigint, mean_squared_error double, r2_score double")
 
 
 def linear_evaluate_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored linear model on its training rows, with all error measures."""
     folder = run_folder(spark, "models")
     frame = _frame(spark, data_dir)
-    TR.store_model(M.fit_linear(frame), folder)
+    TR.store_model(L.fit_linear(frame), folder)
     return M.full_regression_metrics(M.predict(TR.load_model(folder), frame))
 
 
-def _split(spark, data_dir):
-    split = TR.prepared_split(spark, _frame(spark, data_dir))
-    return (split, split.where(F.col("split") == "train"), split.where(F.col("split") == "test"))
-
-
 def _linear_test_metrics(spark, data_dir) -> DataFrame:
-    _, train, test = _split(spark, data_dir)
-    return M.regression_metrics(M.predict(M.fit_linear(train), test)) \
-        .withColumnRenamed("rows", "test_rows")
+    """The linear model's errors on the test rows, from one read of the features."""
+    sides = L.moments_by(TR.split_frame(_history(spark, data_dir)), "split")
+    model = L.require_model(sides[SP.TRAIN].fit() if SP.TRAIN in sides else None)
+    return spark.createDataFrame([(sides[SP.TEST].rows, *sides[SP.TEST].errors(model))],
+                                 "test_rows bigint, mean_squared_error double, r2_score double")
 
 
 def mean_squared_error_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,45 +450,47 @@ def r2_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _linear_test_metrics(spark, data_dir).select("test_rows", "r2_score")
 
 
+def _stored_split(spark, data_dir) -> DataFrame:
+    return TR.stored_frame(spark, TR.split_frame(_history(spark, data_dir)))
+
+
 def forest_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """100-tree forest fitted on the train split and scored on the test split."""
-    split, train, test = _split(spark, data_dir)
+    frame = _stored_split(spark, data_dir)
+    train = frame.where(F.col("split") == SP.TRAIN)
     forest = M.fit_forest(train)
-    metrics = M.regression_metrics(M.predict(forest, test))
-    sizes = split.groupBy().agg(
-        F.count(F.when(F.col("split") == "train", 1)).alias("train_rows"))
-    return with_row(metrics, sizes).select(
-        F.lit(M.forest_trees(forest)).alias("trees"), "train_rows",
+    metrics = M.regression_metrics(M.predict(forest, frame.where(F.col("split") == SP.TEST)))
+    return metrics.select(
+        F.lit(M.forest_trees(forest)).alias("trees"), F.lit(train.count()).cast("bigint").alias("train_rows"),
         F.col("rows").alias("test_rows"), "mean_squared_error", "r2_score")
 
 
 def predict_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest predictions for every test row."""
-    _, train, test = _split(spark, data_dir)
-    forest = M.fit_forest(train)
-    return M.predict(forest, test).select("location", "store", "date", "sales", "prediction")
+    frame = _stored_split(spark, data_dir)
+    forest = M.fit_forest(frame.where(F.col("split") == SP.TRAIN))
+    return M.predict(forest, frame.where(F.col("split") == SP.TEST)).select(
+        "location", "store", "date", "sales", "prediction")
 
 
 def model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear model and forest metrics on the same split."""
-    split, _, _ = _split(spark, data_dir)
-    return R.model_comparison(split).select("model", "mean_squared_error", "r2_score")
+    return R.model_comparison(_stored_split(spark, data_dir)).select("model", "mean_squared_error", "r2_score")
 
 
 def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole training job: split, fit and store, fit forest, metrics."""
     folder = run_folder(spark, "training")
-    return TR.run_training(spark, _frame(spark, data_dir), folder).metrics
+    return TR.run_training(spark, TR.split_frame(_history(spark, data_dir)), folder).metrics
 
 
 def summary_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine report values in one row; the report text is written too."""
     cleaned = _cleaned(spark, data_dir)
     monthly = A.monthly_sales(cleaned)
-    split, _, _ = _split(spark, data_dir)
     summary = R.summary_report(A.monthly_sales_range(monthly), A.temp_sales_correlation(cleaned),
                                A.best_sales_day(A.top_sales_days(cleaned)),
-                               R.model_comparison(split))
+                               R.model_comparison(_stored_split(spark, data_dir)))
     summary = cut_lineage(summary)
     R.write_report(summary, f"{run_folder(spark, 'report')}/summary_report")
     return summary

@@ -69,8 +69,10 @@ def add_features(cleaned: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataF
 
 
 def add_features_in_blocks(cleaned: DataFrame, block_rows: int = BLOCK_ROWS,
-                           folder: str | None = None) -> DataFrame:
-    """The same columns as :func:`add_features`, however long a series is.
+                           folder: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """The same columns as :func:`add_features`, however long a series is, and the columns named in ``keep``.
+
+    Rows that are equal in the series order follow the order of the kept columns.
 
     A distributed sort gives every row its exact position, with the rows of a
     series side by side, and positions are cut into blocks.  Each block gets
@@ -78,8 +80,8 @@ def add_features_in_blocks(cleaned: DataFrame, block_rows: int = BLOCK_ROWS,
     the windows of a block see all they need and no task holds a whole series.
     """
     ranked = with_global_position(
-        cleaned.select(*SERIES_KEYS, "date", "temperature", "precipitation", "sales"),
-        [*[F.col(k) for k in SERIES_KEYS], *series_order()], pos_col="_pos", folder=folder)
+        cleaned.select(*SERIES_KEYS, "date", "temperature", "precipitation", "sales", *keep),
+        [*[F.col(k) for k in SERIES_KEYS], *series_order(), *map(F.col, keep)], pos_col="_pos", folder=folder)
     own = F.floor(F.col("_pos") / block_rows)
     reached = F.floor((F.col("_pos") + max(ROLLING_ROWS - 1, LAG_ROWS)) / block_rows)
     blocks = ranked.withColumn("_block", F.explode(F.sequence(own, reached)))
@@ -92,4 +94,4 @@ def add_features_in_blocks(cleaned: DataFrame, block_rows: int = BLOCK_ROWS,
     ).where(F.col("_block") == own).select(
         "location", "store", "date", "temperature", "precipitation", "sales",
         "avg_temp_7days", "total_precip_7days", "sales_7days_ago",
-        day_of_week("date").alias("day_of_week"), month_of_year("date").alias("month"))
+        day_of_week("date").alias("day_of_week"), month_of_year("date").alias("month"), *keep)

@@ -1,40 +1,26 @@
-"""Sales models: feature frame, seeded split, linear model, forest, metrics.
+"""Sales models: feature frame, forest, predictions and metrics.
 
-Training runs on the executors with MLlib; only model parameters and a few
-summary statistics reach the driver.  The split is an exact, seeded 80/20
-assignment that does not depend on partitioning or row order.
+The linear model is fitted from sums (:mod:`meteomart.operators.linear`); the forest is trained on the
+executors with MLlib.  Only model parameters and a few summary statistics reach the driver.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-from fractions import Fraction
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteomart.operators.keys import with_row
+from meteomart.operators.linear import FEATURES, LABEL, LAG, NO_LAG, LinearModel
 from meteomart.operators.positions import with_global_position
-from meteomart.session import cut_lineage
-from meteomart.schemas import SERIES_KEYS
-
-# Model inputs in their fixed order, and the label.
-FEATURES = ["temperature", "precipitation", "avg_temp_7days", "total_precip_7days",
-            "sales_7days_ago", "day_of_week", "month"]
-LABEL = "sales"
-LAG = "sales_7days_ago"
+
 _LAG_IMPUTED = "sales_7days_ago_imputed"
 _LAG_DOUBLE = "sales_7days_ago_value"
 
-# Split and forest settings.
-SPLIT_SEED = 42
-TEST_FRACTION = 0.2
+# Forest settings.
 FOREST_TREES = 100
 FOREST_SEED = 42
 FOREST_DEPTH = 8
@@ -46,66 +32,10 @@ FOREST = "forest"
 # -------------------------------------------------------------- feature frame
 
 def training_frame(processed: DataFrame) -> DataFrame:
-    """Processed rows with a date: series, date, the seven features and the label."""
+    """Processed rows with a date: series, date, the seven features and the label, and ``split`` if it is there."""
+    split = [c for c in processed.columns if c == "split"]
     return processed.where(F.col("date").isNotNull()).select(
-        "location", "store", "date", *FEATURES, LABEL)
-
-
-# ---------------------------------------------------------------------- split
-
-def split_hash(seed: int = SPLIT_SEED) -> Column:
-    """MD5 hex of 'seed|location|store|yyyy-MM-dd|sales', the split order."""
-    text = F.concat_ws("|", F.lit(str(seed)), "location", "store",
-                       F.date_format("date", "yyyy-MM-dd"), F.col(LABEL).cast("string"))
-    return F.md5(text)
-
-
-def test_size(total: Column, fraction: float = TEST_FRACTION) -> Column:
-    """ceil(fraction * total) in exact integer arithmetic."""
-    q = Fraction(str(fraction))
-    return F.floor((total * q.numerator + (q.denominator - 1)) / q.denominator)
-
-
-# Leading hex digits of the split hash used to bucket rows before ranking.
-SPLIT_PREFIX_DIGITS = 4
-
-
-def train_test_split(frame: DataFrame, seed: int = SPLIT_SEED,
-                     fraction: float = TEST_FRACTION) -> DataFrame:
-    """Add ``split``: the first ceil(fraction * n) rows in hash order are 'test'.
-
-    Rows are ordered by the seeded hash, then temperature and precipitation.
-    A count per hash prefix (at most 16^4 rows, one aggregate with a partial
-    step) locates the prefix holding the cut: rows in earlier prefixes are
-    test, rows in later ones train, and only the rows of that one prefix are
-    ranked exactly, with a distributed sort.  The assignment is the same under
-    any partitioning or row order.
-    """
-    # Three passes read the hashed rows (histogram, clear rows, boundary rows),
-    # so they are written once to the shared checkpoint folder first.
-    keyed = cut_lineage(frame.withColumn("_h", split_hash(seed)))
-    prefix = F.substring("_h", 1, SPLIT_PREFIX_DIGITS)
-    counts = keyed.groupBy(prefix.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
-    upto = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, 0)
-    cut = (counts.select("_p", "_n", F.sum("_n").over(upto).alias("_upto"),
-                         F.sum("_n").over(Window.partitionBy()).alias("_total"))
-           .withColumn("_k", test_size(F.col("_total"), fraction))
-           .where((F.col("_upto") >= F.col("_k")) & (F.col("_upto") - F.col("_n") < F.col("_k")))
-           .select("_p", (F.col("_k") - (F.col("_upto") - F.col("_n"))).alias("_need"))
-           .collect())
-    labelled = keyed.withColumn("_p", prefix)
-    if not cut:
-        return labelled.withColumn("split", F.lit("train")).drop("_h", "_p")
-    boundary, need = cut[0]["_p"], cut[0]["_need"]
-    clear = labelled.where(F.col("_p") != boundary).withColumn(
-        "split", F.when(F.col("_p") < boundary, F.lit("test")).otherwise(F.lit("train")))
-    order = [F.col("_h").asc(), F.col("temperature").asc(), F.col("precipitation").asc()]
-    ranked = with_global_position(labelled.where(F.col("_p") == boundary), order,
-                                  pos_col="_pos")
-    edge = ranked.withColumn(
-        "split", F.when(F.col("_pos") <= need, F.lit("test")).otherwise(F.lit("train"))
-    ).drop("_pos")
-    return clear.unionByName(edge).drop("_h", "_p")
+        "location", "store", "date", *FEATURES, LABEL, *split)
 
 
 # -------------------------------------------------------------------- models
@@ -122,23 +52,8 @@ def _stages(estimator) -> list:
 
 
 def _require_lags(frame: DataFrame) -> None:
-    if frame.where(F.col(LAG).isNotNull()).limit(1).count() == 0:
-        raise ValueError(
-            "every sales_7days_ago value is NULL; the lag cannot be imputed "
-            "(each series needs more than seven cleaned rows)")
-
-
-def fit_linear(frame: DataFrame) -> PipelineModel:
-    """Ordinary least squares with an intercept, no regularisation.
-
-    A NULL lag is replaced by the mean of the non-NULL lags of ``frame``; the
-    imputation value travels inside the fitted pipeline.
-    """
-    _require_lags(frame)
-    regression = LinearRegression(featuresCol="features", labelCol=LABEL, solver="normal",
-                                  regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
-                                  standardization=False)
-    return Pipeline(stages=_stages(regression)).fit(_prepared(frame))
+    if frame.where(F.col(LAG).isNotNull()).isEmpty():
+        raise ValueError(NO_LAG)
 
 
 def fit_forest(frame: DataFrame, trees: int = FOREST_TREES, seed: int = FOREST_SEED,
@@ -152,23 +67,14 @@ def fit_forest(frame: DataFrame, trees: int = FOREST_TREES, seed: int = FOREST_S
     return Pipeline(stages=_stages(forest)).fit(_prepared(frame))
 
 
-def predict(model: PipelineModel, frame: DataFrame) -> DataFrame:
+def predict(model: LinearModel | PipelineModel, frame: DataFrame) -> DataFrame:
     """``frame`` with a ``prediction`` column; internal columns are dropped."""
+    if isinstance(model, LinearModel):
+        return frame.withColumn("prediction", model.prediction())
     return (model.transform(_prepared(frame))
             .drop("features", _LAG_DOUBLE, _LAG_IMPUTED))
 
 
-def linear_terms(model: PipelineModel) -> list[tuple[str, float]]:
-    lr = model.stages[-1]
-    return [("intercept", float(lr.intercept))] + [
-        (name, float(c)) for name, c in zip(FEATURES, lr.coefficients.toArray())]
-
-
-def lag_imputation(model: PipelineModel) -> float:
-    imputer = model.stages[0]
-    return float(imputer.surrogateDF.first()[_LAG_DOUBLE])
-
-
 def forest_trees(model: PipelineModel) -> int:
     return int(model.stages[-1].getNumTrees)
 
@@ -198,102 +104,15 @@ def full_regression_metrics(predictions: DataFrame, label: str = LABEL,
     one or two middle ones are picked by position.
     """
     y = F.col(label).cast("double")
-    error = y - F.col(prediction)
-    mse = F.avg(error ** 2)
-    summary = predictions.agg(
-        F.count(F.lit(1)).alias("rows"), F.avg(F.abs(error)).alias("mean_absolute_error"),
-        mse.alias("mean_squared_error"),
-        (F.lit(1.0) - F.try_divide(mse, F.var_pop(y))).alias("r2_score"),
-        (F.lit(1.0) - F.try_divide(F.var_pop(error), F.var_pop(y))).alias("explained_variance"))
-    ranked = with_global_position(predictions.select(F.abs(error).alias("_e")), [F.col("_e")],
-                                  total_col="_n")
-    middle = F.col("_pos").isin(F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1)
-    median = ranked.withColumnRenamed("pos", "_pos").where(middle).agg(
-        F.avg("_e").alias("median_absolute_error"))
-    return with_row(summary, median).select(
-        "rows", "mean_absolute_error", "mean_squared_error", "median_absolute_error", "r2_score",
-        "explained_variance")
-
-
-# ------------------------------------------------------ per-series regression
-
-def _series_stats(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per series: row counts, means and population covariances of the
-    features (lag mean-imputed) and the label, in one aggregate pass.
-
-    Mean imputation needs no second pass: the imputed lag keeps the mean of
-    the non-NULL lags, and its covariance with any other column is
-    ``count(lag) / count(*)`` times the covariance over the rows that have a
-    lag, which is what ``covar_pop`` computes when it skips NULL pairs.
-    """
-    cols = [F.col(c).cast("double") for c in FEATURES]
-    lag_i = FEATURES.index(LAG)
-    y = F.col(LABEL).cast("double")
-    n, n_lag = F.count(F.lit(1)), F.count(LAG)
-    share = n_lag / n
-
-    def cov(i, a, b):
-        c = F.covar_pop(a, b)
-        return c * share if i else c
-
-    aggs = [n.alias("n"), n_lag.alias("n_lag"), F.avg(y).alias("m_y")]
-    aggs += [F.avg(c).alias(f"m_{i}") for i, c in enumerate(cols)]
-    aggs += [cov(lag_i in (i, j), cols[i], cols[j]).alias(f"c_{i}_{j}")
-             for i in range(len(cols)) for j in range(i, len(cols))]
-    aggs += [cov(i == lag_i, c, y).alias(f"c_{i}_y") for i, c in enumerate(cols)]
-    return frame.groupBy(*keys).agg(*aggs)
-
-
-# Smallest eigenvalue of the feature correlation matrix accepted as full rank.
-_RANK_TOLERANCE = 1e-10
-
-
-def _solve_series(batches: Iterator[pd.DataFrame], keys: Sequence[str]) -> Iterator[pd.DataFrame]:
-    k = len(FEATURES)
-    terms = ["intercept", *FEATURES]
-    for stats in batches:
-        out = []
-        for row in stats.itertuples(index=False):
-            r = row._asdict()
-            coef = [None] * (k + 1)
-            n = int(r["n"])
-            cov = np.empty((k, k))
-            for i in range(k):
-                for j in range(i, k):
-                    v = r[f"c_{i}_{j}"]
-                    cov[i, j] = cov[j, i] = np.nan if v is None else v
-            cxy = np.array([np.nan if r[f"c_{i}_y"] is None else r[f"c_{i}_y"]
-                            for i in range(k)])
-            var = np.diag(cov)
-            usable = (n > k and r["n_lag"] > 0 and np.all(np.isfinite(cov))
-                      and np.all(np.isfinite(cxy)) and np.all(var > 0))
-            if usable:
-                scale = 1.0 / np.sqrt(var)
-                corr = cov * np.outer(scale, scale)
-                if np.linalg.eigvalsh(corr).min() > _RANK_TOLERANCE:
-                    beta = np.linalg.solve(cov, cxy)
-                    means = np.array([r[f"m_{i}"] for i in range(k)])
-                    coef = [float(r["m_y"] - beta @ means)] + [float(b) for b in beta]
-            for term, c in zip(terms, coef):
-                out.append({**{key: r[key] for key in keys}, "term": term, "rows": n,
-                            "coefficient": c})
-        yield pd.DataFrame(out, columns=[*keys, "term", "rows", "coefficient"])
-
-
-def linear_fit_by_series(frame: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """One least-squares fit per series, all series at once.
-
-    Each series is reduced to its means and covariances by one aggregate
-    (numerically stable pairwise updates, partial per task, no join), and
-    the small per-series systems are solved in a Python task over the
-    statistics, one row per series.  A series without full column rank gets NULL
-    coefficients.
-    """
-    stats = _series_stats(frame, keys)
-    schema = ", ".join([*(f"{k} string" for k in keys), "term string", "rows bigint",
-                        "coefficient double"])
-    return stats.mapInPandas(lambda it: _solve_series(it, keys), schema)
-
-
-def ceil_fraction(n: int, fraction: float = TEST_FRACTION) -> int:
-    return math.ceil(Fraction(str(fraction)) * n)
+    ranked = with_global_position(predictions.select(y.alias("y"), (y - F.col(prediction)).alias("e")),
+                                  [F.abs("e")], total_col="n")
+    middle = F.col("pos").isin(F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1)
+    error, squared = F.abs("e"), F.avg(F.col("e") ** 2)
+
+    def explained(left: Column) -> Column:
+        return F.lit(1.0) - F.try_divide(left, F.var_pop("y"))
+
+    return ranked.agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(error).alias("mean_absolute_error"),
+        squared.alias("mean_squared_error"), F.avg(F.when(middle, error)).alias("median_absolute_error"),
+        explained(squared).alias("r2_score"), explained(F.var_pop("e")).alias("explained_variance"))

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from meteomart.session import run_folder
 
+# Sorted rows of one key that a join task may get.
+_BLOCK_ROWS = 1_000_000
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -54,3 +56,21 @@ def with_global_position(df: DataFrame, order: Sequence[Column], pos_col: str =
     return (tagged.join(F.broadcast(offsets), part == F.col("__part"))
             .withColumn(pos_col, F.col("__offset") + local + F.lit(1))
             .drop("__mid", "__part", "__offset"))
+
+
+def with_position_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], pos_col: str = "pos",
+                         total_col: str | None = None, block_rows: int = _BLOCK_ROWS) -> DataFrame:
+    """Add the 1-based position in ``order`` of each row among the rows with the same ``keys`` (none NULL).
+
+    It is the row's global position less that of its key's first row.  A key may hold any share of all rows: its
+    sorted rows are cut into blocks, and each block meets a row with the key's first position, so no
+    task gets a whole key.  With ``total_col`` the number of rows of the key is added as well.
+    """
+    ranked = with_global_position(df, [*[F.col(k) for k in keys], *order], pos_col="__at")
+    block = F.floor(F.col("__at") / block_rows)
+    spans = (ranked.groupBy(*keys).agg(F.min("__at").alias("__first"), F.max("__at").alias("__last"))
+             .withColumn("__block", F.explode(F.sequence(F.floor(F.col("__first") / block_rows),
+                                                         F.floor(F.col("__last") / block_rows)))))
+    placed = ranked.withColumn("__block", block).join(spans, [*keys, "__block"])
+    total = [(F.col("__last") - F.col("__first") + 1).alias(total_col)] if total_col else []
+    return placed.select(*df.columns, (F.col("__at") - F.col("__first") + 1).alias(pos_col), *total)

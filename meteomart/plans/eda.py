@@ -14,14 +14,15 @@ TEMP_SALES_CORRELATION = "temp_sales_correlation"
 TOP_SALES_DAYS = "top_sales_days"
 
 
-def run_analysis(processed: DataFrame) -> dict[str, DataFrame]:
-    """The three analyses by name, computed from one read of ``processed``.
+def run_analysis(cleaned: DataFrame) -> dict[str, DataFrame]:
+    """The three analyses by name, computed from one read of the cleaned history.
 
     Only the six columns the analyses use are read and kept (memory, spilling
-    to disk), so the table is scanned once however many results are taken.
+    to disk), so the table is scanned once however many results are taken.  The
+    processed table will do too; its rolling features aren't used.
     Call :func:`release` with the result when done.
     """
-    rows = (processed.select("date", "location", "store", "temperature", "precipitation", "sales")
+    rows = (cleaned.select("date", "location", "store", "temperature", "precipitation", "sales")
             .persist(StorageLevel.MEMORY_AND_DISK))
     return {
         MONTHLY_SALES: A.monthly_sales(rows),
@@ -39,10 +40,10 @@ def release(results: dict[str, DataFrame]) -> None:
     results[_ROWS].unpersist()
 
 
-def analysis_table(processed: DataFrame) -> DataFrame:
+def analysis_table(cleaned: DataFrame) -> DataFrame:
     """The three analyses in long form, computed from one read and written to
     the shared checkpoint folder; at most 12 + 1 + 1 + 10 rows."""
-    results = run_analysis(processed)
+    results = run_analysis(cleaned)
     try:
         return cut_lineage(long_form(results))
     finally:

@@ -10,57 +10,73 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteomart.operators import models as M
-from meteomart.operators.keys import with_row
+from meteomart.operators.cleaning import outlier_filter
+from meteomart.operators.features import add_features_in_blocks
+from meteomart.operators.linear import LinearModel, moments_by, require_model
+from meteomart.operators.report import model_metrics
+from meteomart.operators.split import TEST, TRAIN, split_each_series, train_test_split
 from meteomart.session import run_folder
 
 # Name under which the linear model is stored and found again.
 MODEL_NAME = "sales_prediction_model"
 
 
-def store_model(model: PipelineModel, models_dir: str, name: str = MODEL_NAME) -> str:
-    """Write ``model`` under ``name``, replacing an earlier model of that name."""
+def store_model(model: LinearModel, models_dir: str, name: str = MODEL_NAME) -> str:
+    """Write ``model`` under ``name``, replacing an earlier model of that name.
+
+    The stored table has one row per term, with the lag's imputation value on every row.
+    """
     path = f"{models_dir}/{name}"
-    model.write().overwrite().save(path)
+    rows = [(term, value, model.imputation) for term, value in model.terms()]
+    (SparkSession.active().createDataFrame(rows, "term string, coefficient double, imputation double")
+     .coalesce(1).write.mode("overwrite").parquet(path))
     return path
 
 
-def load_model(models_dir: str, name: str = MODEL_NAME) -> PipelineModel:
-    return PipelineModel.load(f"{models_dir}/{name}")
+def load_model(models_dir: str, name: str = MODEL_NAME) -> LinearModel:
+    """The model stored under ``name``; it predicts exactly what the stored one did."""
+    rows = SparkSession.active().read.parquet(f"{models_dir}/{name}").collect()
+    terms = {r["term"]: r["coefficient"] for r in rows}
+    return LinearModel(terms["intercept"], tuple(terms[f] for f in M.FEATURES), rows[0]["imputation"])
 
 
-def prepared_split(spark: SparkSession, frame: DataFrame, folder: str | None = None) -> DataFrame:
-    """The split training frame, written once as a table in the shared folder.
+def split_frame(history: DataFrame, within_series: bool = False) -> DataFrame:
+    """The training frame with its ``split``, from raw history rows.
 
-    Both models and every metric read this copy, which also cuts the lineage
-    back to the raw history: a lost executor re-reads the table instead of
-    recomputing windows and the split.
+    The split is made on the cleaned rows, and the windows carry it along, so the feature rows themselves
+    are never stored or sorted for it.  ``within_series`` splits every series by itself.
     """
-    path = f"{folder or run_folder(spark, 'split')}/training_split"
-    M.train_test_split(frame).write.mode("errorifexists").parquet(path)
+    cleaned = outlier_filter(history)
+    split = split_each_series(cleaned) if within_series else train_test_split(cleaned)
+    return M.training_frame(add_features_in_blocks(split, keep=["split"]))
+
+
+def stored_frame(spark: SparkSession, frame: DataFrame, folder: str | None = None) -> DataFrame:
+    """``frame`` written once as a table in the shared folder, for training that reads it many times."""
+    path = f"{folder or run_folder(spark, 'training')}/training_frame"
+    frame.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
 @dataclass
 class TrainingResult:
-    linear: PipelineModel
+    linear: LinearModel
     forest: PipelineModel
     metrics: DataFrame
     model_path: str
 
 
 def run_training(spark: SparkSession, frame: DataFrame, models_dir: str) -> TrainingResult:
-    split = prepared_split(spark, frame, models_dir)
-    train = split.where(F.col("split") == "train")
-    test = split.where(F.col("split") == "test")
-    linear = M.fit_linear(train)
+    """Train on the rows whose ``split`` is 'train' and score both models on the 'test' rows.
+
+    ``frame`` is stored first, as the forest reads it for every level of its trees.
+    """
+    stored = stored_frame(spark, frame, models_dir)
+    sides = moments_by(stored, "split")
+    linear = require_model(sides[TRAIN].fit() if TRAIN in sides else None)
     path = store_model(linear, models_dir)
-    forest = M.fit_forest(train)
-    sizes = split.groupBy().agg(
-        F.count(F.when(F.col("split") == "train", 1)).alias("train_rows"),
-        F.count(F.when(F.col("split") == "test", 1)).alias("test_rows"))
-    scored = (M.predict(linear, test).select(F.lit(M.LINEAR).alias("model"), M.LABEL, "prediction")
-              .unionByName(M.predict(forest, test)
-                           .select(F.lit(M.FOREST).alias("model"), M.LABEL, "prediction")))
-    metrics = (with_row(M.regression_metrics(scored, keys=["model"]), sizes)
-               .select("model", "train_rows", "test_rows", "mean_squared_error", "r2_score"))
+    forest = M.fit_forest(stored.where(F.col("split") == TRAIN))
+    metrics = model_metrics(stored, sides, linear, forest).select(
+        "model", F.lit(sides[TRAIN].rows).cast("bigint").alias("train_rows"), F.col("rows").alias("test_rows"),
+        "mean_squared_error", "r2_score")
     return TrainingResult(linear=linear, forest=forest, metrics=metrics, model_path=path)

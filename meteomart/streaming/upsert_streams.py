@@ -13,9 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meteomart.plans.stations import StationDays
 from meteomart.plans.upsert import LatestTable
 from meteomart.schemas import STATION_RESPONSES, WEATHER_RESPONSES
-from meteomart.sources.station import station_observations
 from meteomart.sources.weather import weather_json_ingest, weather_response_rejects
 from meteomart.streaming.common import FILES_PER_TRIGGER, landing_stream, run_available
 
@@ -23,8 +23,6 @@ WEATHER_ROWS = ("location string, date date, temperature double, precipitation d
                 "response_id bigint, fetched_at timestamp")
 REJECTED_REPLIES = ("response_id bigint, location string, date date, fetched_at timestamp, "
                     "reason string")
-STATION_ROWS = ("location string, day date, temperature double, precipitation double, "
-                "request_id bigint, fetched_at timestamp")
 
 
 class WeatherDailyStream:
@@ -60,13 +58,12 @@ class StationObservationStream:
                  files_per_trigger: int = FILES_PER_TRIGGER):
         self.spark = spark
         self.landing_dir = landing_dir
-        self.observations = LatestTable(spark, f"{output_dir}/station_daily", STATION_ROWS,
-                                        ["location", "day"], ["fetched_at", "request_id"])
+        self.observations = StationDays(spark, f"{output_dir}/station_daily")
         self.checkpoint_dir = f"{output_dir}/_progress"
         self.files_per_trigger = files_per_trigger
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.observations.write(station_observations(batch), batch_id)
+        self.observations.apply(batch_id, batch)
 
     def run_available(self) -> None:
         stream = landing_stream(self.spark, self.landing_dir, STATION_RESPONSES,
@@ -74,4 +71,4 @@ class StationObservationStream:
         run_available(stream, self._handle, self.checkpoint_dir)
 
     def table(self) -> DataFrame:
-        return self.observations.read().drop("fetched_at")
+        return self.observations.table()

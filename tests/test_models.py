@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteomart import jobs
+from meteomart.operators import linear as L
 from meteomart.operators import models as M
+from meteomart.operators import split as SP
 from meteomart.plans import training as TR
 from tests.conftest import data_dir
 
@@ -34,14 +36,14 @@ def test_linear_fit_matches_numpy(spark, frame):
     rows = frame.collect()
     x, y = design(rows)
     beta = np.linalg.lstsq(x, y, rcond=None)[0]
-    got = dict(M.linear_terms(M.fit_linear(frame)))
+    got = dict(L.fit_linear(frame).terms())
     names = ["intercept", *M.FEATURES]
     for name, b in zip(names, beta):
         assert math.isclose(got[name], b, rel_tol=1e-6, abs_tol=1e-6), name
 
 
 def test_linear_fit_by_series_matches_numpy(spark, frame):
-    got = {(r.location, r.store, r.term): r for r in M.linear_fit_by_series(frame).collect()}
+    got = {(r.location, r.store, r.term): r for r in L.linear_fit_by_series(frame).collect()}
     series = {(r.location, r.store) for r in frame.select("location", "store").collect()}
     for loc, store in series:
         rows = frame.where((F.col("location") == loc) & (F.col("store") == store)).collect()
@@ -55,7 +57,7 @@ def test_linear_fit_by_series_matches_numpy(spark, frame):
 
 def test_rank_deficient_series_gets_null_coefficients(spark, frame):
     one_month = frame.where(F.col("month") == 3).withColumn("location", F.lit("X"))
-    got = M.linear_fit_by_series(one_month).collect()
+    got = L.linear_fit_by_series(one_month).collect()
     assert got and all(r.coefficient is None for r in got)
 
 
@@ -71,15 +73,15 @@ def test_metrics_golden(spark):
 
 def test_split_size_and_partition_independence(spark, frame):
     n = frame.count()
-    a = M.train_test_split(frame.repartition(1))
-    b = M.train_test_split(frame.repartition(9))
-    assert a.where("split = 'test'").count() == M.ceil_fraction(n) == math.ceil(0.2 * n)
+    a = SP.train_test_split(frame.repartition(1))
+    b = SP.train_test_split(frame.repartition(9))
+    assert a.where("split = 'test'").count() == SP.ceil_fraction(n) == math.ceil(0.2 * n)
     key = ["location", "store", "date", "temperature", "precipitation", "sales", "split"]
     assert a.select(*key).exceptAll(b.select(*key)).count() == 0
 
 
 def test_forest_laws(spark, frame):
-    split = TR.prepared_split(spark, frame)
+    split = TR.stored_frame(spark, SP.train_test_split(frame))
     train, test = split.where("split = 'train'"), split.where("split = 'test'")
     forest = M.fit_forest(train, trees=20)
     assert M.forest_trees(forest) == 20
@@ -91,14 +93,13 @@ def test_forest_laws(spark, frame):
 
 
 def test_store_and_reload(spark, frame, tmp_path):
-    model = M.fit_linear(frame)
+    model = L.fit_linear(frame)
     folder = str(tmp_path / "models")
     TR.store_model(model, folder)
     TR.store_model(model, folder)
     assert os.listdir(folder) == [TR.MODEL_NAME]
     loaded = TR.load_model(folder)
-    assert M.linear_terms(loaded) == M.linear_terms(model)
-    assert M.lag_imputation(loaded) == M.lag_imputation(model)
+    assert loaded == model
     a = M.predict(model, frame).select("prediction").collect()
     b = M.predict(loaded, frame).select("prediction").collect()
     assert a == b
@@ -111,17 +112,17 @@ def test_all_null_lags_fail_clearly(spark):
                                "precipitation double, avg_temp_7days double, total_precip_7days double, "
                                "sales_7days_ago bigint, day_of_week int, month int, sales bigint")
     with pytest.raises(ValueError, match="sales_7days_ago"):
-        M.fit_linear(df)
+        L.fit_linear(df)
 
 
 def test_split_edge_cases(spark, frame):
     empty = frame.limit(0)
-    assert M.train_test_split(empty).count() == 0
+    assert SP.train_test_split(empty).count() == 0
     one = frame.orderBy("date", "location", "store", "temperature").limit(1)
-    assert [r.split for r in M.train_test_split(one).collect()] == ["test"]
+    assert [r.split for r in SP.train_test_split(one).collect()] == ["test"]
     # one row repeated many times dominates the hash order around the cut
     copies = one.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(500)))).drop("_copy")
     heavy = frame.unionByName(copies)
     n = heavy.count()
-    got = M.train_test_split(heavy.repartition(7))
+    got = SP.train_test_split(heavy.repartition(7))
     assert got.where("split = 'test'").count() == math.ceil(0.2 * n)
