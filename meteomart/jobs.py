@@ -8,6 +8,7 @@ the shared work folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,20 +21,22 @@ from meteomart.operators import linear as L
 from meteomart.operators import models as M
 from meteomart.operators import report as R
 from meteomart.operators import split as SP
-from meteomart.operators.cleaning import outlier_filter, repair_history
+from meteomart.operators.cleaning import outlier_filter
 from meteomart.operators.merge import date_merge, positional_merge
 from meteomart.plans import eda as E
+from meteomart.plans import evaluation as EV
 from meteomart.plans import ingest as I
 from meteomart.plans import processing as P
 from meteomart.plans import training as TR
+from meteomart.plans.forecast import forecast
+from meteomart.plans.project import run_project
 from meteomart.plans.stations import StationDays
-from meteomart.schemas import WEATHER_SALES
 from meteomart.session import cut_lineage, run_folder
 from meteomart.sources import archives as AR
 from meteomart.sources import sales_csv as S
 from meteomart.sources import station as ST
 from meteomart.sources import weather as W
-from meteomart.sources.tables import read_table
+from meteomart.sources.tables import VersionedTable, read_table
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,6 +197,11 @@ def top_days_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_days_weather(A.top_sales_days(_cleaned(spark, data_dir)))
 
 
+def sales_by_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by temperature band on dry and wet days, relative to each store's own mean."""
+    return A.sales_by_weather(_cleaned(spark, data_dir))
+
+
 def eda_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly means, correlation and best days in long form, from one read."""
     return E.analysis_table(_cleaned(spark, data_dir))
@@ -272,13 +280,13 @@ def weather_refetch_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history with one row per store and day, stored as a new table.
+    """The history's content replaced by one row per store and day.
 
-    The given history stays as it is, so a stop midway loses nothing.
+    The table is a copy in the run folder, as the inputs in ``data_dir`` are only read.
     """
-    path = f"{run_folder(spark, 'repair')}/weather_sales"
-    repair_history(_history(spark, data_dir)).write.parquet(path)
-    return spark.read.schema(WEATHER_SALES).parquet(path)
+    table = VersionedTable(spark, f"{run_folder(spark, 'repair')}/weather_sales")
+    table.replace(_history(spark, data_dir))
+    return P.run_repair(table)
 
 
 # ------------------------------------------------------------------ station
@@ -484,6 +492,50 @@ def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.run_training(spark, TR.split_frame(_history(spark, data_dir)), folder).metrics
 
 
+def walk_forward_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month predicted by the linear model from earlier months alone."""
+    return EV.walk_forward_backtest(_frame(spark, data_dir))
+
+
+def feature_contribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature, and all weather, adds to the prediction of held-out sales."""
+    return EV.feature_contribution(TR.split_frame(_history(spark, data_dir)))
+
+
+def _grown_frame(spark, data_dir) -> DataFrame:
+    merged = I.merged_weather_sales(_responses(spark, data_dir), _lines(spark, data_dir), _archives(spark, data_dir))
+    return EV.grown_frame(_history(spark, data_dir), merged)
+
+
+def stored_model_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear model of the history, loaded by name and scored on newly merged rows per city and month."""
+    folder = run_folder(spark, "models")
+    TR.store_model(L.fit_linear(_frame(spark, data_dir)), folder)
+    return EV.model_drift(_grown_frame(spark, data_dir).where("fresh"), TR.load_model(folder))
+
+
+def model_retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored linear model against a fresh one on the latest 90 days; the better one stays stored."""
+    folder = run_folder(spark, "models")
+    TR.store_model(L.fit_linear(_frame(spark, data_dir)), folder)
+    found = EV.retrain(_grown_frame(spark, data_dir), folder)
+    return spark.createDataFrame([dataclasses.astuple(found)],
+                                 "test_from date, train_rows bigint, test_rows bigint, stored_mse double, "
+                                 "fresh_mse double, replaced boolean")
+
+
+def week_ahead_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted sales of every store for the week after its history ends."""
+    return forecast(_cleaned(spark, data_dir), W.weather_daily(_responses(spark, data_dir)),
+                    L.fit_linear(_frame(spark, data_dir)))
+
+
+def raw_to_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything from stored replies and files to the report, in one run that can start again."""
+    return run_project(spark, _history(spark, data_dir), _responses(spark, data_dir), _lines(spark, data_dir),
+                       _archives(spark, data_dir), run_folder(spark, "project"))
+
+
 def summary_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine report values in one row; the report text is written too."""
     cleaned = _cleaned(spark, data_dir)

@@ -186,3 +186,24 @@ def series_date_gaps(history: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> D
         F.datediff("next_date", "date") > 1)
     missing = F.sequence(F.date_add("date", 1), F.date_sub("next_date", 1))
     return pairs.select(*keys, F.explode(missing).alias("date"))
+
+
+# Width of the temperature bands in which sales are compared.
+TEMPERATURE_BAND = 5
+
+
+def sales_by_weather(cleaned: DataFrame, band: int = TEMPERATURE_BAND) -> DataFrame:
+    """Sales on dry and wet days by temperature band, also relative to each store's own mean.
+
+    Large stores don't outweigh small ones in ``relative_sales``.  Stores that sold nothing are left out.  Rows are
+    reduced to one per store, band and wetness before anything else happens.
+    """
+    store = Window.partitionBy("location", "store")
+    groups = (cleaned.groupBy("location", "store",
+                              (F.floor(F.col("temperature") / band) * band).cast("int").alias("temperature_from"),
+                              (F.col("precipitation") > 0).alias("wet"))
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("sales").alias("sold"))
+              .withColumn("mean", F.sum("sold").over(store) / F.sum("n").over(store)))
+    return (groups.where("mean > 0").groupBy("temperature_from", "wet")
+            .agg(F.sum("n").alias("rows"), (F.sum("sold") / F.sum("n")).alias("avg_sales"),
+                 (F.sum(F.col("sold") / F.col("mean")) / F.sum("n")).alias("relative_sales")))

@@ -170,3 +170,19 @@ TRAIN_TEST_SPLIT_SQL = f"""WITH {PROCESSED}, frame AS (
 SELECT location, store, date, temperature, precipitation, sales,
        CASE WHEN pos <= CEIL(n * 0.2) THEN 'test' ELSE 'train' END AS split
 FROM ranked"""
+
+SALES_BY_WEATHER_SQL = f"""WITH {CLEANED},
+relative AS (
+  SELECT *, AVG(sales) OVER (PARTITION BY location, store) AS store_mean FROM cleaned)
+SELECT CAST(FLOOR(temperature / 5) * 5 AS INTEGER), precipitation > 0, COUNT(*), AVG(sales),
+       AVG(sales / store_mean)
+FROM relative WHERE store_mean > 0 GROUP BY ALL"""
+
+HISTORY_REPAIR_SQL = """
+SELECT location, store, date, temperature, precipitation, sales, loaded_at FROM (
+  SELECT *, ROW_NUMBER() OVER (
+    PARTITION BY location, store, date
+    ORDER BY loaded_at DESC, sales DESC NULLS LAST, precipitation DESC NULLS LAST,
+             temperature DESC NULLS LAST) AS place
+  FROM weather_sales)
+WHERE date IS NULL OR place = 1"""

@@ -79,6 +79,17 @@ class Moments:
         self._covariances = np.zeros((_K + 2, _K + 2))
         self._covariances[_UPPER] = self._covariances.T[_UPPER] = np.array(covariances, dtype=float)
 
+    def __add__(self, other: Moments) -> Moments:
+        """The sums of both groups together."""
+        rows = self.rows + other.rows
+        if not self.rows or not other.rows:
+            return self if self.rows else other
+        share, apart = other.rows / rows, other._means - self._means
+        both = Moments(rows, self._means + share * apart, np.zeros(len(_UPPER[0])))
+        both._covariances = ((1 - share) * self._covariances + share * other._covariances
+                             + share * (1 - share) * np.outer(apart, apart))
+        return both
+
     def lag_mean(self) -> float | None:
         """Mean of the lags that aren't NULL; None without any."""
         present = 1 - self._means[_K]
@@ -90,16 +101,19 @@ class Moments:
         turn[_LAG_AT, _K] = imputation
         return turn @ self._means, turn @ self._covariances @ turn.T
 
-    def fit(self, exact_rank: bool = False) -> LinearModel | None:
+    def fit(self, exact_rank: bool = False, without: Sequence[str] = ()) -> LinearModel | None:
         """Least squares with an intercept; None without any lag.
 
-        With ``exact_rank``, also None for features that depend on one another, which
-        otherwise share their effect.
+        Features named in ``without`` have no part in it.  With ``exact_rank``, also None for features that
+        depend on one another, which otherwise share their effect.
         """
         imputation = self.lag_mean()
         if imputation is None or exact_rank and self.rows <= _K:
             return None
         means, covariances = self._filled(imputation)
+        left_out = np.isin(FEATURES, list(without))
+        covariances[:_K][left_out] = 0
+        covariances.T[:_K][left_out] = 0
         scale = np.sqrt(np.diag(covariances)[:_K])
         if exact_rank and not (scale > 0).all():
             return None

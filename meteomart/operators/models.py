@@ -31,11 +31,10 @@ FOREST = "forest"
 
 # -------------------------------------------------------------- feature frame
 
-def training_frame(processed: DataFrame) -> DataFrame:
-    """Processed rows with a date: series, date, the seven features and the label, and ``split`` if it is there."""
-    split = [c for c in processed.columns if c == "split"]
+def training_frame(processed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Processed rows with a date: series, date, the seven features and the label, and the columns in ``keep``."""
     return processed.where(F.col("date").isNotNull()).select(
-        "location", "store", "date", *FEATURES, LABEL, *split)
+        "location", "store", "date", *FEATURES, LABEL, *keep)
 
 
 # -------------------------------------------------------------------- models

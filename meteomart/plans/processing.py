@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteomart.operators.analysis import validation_summary
-from meteomart.operators.cleaning import outlier_filter
+from meteomart.operators.cleaning import outlier_filter, repair_history
 from meteomart.operators.features import (LAG_ROWS, PROCESSED_COLUMNS, ROLLING_ROWS,
                                           add_features, add_features_in_blocks)
 from meteomart.plans.upsert import write_batch
 from meteomart.schemas import PROCESSED_WEATHER_SALES, SERIES_KEYS, WEATHER_SALES
 from meteomart.session import cut_lineage, ensure_checkpoint_dir
-from meteomart.sources.tables import (create_table_if_absent, read_written, replace_table,
-                                      table_exists)
+from meteomart.sources.tables import (VersionedTable, create_table_if_absent, read_written,
+                                      replace_table, table_exists)
 
 # Hash buckets of the series key that partition the incrementally maintained
 # tables; raise it with the data so that a (bucket, year) partition stays a
@@ -50,6 +50,15 @@ def run_processing(spark: SparkSession, history: DataFrame, table_path: str) ->
     return ProcessingResult(table=table, validation=validation_summary(table))
 
 
+def run_repair(history: VersionedTable) -> DataFrame:
+    """Replace the history's content by one row per store and day, the latest loaded.
+
+    A stop midway leaves the history as it was, and a rerun changes nothing more.
+    """
+    history.replace(repair_history(history.read()))
+    return history.read()
+
+
 # ----------------------------------------------------------------- incremental
 
 def _with_bucket(schema: T.StructType) -> T.StructType:

@@ -56,6 +56,44 @@ def replace_table(df: DataFrame, path: str, sort_within: list | None = None) ->
     out.write.mode("overwrite").parquet(path)
 
 
+class VersionedTable:
+    """A table whose whole content is replaced in one step.
+
+    Each content is written to a folder of its own below ``path`` and counts once Spark has marked it as
+    complete.  A stop at any moment leaves either the old content or the new one, and readers of
+    the old one aren't disturbed.  Earlier contents stay until someone removes them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def _versions(self) -> dict[int, bool]:
+        """Numbers of all contents begun so far, and whether each is complete."""
+        if not table_exists(self.spark, self.path):
+            return {}
+        context = self.spark.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(self.path)
+        found = folder.getFileSystem(context._jsc.hadoopConfiguration()).listStatus(folder)
+        names = [f.getPath().getName() for f in found]
+        return {int(n.partition("=")[2]): table_exists(self.spark, f"{self.path}/{n}/_SUCCESS")
+                for n in names if n.startswith("version=")}
+
+    def exists(self) -> bool:
+        return any(self._versions().values())
+
+    def read(self) -> DataFrame:
+        """The newest complete content."""
+        complete = [n for n, done in self._versions().items() if done]
+        if not complete:
+            raise FileNotFoundError(f"{self.path} has no complete content")
+        return self.spark.read.parquet(f"{self.path}/version={max(complete)}")
+
+    def replace(self, df: DataFrame) -> None:
+        """Replace the content with ``df``, which may be made from the present content."""
+        number = max(self._versions(), default=-1) + 1
+        df.write.mode("errorifexists").parquet(f"{self.path}/version={number}")
+
+
 def append_rows(df: DataFrame, path: str, load_time_col: str | None = "loaded_at",
                 load_time=None) -> None:
     """Append ``df`` to the table at ``path``; nothing is deduplicated.

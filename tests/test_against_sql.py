@@ -37,6 +37,8 @@ CASES = {
                                  AS.TOP_SALES_DAYS_BY_SERIES_SQL),
     "best_sales_day": (jobs.best_sales_day_job, AS.BEST_SALES_DAY_SQL),
     "top_days_weather": (jobs.top_days_weather_job, AS.TOP_DAYS_WEATHER_SQL),
+    "sales_by_weather": (jobs.sales_by_weather_job, AS.SALES_BY_WEATHER_SQL),
+    "history_repair": (jobs.history_repair_job, AS.HISTORY_REPAIR_SQL),
     "eda_analysis": (jobs.eda_analysis_job, AS.EDA_ANALYSIS_SQL),
     "training_frame": (jobs.training_frame_job, AS.TRAINING_FRAME_SQL),
     "train_test_split": (jobs.train_test_split_job, AS.TRAIN_TEST_SPLIT_SQL),
