@@ -1,28 +1,18 @@
 """Processing job: clean the history, derive features, replace the processed
-table, validate it; and its incremental form for a growing history."""
+table, validate it; and the repair of a history with repeated days."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from meteomart.operators.analysis import validation_summary
 from meteomart.operators.cleaning import outlier_filter, repair_history
-from meteomart.operators.features import (LAG_ROWS, PROCESSED_COLUMNS, ROLLING_ROWS,
-                                          add_features, add_features_in_blocks)
-from meteomart.plans.upsert import write_batch
-from meteomart.schemas import PROCESSED_WEATHER_SALES, SERIES_KEYS, WEATHER_SALES
-from meteomart.session import cut_lineage, ensure_checkpoint_dir
-from meteomart.sources.tables import (VersionedTable, create_table_if_absent, read_written,
-                                      replace_table, table_exists)
-
-# Hash buckets of the series key that partition the incrementally maintained
-# tables; raise it with the data so that a (bucket, year) partition stays a
-# few hundred megabytes.
-SERIES_BUCKETS = 16
+from meteomart.operators.features import PROCESSED_COLUMNS, add_features_in_blocks
+from meteomart.schemas import PROCESSED_WEATHER_SALES
+from meteomart.sources.tables import VersionedTable, create_table_if_absent, read_written, replace_table
 
 
 def processed_frame(history: DataFrame, folder: str | None = None) -> DataFrame:
@@ -57,119 +47,3 @@ def run_repair(history: VersionedTable) -> DataFrame:
     """
     history.replace(repair_history(history.read()))
     return history.read()
-
-
-# ----------------------------------------------------------------- incremental
-
-def _with_bucket(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType()),
-                         T.StructField("batch", T.LongType())])
-
-
-def series_bucket(buckets: int = SERIES_BUCKETS):
-    return F.pmod(F.xxhash64(*SERIES_KEYS), F.lit(buckets)).cast("int")
-
-
-def _order_key() -> Column:
-    """The series order as one comparable value: NULL dates first, then date,
-    temperature, precipitation and sales."""
-    return F.struct(F.col("date").isNotNull().alias("dated"), "date", "temperature",
-                    "precipitation", "sales")
-
-
-class IncrementalProcessor:
-    """Keeps a processed table equal to a full rebuild while the history grows.
-
-    Frames count rows, so a new row changes only itself and the few rows that
-    follow it in its series (at most seven: the rolling frame and the lag).
-    For each series an append touches, everything from its earliest new row
-    onwards is recomputed, with the seven rows before it as context; rows
-    before that point keep their values.  The history is partitioned by a hash
-    bucket of the series, the processed table by (bucket, year), so an append
-    reads only the touched buckets and rewrites only the (bucket, year)
-    partitions from the earliest new row's year onwards.  For the usual
-    append at the end of each series that is the current year alone.
-
-    Appends are numbered with growing batch ids.  Rewritten partitions are
-    written beside the older ones under the batch id and the newest is read,
-    so an append that stopped anywhere can run again under its id.
-    """
-
-    def __init__(self, spark: SparkSession, history_path: str, processed_path: str,
-                 buckets: int = SERIES_BUCKETS):
-        self.spark = spark
-        self.history_path = history_path
-        self.processed_path = processed_path
-        self.buckets = buckets
-        ensure_checkpoint_dir(spark)
-
-    def _history(self) -> DataFrame:
-        return self.spark.read.schema(_with_bucket(WEATHER_SALES)).parquet(self.history_path)
-
-    def _stored(self, before: int | None = None) -> DataFrame:
-        """The newest form of each (bucket, year) partition, of batches below ``before``."""
-        schema = T.StructType([*_with_bucket(PROCESSED_WEATHER_SALES).fields,
-                               T.StructField("year", T.IntegerType())])
-        rows = self.spark.read.schema(schema).parquet(self.processed_path)
-        if before is not None:
-            rows = rows.where(F.col("batch") < before)
-        newest = (rows.groupBy(F.col("bucket").alias("_bucket"), F.col("year").alias("_year"))
-                  .agg(F.max("batch").alias("_batch")))
-        return rows.join(newest, (F.col("bucket") == F.col("_bucket"))
-                         & F.col("year").eqNullSafe(F.col("_year"))
-                         & (F.col("batch") == F.col("_batch")), "left_semi").drop("batch")
-
-    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Append history rows, refresh the affected tails, return the
-        validation summary of the updated processed table."""
-        if "loaded_at" not in rows.columns:
-            rows = rows.withColumn("loaded_at", F.current_timestamp())
-        staged = cut_lineage(rows.select(*WEATHER_SALES.fieldNames())
-                             .withColumn("bucket", series_bucket(self.buckets)))
-        # Where each touched series starts to change: its smallest new cleaned row.
-        starts = (outlier_filter(staged).groupBy(*SERIES_KEYS, "bucket")
-                  .agg(F.min(_order_key()).alias("start")))
-        starts = cut_lineage(starts)
-        # One row per touched bucket: the first year to rewrite (NULL: all years).
-        first_year = F.min(F.year("start.date"))
-        any_undated = F.max(~F.col("start.dated"))
-        scope = [(r[0], None if r[2] else r[1]) for r in
-                 starts.groupBy("bucket").agg(first_year, any_undated).collect()]
-        write_batch(staged, self.history_path, batch_id, "bucket")
-        if not scope:
-            return validation_summary(self.table())
-        buckets = [b for b, _ in scope]
-        history = outlier_filter(self._history().where(F.col("bucket").isin(buckets)))
-        series = (history.join(starts.select(*SERIES_KEYS, "start"), list(SERIES_KEYS))
-                  .withColumn("_key", _order_key()))
-        tail = series.where(F.col("_key") >= F.col("start"))
-        before = Window.partitionBy(*SERIES_KEYS).orderBy(F.col("_key").desc())
-        context = (series.where(F.col("_key") < F.col("start"))
-                   .withColumn("_n", F.row_number().over(before))
-                   .where(F.col("_n") <= max(ROLLING_ROWS, LAG_ROWS)).drop("_n"))
-        recomputed = (add_features(tail.unionByName(context))
-                      .join(starts.select(*SERIES_KEYS, "start"), list(SERIES_KEYS))
-                      .where(_order_key() >= F.col("start"))
-                      .select(*PROCESSED_COLUMNS))
-        content = recomputed
-        if table_exists(self.spark, self.processed_path):
-            in_scope = F.lit(False)
-            for b, year in scope:
-                cond = F.col("bucket") == b
-                if year is not None:
-                    cond = cond & (F.col("year").isNull() | (F.col("year") >= year))
-                in_scope = in_scope | cond
-            kept = (self._stored(batch_id).where(in_scope)
-                    .join(starts.select(*SERIES_KEYS, "start"), list(SERIES_KEYS), "left")
-                    .where(F.col("start").isNull() | (_order_key() < F.col("start")))
-                    .select(*PROCESSED_COLUMNS))
-            content = kept.unionByName(recomputed)
-        content = cut_lineage(content.withColumn("bucket", series_bucket(self.buckets))
-                              .withColumn("year", F.year("date")))
-        write_batch(content, self.processed_path, batch_id, "bucket", "year")
-        return validation_summary(self.table())
-
-    def table(self) -> DataFrame:
-        if not table_exists(self.spark, self.processed_path):
-            return self.spark.createDataFrame([], PROCESSED_WEATHER_SALES)
-        return self._stored().select(*PROCESSED_COLUMNS)

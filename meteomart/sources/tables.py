@@ -81,17 +81,22 @@ class VersionedTable:
     def exists(self) -> bool:
         return any(self._versions().values())
 
-    def read(self) -> DataFrame:
-        """The newest complete content."""
-        complete = [n for n, done in self._versions().items() if done]
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest complete content, or the newest with a number below ``before``."""
+        complete = [n for n, done in self._versions().items() if done and (before is None or n < before)]
         if not complete:
             raise FileNotFoundError(f"{self.path} has no complete content")
         return self.spark.read.parquet(f"{self.path}/version={max(complete)}")
 
-    def replace(self, df: DataFrame) -> None:
-        """Replace the content with ``df``, which may be made from the present content."""
-        number = max(self._versions(), default=-1) + 1
-        df.write.mode("errorifexists").parquet(f"{self.path}/version={number}")
+    def replace(self, df: DataFrame, number: int | None = None) -> None:
+        """Replace the content with ``df``, which may be made from the present content.
+
+        A caller that numbers its runs gives the run's ``number``: run again, it replaces what it wrote itself.
+        """
+        mode = "errorifexists" if number is None else "overwrite"
+        if number is None:
+            number = max(self._versions(), default=-1) + 1
+        df.write.mode(mode).parquet(f"{self.path}/version={number}")
 
 
 def append_rows(df: DataFrame, path: str, load_time_col: str | None = "loaded_at",

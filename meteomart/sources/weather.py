@@ -42,10 +42,11 @@ def whole_json(body: Column) -> Column:
     """The body's JSON value as a variant; NULL when other text follows it.
 
     The parser stops after one value, so the body is read as the first of two
-    array elements, and the second, a marker, shows that nothing stands between.
+    array elements.  The second and last one, a marker, shows that nothing stands between.
     """
     both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end of body"]')))
-    ends = F.try_variant_get(both, "$[1]", "string") == "end of body"
+    ends = ((F.try_variant_get(both, "$[1]", "string") == "end of body")
+            & F.try_variant_get(both, "$[2]", "variant").isNull())
     return F.when(ends, F.try_variant_get(both, "$[0]", "variant"))
 
 

@@ -5,8 +5,9 @@ import datetime as dt
 
 import pytest
 
-from meteomart.plans import processing
-from meteomart.plans.processing import IncrementalProcessor, processed_frame
+from meteomart.plans import incremental
+from meteomart.plans.incremental import IncrementalProcessor
+from meteomart.plans.processing import processed_frame
 from meteomart.schemas import WEATHER_SALES
 
 LOADED = dt.datetime(2023, 6, 1)
@@ -38,7 +39,7 @@ def stop_after(writes, write):
 
 
 def test_appends_and_late_rows(spark, tmp_path, monkeypatch):
-    proc = IncrementalProcessor(spark, str(tmp_path / "h"), str(tmp_path / "p"), buckets=4)
+    proc = IncrementalProcessor(spark, str(tmp_path / "h"), str(tmp_path / "p"))
     series = [("A", "S1"), ("A", "S2"), ("B", "S3")]
     batches = [
         rows(series, range(0, 40)),
@@ -46,16 +47,32 @@ def test_appends_and_late_rows(spark, tmp_path, monkeypatch):
         rows(series[2:], [5, 6, 380, 381], bump=1),       # late rows inside a series, next year
         [("B", "S3", None, 1.0, 0.0, 3, LOADED),          # an undated row sorts first
          ("A", "S1", dt.date(2023, 2, 1), 99.0, 0.0, 1, LOADED)],  # implausible, filtered
+        rows(series[2:], [7, 382], bump=2),               # late again, after an earlier replacement
+        rows(series[1:], [59, 381, 400]),                 # the last day loaded once more
+        [],
     ]
     seen = []
     for number, batch in enumerate(batches):
         seen += batch
         new = spark.createDataFrame(batch, WEATHER_SALES)
-        with monkeypatch.context() as patch:  # stops between the two writes
-            patch.setattr(processing, "write_batch", stop_after(1, processing.write_batch))
+        stop = number % 3
+        with monkeypatch.context() as patch:  # stops before one of the three writes
+            patch.setattr(incremental, "write_batch", stop_after(stop, incremental.write_batch))
             with pytest.raises(InterruptedError):
                 proc.append(number, new)
         summary = proc.append(number, new).first()
         full = processed_frame(spark.createDataFrame(seen, WEATHER_SALES))
         same(proc.table(), full)
         assert summary.total_rows == full.count()
+
+
+def test_an_append_at_the_end_reads_no_stored_rows(spark, tmp_path, monkeypatch):
+    proc = IncrementalProcessor(spark, str(tmp_path / "h"), str(tmp_path / "p"))
+    series = [("A", "S1")]
+    proc.append(0, spark.createDataFrame(rows(series, range(30)), WEATHER_SALES))
+    with monkeypatch.context() as patch:
+        patch.setattr(proc, "_stored", lambda before: pytest.fail("read the stored rows"))
+        patch.setattr(proc, "table", lambda: spark.createDataFrame([], "date date, temperature double, "
+                                                                   "precipitation double, sales long"))
+        proc.append(1, spark.createDataFrame(rows(series, [30]), WEATHER_SALES))
+    same(proc.table(), processed_frame(spark.createDataFrame(rows(series, range(31)), WEATHER_SALES)))

@@ -40,17 +40,18 @@ def test_weather_bodies(spark):
         (200, '{"main":{"temp":2},"rain":{"1h":"0.5"}}'),
         (500, '{"main":{"temp":3}}'),
         (204, '{"main":{"temp":3}}'),
+        (200, '{"main":{"temp":3}},"end of body"'),
     ]
     df = responses(spark, bodies)
     got = {r.response_id: r for r in W.weather_json_fields(df).collect()}
-    assert sorted(got) == list(range(10))
+    assert sorted(got) == [*range(10), 12]
     assert (got[0].temperature, got[0].precipitation, got[0].accepted) == (3.0, 0.5, True)
     assert (got[1].temperature, got[1].precipitation, got[1].accepted) == (3.0, 0.0, True)
     assert (got[6].temperature, got[6].precipitation, got[6].accepted) == (None, 0.0, True)
     rejects = {r.response_id: r.reason for r in W.weather_response_rejects(df).collect()}
     assert rejects == {2: "bad_rain", 3: "bad_rain", 4: "invalid_json", 5: "invalid_json",
-                       7: "bad_temp", 8: "invalid_json", 9: "bad_rain"}
-    assert W.successful_responses(df).count() == 10
+                       7: "bad_temp", 8: "invalid_json", 9: "bad_rain", 12: "invalid_json"}
+    assert W.successful_responses(df).count() == 11
 
 
 def test_latest_reply_wins_and_copies_count_once(spark):
