@@ -176,7 +176,8 @@ def read_token_files(listed: DataFrame) -> DataFrame:
 
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row per file
     starts = listed.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
-    return (starts.repartition(F.col("path")).select("path", "start")
+    # A number of parts keeps Spark from reading all files in one task because their list is short.
+    return (starts.repartition(max(1, listed.count()), "path").select("path", "start")
             .mapInPandas(run, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 

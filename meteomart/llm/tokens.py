@@ -16,10 +16,11 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-_MAX_WORDS = 400_000  # known pieces per worker; then those seen only once are forgotten
+_MAX_WORDS = 1_000_000  # known pieces per worker, about 400 bytes each; then the less used ones are forgotten
 _MAX_PIECE = 200  # characters; longer pieces are encoded without being kept
-_AMBIGUOUS = re.compile(r"\s \s")
+_AMBIGUOUS = r"\s \s"
 # Inside a piece, tokens end between a letter and punctuation and around a single newline.
+_MARKS = frozenset(",.;:!?")  # each a token of its own after a letter and before a space
 _CUTS = regex.compile(r"(?<=\p{L})(?=[^\s\p{L}\p{N}\p{M}]|\n)|(?<=\S\n)(?=\p{L})")
 
 
@@ -46,15 +47,18 @@ def _text(piece: str | tuple[str]) -> str:
 class TextEncoder:
     """Encodes texts with a ``tokenizers`` vocabulary given as its JSON text.
 
-    Strings of special tokens inside a text are ordinary text, and no special tokens
-    are added.  Null texts have no ids.
+    Strings of special tokens inside a text get the ids of these tokens, as the library does by
+    itself; none are added.  Null texts have no ids.
     """
 
     def __init__(self, vocabulary: str, max_words: int = _MAX_WORDS):
         self._max_words = max_words
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True
+        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join([_AMBIGUOUS, *special]))
+        # A vocabulary without capitals has the same ids for a word in either case.
+        self._lowers = '"Lowercase"' in vocabulary
         self._words, self._used = _Words(), 0
         self._ids = np.empty(1 << 16, np.uint32)
         self._starts = np.zeros(1 << 16, np.int64)
@@ -62,9 +66,11 @@ class TextEncoder:
         self._uses = np.zeros(1 << 16, np.int64)
 
     def _forget(self) -> None:
-        """Keep the pieces that were used again, or none if those are too many."""
-        often = np.flatnonzero(self._uses[:len(self._words)] > 1)
-        often = often[:0] if len(often) > self._max_words // 2 else often
+        """Keep the pieces that were used most, at most half of what may be known."""
+        uses, least = self._uses[:len(self._words)], 1
+        while np.count_nonzero(uses > least) > self._max_words // 2:
+            least *= 2
+        often = np.flatnonzero(uses > least)
         ids, sizes, pieces = self._join(often), self._sizes[often], list(self._words)
         self._words, self._used = _Words(), 0
         self._words.update((pieces[n], i) for i, n in enumerate(often.tolist()))
@@ -80,20 +86,35 @@ class TextEncoder:
         self._sizes[numbers] = sizes
         self._used = end
 
+    def _word(self, letters: str) -> int:
+        """The number under which a word of letters is encoded."""
+        return self._words[letters.lower() if self._lowers and letters.isascii() else letters]
+
     def _learn(self) -> None:
         """Encode the pieces that were looked up for the first time."""
         new, base = self._words.new, len(self._words) - len(self._words.new)
         single, joined, parts, counts = [], [], [], []
         for number, piece in enumerate(new[:], base):
             if type(piece) is str and piece.isalpha():
-                single.append(number)
+                word = self._word(piece)
+                if word == number:
+                    single.append(number)
+                else:
+                    joined.append(number)
+                    parts.append(word)
+                    counts.append(1)
+                continue
+            if type(piece) is str and piece and piece[-1] in _MARKS and piece[:-1].isalpha():
+                joined.append(number)
+                parts += (self._word(piece[:-1]), self._words[piece[-1:],])
+                counts.append(2)
                 continue
             cut = _CUTS.split(_text(piece))
             if len(cut) == 1:
                 single.append(number)
             else:
                 joined.append(number)
-                parts += [self._words[p[1:] if p[0] == " " else (p,)] for p in cut]
+                parts += [self._words[(p,)] if p[0] != " " else self._word(p[1:]) for p in cut]
                 counts.append(len(cut))
         single += range(base + len(single) + len(joined), len(self._words))
         self._starts = _grown(self._starts, len(self._words))
@@ -108,6 +129,7 @@ class TextEncoder:
         if joined:
             firsts = np.cumsum(counts) - counts
             self._keep(joined, self._join(np.array(parts)), np.add.reduceat(self._sizes[parts], firsts))
+            self._uses[:len(self._words)] += np.bincount(parts, minlength=len(self._words))
         new.clear()
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
@@ -116,7 +138,7 @@ class TextEncoder:
             self._forget()
         numbers: list[np.ndarray | None] = []
         for text in texts:
-            if not text or _AMBIGUOUS.search(text):
+            if not text or self._special.search(text):
                 numbers.append(None)
                 continue
             pieces = text.split(" ")

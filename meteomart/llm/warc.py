@@ -167,7 +167,8 @@ def list_records(archives: DataFrame) -> DataFrame:
             yield pd.DataFrame({"path": path, "at": [members[DATA][0] + x["at"] for x in lines],
                                 "size": [x["size"] for x in lines]})
 
-    return (archives.select("path").repartition(F.col("path"))
+    # A number of parts keeps Spark from reading all archives in one task because their list is short.
+    return (archives.select("path").repartition(max(1, archives.count()), "path")
             .mapInPandas(run, "path string, at long, size long"))
 
 
@@ -203,7 +204,7 @@ def read_records(archives: DataFrame, with_payload: bool = False) -> DataFrame:
                 yield out[names + ["payload"] * with_payload]
 
     places = list_records(archives)
-    return (places.repartition(F.col("path"), F.floor(F.col("at") / (4 * _RUN_BYTES)))
+    return (places.repartition(max(1, archives.count()), "path", F.floor(F.col("at") / (4 * _RUN_BYTES)))
             .sortWithinPartitions("path", "at")
             .mapInPandas(run, kinds + ", payload binary" * with_payload))
 

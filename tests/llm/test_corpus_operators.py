@@ -75,7 +75,6 @@ def vocabulary():
 
 def plain_ids(vocabulary, text):
     tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -83,7 +82,8 @@ def plain_ids(vocabulary, text):
 def test_encoder_equals_the_tokenizer(name):
     vocabulary = tokens.read_vocabulary(name)
     encoder = tokens.TextEncoder(vocabulary, max_words=20)  # forgets again and again
-    texts = ODD + [prose(i, 50) + ".\nNext, it's 12." for i in range(5)] + ["a\n\nb", " c \n d", "A.b,\nc"]
+    texts = ODD + [prose(i, 50) + ".\nNext, it's 12." for i in range(5)]
+    texts += ["Word word. WORD, Éa. éa", "Σας Σ.", "b.\nWord Word.\nB", "a\n\nb", " c \n d", "A.b,\nc"]
     for _ in range(2):
         for text in texts:
             assert encoder.encode([text])[0].tolist() == plain_ids(vocabulary, text)
