@@ -83,6 +83,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return job_dir(spark, "runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df, job: str):
+    """Write ``df`` once to a fresh run folder and continue from there, so that later steps that read it
+    several times, such as a distributed sort, don't work it out again."""
+    path = f"{run_folder(df.sparkSession, job)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df):
     """Write ``df`` to the shared checkpoint folder and continue from there.
 
