@@ -89,7 +89,7 @@ class LevelPacker:
 
 def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
                    text_col: str = "text", size: int = 1024, end_id: int = 0,
-                   max_words: int = 400_000) -> DataFrame:
+                   max_words: int = 1_000_000) -> DataFrame:
     """One row per piece of a document: where its tokens lie in which sequence.
 
     A document is its token ids and ``end_id``.  Documents longer than a sequence are cut

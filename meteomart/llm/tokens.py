@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 _MAX_WORDS = 1_000_000  # known pieces per worker, about 400 bytes each; then the less used ones are forgotten
 _MAX_PIECE = 200  # characters; longer pieces are encoded without being kept
-_AMBIGUOUS = r"\s \s"
+_AMBIGUOUS = re.compile(r"\s \s")
 # Inside a piece, tokens end between a letter and punctuation and around a single newline.
 _MARKS = frozenset(",.;:!?")  # each a token of its own after a letter and before a space
 _CUTS = regex.compile(r"(?<=\p{L})(?=[^\s\p{L}\p{N}\p{M}]|\n)|(?<=\S\n)(?=\p{L})")
@@ -55,8 +55,7 @@ class TextEncoder:
         self._max_words = max_words
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._special = re.compile("|".join([_AMBIGUOUS, *special]))
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         # A vocabulary without capitals has the same ids for a word in either case.
         self._lowers = '"Lowercase"' in vocabulary
         self._words, self._used = _Words(), 0
@@ -138,7 +137,7 @@ class TextEncoder:
             self._forget()
         numbers: list[np.ndarray | None] = []
         for text in texts:
-            if not text or self._special.search(text):
+            if not text or _AMBIGUOUS.search(text) or any(s in text for s in self._special):
                 numbers.append(None)
                 continue
             pieces = text.split(" ")
