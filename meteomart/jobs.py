@@ -20,6 +20,7 @@ from meteomart.operators import analysis as A
 from meteomart.operators import linear as L
 from meteomart.operators import models as M
 from meteomart.operators import report as R
+from meteomart.operators import segments as SG
 from meteomart.operators import split as SP
 from meteomart.operators.cleaning import outlier_filter
 from meteomart.operators.merge import date_merge, positional_merge
@@ -31,6 +32,7 @@ from meteomart.plans import training as TR
 from meteomart.plans.forecast import forecast
 from meteomart.plans.project import run_project
 from meteomart.plans.stations import StationDays
+from meteomart.plans.versions import merged_versions
 from meteomart.session import cut_lineage, run_folder
 from meteomart.sources import archives as AR
 from meteomart.sources import sales_csv as S
@@ -202,6 +204,11 @@ def sales_by_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.sales_by_weather(_cleaned(spark, data_dir))
 
 
+def store_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores in five groups by how their sales spread over the week and the year."""
+    return SG.store_segments(SG.sales_profiles(_cleaned(spark, data_dir)))
+
+
 def eda_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly means, correlation and best days in long form, from one read."""
     return E.analysis_table(_cleaned(spark, data_dir))
@@ -382,6 +389,12 @@ def weather_sales_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.appended
 
 
+def weather_sales_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of the merged rows, with the time from which and to which it was the latest."""
+    return merged_versions(W.weather_json_ingest(_responses(spark, data_dir)),
+                           I.all_accepted_sales(_lines(spark, data_dir), _archives(spark, data_dir)))
+
+
 # ------------------------------------------------------------------- models
 
 def _frame(spark, data_dir):
