@@ -1,16 +1,15 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Texts are TF-IDF vectors over word beginnings found in toxic examples far more often than in
-others.  The examples most similar by cosine vote, weighted by similarity, and the votes are calibrated
-on the examples themselves.  An inverted index in blocks finds the nearest examples exactly:
-the greatest weight of each term in each block bounds the similarities there, and blocks whose
-bound can't reach the nearest ones found so far are skipped.
+Texts are TF-IDF vectors over all their words and word beginnings.  A term weighs the more, the more its
+share differs between toxic and other examples, so that what a text is about matters less than how it
+speaks.  The examples most similar by cosine vote, weighted by similarity, and the votes are calibrated on
+the examples themselves.  An inverted index finds the nearest examples exactly: the terms that tell most
+are added up first, and only examples that the greatest weights of the other terms in their block could
+still bring among the nearest are compared in full.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,117 +19,163 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteomart.llm.shipping import ship_package
+from meteomart.llm.words import mixed, word_hashes
 
-_WORD = re.compile(r"[^\W\d_]{2,}")
-_BEGINNINGS = (4, 6)  # characters, so that inflected forms share terms
+_BEGINNING = 4  # characters, so that inflected forms share a term
 _BLOCK = 1024  # examples
 _NEAREST = 15
-_LEAST_EVIDENCE = 15.0  # log-likelihood ratio with the label, about 1 in 10,000 by chance
-_MOST_TERMS = 1024
-_MOST_WORDS = 200_000  # remembered by a task
+_EARLY = 30_000  # index entries added up before examples are chosen
+_ROUNDING = 1e-5  # of sums in single precision
+_LEAST_WEIGHT = 0.01  # of terms as frequent in toxic as in other examples
+_END = 1
+_AT_ONCE = 64  # texts hashed together
 
+Vector = tuple[np.ndarray, np.ndarray]  # sorted terms, and a number for each
 
-def word_terms(word: str) -> set[str]:
-    return {word[:n] for n in _BEGINNINGS}
 
+def text_terms(texts: list[str | None]) -> Iterator[Vector]:
+    """Hashes of the different terms of each text, and how often each occurs.  Null is an empty text."""
+    for at in range(0, len(texts), _AT_ONCE):
+        part = [t or "" for t in texts[at:at + _AT_ONCE]]
+        words, sizes = word_hashes(part, _END)
+        beginnings, _ = word_hashes(part, _END, _BEGINNING)
+        ends = np.cumsum(sizes)
+        for a, b in zip(ends - sizes, ends - 1):  # without the end
+            yield np.unique(np.concatenate((words[a:b], mixed(beginnings[a:b]))), return_counts=True)
 
-def text_terms(text: str | None) -> set[str]:
-    """All terms of a text, each once."""
-    return set().union(*map(word_terms, set(_WORD.findall(text.lower())))) if text else set()
+
+def _spans(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All places of the spans that start at ``first``, one span after another."""
+    return np.arange(size.sum()) + np.repeat(first - (np.cumsum(size) - size), size)
 
 
 class BlockMaxIndex:
-    """Exact nearest neighbours among sparse unit vectors of non-negative weights."""
+    """Exact nearest neighbours among sparse unit vectors of positive weights, none of them empty."""
 
-    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], terms: int):
-        # Examples with the same heaviest term share blocks, which makes their bounds tight.
+    def __init__(self, vectors: list[Vector], terms: int):
+        # Vectors with the same heaviest term share blocks, which makes their bounds tight.
         self.order = np.array(sorted(range(len(vectors)), key=lambda i: (
             vectors[i][0][vectors[i][1].argmax()], i)), np.int64)
-        self.blocks = -(-len(vectors) // _BLOCK)
-        place = np.repeat(np.arange(len(vectors)), [len(vectors[i][0]) for i in self.order])
-        term = np.concatenate([vectors[i][0] for i in self.order] or [np.empty(0, np.int64)])
-        weight = np.concatenate([vectors[i][1] for i in self.order] or [np.empty(0)])
-        cell = term * self.blocks + place // _BLOCK
-        by = np.argsort(cell, kind="stable")
-        self._place, self._weight = place[by] % _BLOCK, weight[by]
-        self._first = np.searchsorted(cell[by], np.arange(terms * self.blocks + 1))
-        self._most = np.zeros(terms * self.blocks)
-        np.maximum.at(self._most, cell, weight)
-        self._most = self._most.reshape(terms, self.blocks)
+        self._size = np.array([len(vectors[i][0]) for i in self.order], np.int64)
+        self._start = np.cumsum(self._size) - self._size
+        self._term = np.concatenate([vectors[i][0] for i in self.order] or [np.empty(0)]).astype(np.int32)
+        self._weight = np.concatenate([vectors[i][1] for i in self.order] or [np.empty(0)]).astype(np.float32)
+        row = np.repeat(np.arange(len(vectors), dtype=np.int32), self._size)
+        by_term = np.argsort(self._term, kind="stable")
+        self._row, self._row_weight = row[by_term], self._weight[by_term]
+        self._first = np.searchsorted(self._term[by_term], np.arange(terms + 1))
+        self._most = np.zeros((terms, -(-len(vectors) // _BLOCK)), np.float32)
+        np.maximum.at(self._most, (self._term, row // _BLOCK), self._weight)
+        self._wanted = np.zeros(terms, np.float32)  # the weights of one text while it is compared, else 0
+        self._telling = self._most.max(axis=1, initial=0) / np.maximum(np.diff(self._first), 1)
+
+    def _candidates(self, terms: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+        """Places of all vectors that can be among the ``k`` most similar ones."""
+        size = self._first[terms + 1] - self._first[terms]
+        telling = np.argsort(-weights * self._telling[terms], kind="stable")
+        early = np.cumsum(size[telling]) <= _EARLY
+        now, later = telling[early], telling[~early]
+        found = _spans(self._first[terms[now]], size[now])
+        sums = np.bincount(self._row[found], self._row_weight[found] * np.repeat(weights[now], size[now]),
+                           minlength=len(self.order))
+        bounds = np.repeat(weights[later] @ self._most[terms[later]], _BLOCK)[:len(sums)]
+        least = np.partition(sums, -k)[-k] if len(sums) > k else 0.0
+        return np.flatnonzero((sums + bounds >= least - _ROUNDING) & (sums + bounds > 0))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` most similar vectors with a positive cosine, and their cosines."""
-        bounds = weights @ self._most[terms]
-        found, scores = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(scores) == k and scores[-1] >= bounds[block]:
-                break
-            cosine = np.zeros(_BLOCK)
-            for t, w in zip(terms, weights):
-                a, b = self._first[t * self.blocks + block:t * self.blocks + block + 2]
-                cosine[self._place[a:b]] += w * self._weight[a:b]
-            hit = np.flatnonzero(cosine)
-            found = np.concatenate((found, self.order[block * _BLOCK + hit]))
-            scores = np.concatenate((scores, cosine[hit]))
-            best = np.lexsort((found, -scores))[:k]
-            found, scores = found[best], scores[best]
-        return found, scores
+        if not len(terms) or not len(self.order):
+            return np.empty(0, np.int64), np.empty(0)
+        rows = self._candidates(terms, weights, k)
+        if not len(rows):
+            return np.empty(0, np.int64), np.empty(0)
+        places = _spans(self._start[rows], self._size[rows])
+        self._wanted[terms] = weights
+        products = self._wanted[self._term[places]] * self._weight[places]
+        self._wanted[terms] = 0
+        cosines = np.add.reduceat(products, np.cumsum(self._size[rows]) - self._size[rows])
+        found = self.order[rows]
+        best = np.lexsort((found, -cosines))[:k]
+        best = best[cosines[best] > 0]
+        return found[best], cosines[best]
 
 
 @dataclass
 class ToxicityModel:
     """Labelled examples, their index and the calibration of votes."""
 
-    terms: dict[str, int]
-    rarity: np.ndarray  # idf by term
+    terms: np.ndarray  # sorted hashes
+    weights: np.ndarray  # by term
     index: BlockMaxIndex
     ids: list
     toxic: np.ndarray
     steps: tuple[np.ndarray, np.ndarray]  # votes, and the share of toxic examples there
     without_terms: float
 
-    def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
-        terms = np.array(sorted(counts), np.int64)
-        weights = (1 + np.log([counts[t] for t in terms.tolist()])) * self.rarity[terms]
-        return terms, weights / np.linalg.norm(weights)
+    def vector(self, hashes: np.ndarray, times: np.ndarray) -> Vector:
+        """Places and weights of the known terms, scaled to length 1."""
+        place = np.minimum(np.searchsorted(self.terms, hashes), max(len(self.terms) - 1, 0))
+        known = self.terms[place] == hashes if len(self.terms) else np.zeros(len(hashes), bool)
+        weights = (1 + np.log(times[known])) * self.weights[place[known]]
+        return place[known].astype(np.int32), weights / (np.linalg.norm(weights) or 1.0)
 
     def vote(self, found: np.ndarray, scores: np.ndarray) -> float:
         return float(scores @ self.toxic[found] / scores.sum()) if len(found) else 0.0
 
-    def score(self, counts: Counter) -> tuple[float, list[tuple]]:
+    def score(self, hashes: np.ndarray, times: np.ndarray) -> tuple[float, list[tuple]]:
         """Chance that a text with these terms is toxic, and the nearest examples."""
-        if not counts:
+        found, scores = self.index.nearest(*self.vector(hashes, times), _NEAREST)
+        if not len(found):
             return self.without_terms, []
-        found, scores = self.index.nearest(*self.vector(counts), _NEAREST)
         return (float(np.interp(self.vote(found, scores), *self.steps)),
                 [(self.ids[i], float(s), int(self.toxic[i])) for i, s in zip(found[:3], scores)])
 
 
 def _calibrate(votes: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Share of toxic examples as a non-decreasing function of the vote."""
-    groups: list[list[float]] = []  # sum of votes, toxic, all
+    """Share of toxic examples as a non-decreasing function of the vote: level within each group of votes,
+    and a straight line from one group to the next."""
+    groups: list[list[float]] = []  # least vote, greatest vote, toxic, all
     for vote, label in sorted(zip(votes.tolist(), toxic.tolist())):
-        groups.append([vote, label, 1])
-        while len(groups) > 1 and groups[-2][1] / groups[-2][2] >= groups[-1][1] / groups[-1][2]:
-            last = groups.pop()
-            groups[-1] = [a + b for a, b in zip(groups[-1], last)]
-    return (np.array([g[0] / g[2] for g in groups]),
-            np.array([(g[1] + 0.5) / (g[2] + 1) for g in groups]))
-
-
-def _evidence(toxic_with, all_with, toxic, total):
-    """Log-likelihood ratio of a term's counts against equal shares in both labels."""
-    def part(seen, share):
-        return np.where(seen > 0, seen * np.log(np.maximum(seen, 1) / share), 0)
-
-    other_with, other = all_with - toxic_with, total - toxic
-    return 2 * (part(toxic_with, all_with * toxic / total) + part(other_with, all_with * other / total)
-                + part(toxic - toxic_with, (total - all_with) * toxic / total + 1e-9)
-                + part(other - other_with, (total - all_with) * other / total + 1e-9))
+        groups.append([vote, vote, label, 1])
+        while len(groups) > 1 and groups[-2][2] / groups[-2][3] >= groups[-1][2] / groups[-1][3]:
+            _, greatest, labels, n = groups.pop()
+            groups[-1] = [groups[-1][0], greatest, groups[-1][2] + labels, groups[-1][3] + n]
+    return (np.array([v for g in groups for v in g[:2]]),
+            np.repeat([(g[2] + 0.5) / (g[3] + 1) for g in groups], 2))
+
+
+def term_weights(with_toxic: np.ndarray, with_any: np.ndarray, toxic: int, total: int) -> np.ndarray:
+    """Rarity of terms times how far their shares in toxic and in other examples lie apart, as logarithms."""
+    share = toxic / total
+    apart = (np.log((with_toxic + share) / (toxic + 1))
+             - np.log((with_any - with_toxic + 1 - share) / (total - toxic + 1)))
+    return np.log((total + 1) / with_any) * (np.abs(apart) + _LEAST_WEIGHT)
+
+
+def learn_toxicity(ids: list, toxic: np.ndarray, examples: list[Vector]) -> ToxicityModel:
+    """Index examples, given by the hashes and counts of all their terms, and calibrate their votes."""
+    sizes = [len(hashes) for hashes, _ in examples]
+    terms, place = np.unique(np.concatenate([hashes for hashes, _ in examples]), return_inverse=True)
+    weights = term_weights(np.bincount(place[np.repeat(toxic == 1, sizes)], minlength=len(terms)),
+                           np.bincount(place, minlength=len(terms)), int(toxic.sum()), len(toxic))
+    has = np.array(sizes) > 0
+    bare = toxic[~has]
+    model = ToxicityModel(terms, weights, None, [i for i, h in zip(ids, has) if h], toxic[has].astype(np.float64),
+                          (np.array([0.0]), np.array([0.0])), (bare.sum() + toxic.mean()) / (len(bare) + 1))
+    vectors = [model.vector(*example) for example, h in zip(examples, has) if h]
+    model.index = BlockMaxIndex(vectors, len(terms))
+    votes = np.zeros(len(vectors))
+    for i, vector in enumerate(vectors):  # each example is judged by the others
+        found, scores = model.index.nearest(*vector, _NEAREST + 1)
+        others = found != i
+        votes[i] = model.vote(found[others][:_NEAREST], scores[others][:_NEAREST])
+    if len(votes):
+        model.steps = _calibrate(votes, model.toxic)
+    return model
 
 
 def train_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", max_examples: int = 12_000) -> ToxicityModel | None:
+                   label_col: str = "toxic", max_examples: int = 3_000) -> ToxicityModel | None:
     """Learn from at most ``max_examples`` labelled texts, chosen by a hash of their ids.
 
     Rows with a null label teach nothing.  None unless both labels occur.
@@ -141,81 +186,23 @@ def train_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     hashes = F.xxhash64("id").alias("h")
     # The sample's greatest hash: ids alone are sorted, and texts are only read for the sample.
     limit = rows.select(hashes).orderBy("h").limit(max_examples).agg(F.max("h")).first()[0]
-    sample = rows.filter(F.xxhash64("id") <= F.lit(limit))
+    ship_package(labelled.sparkSession)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        toxic, every = Counter(), Counter()
-        for batch in batches:
-            for label, text in zip(batch["toxic"], batch["text"]):
-                terms = text_terms(text)
-                every.update(terms)
-                if label:
-                    toxic.update(terms)
-        if every:
-            yield pd.DataFrame({"term": list(every), "n": list(every.values()),
-                                "toxic": [toxic[t] for t in every]})
-
-    total, toxic = sample.agg(F.count(F.lit(1)), F.sum("toxic")).first()
-    if not toxic or toxic == total:
-        return None
-    counts = (sample.select("toxic", "text").mapInPandas(run, "term string, n long, toxic long")
-              .groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-              .filter("n >= 3"))
-
-    @F.pandas_udf("double")
-    def ratio(with_toxic: pd.Series, with_any: pd.Series) -> pd.Series:
-        return pd.Series(_evidence(with_toxic.to_numpy(), with_any.to_numpy(), toxic, total))
-
-    chosen = (counts.withColumn("evidence", ratio("toxic", "n"))
-              .filter((F.col("evidence") >= _LEAST_EVIDENCE)
-                      & (F.col("toxic") / F.col("n") >= 2 * toxic / total))
-              .orderBy(F.desc("evidence"), "term").limit(_MOST_TERMS).toPandas())
-    terms = {t: i for i, t in enumerate(chosen["term"])}
-    rarity = np.log((total + 1) / chosen["n"].to_numpy(np.float64))
-
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lookup = TermLookup(terms)
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [lookup.count(t) for t in batch["text"]]
+            found = list(text_terms(batch["text"].tolist()))
             yield pd.DataFrame({"id": batch["id"], "toxic": batch["toxic"],
-                                "terms": [list(c) for c in found],
-                                "times": [list(c.values()) for c in found]})
-
-    kind = rows.dtypes[0][1]
-    examples = (sample.mapInPandas(find, f"id {kind}, toxic int, terms array<int>, times array<int>")
-                .orderBy("id", "toxic").toPandas())  # at most max_examples rows of few numbers
-    has = examples["terms"].str.len() > 0
-    bare, examples = examples[~has], examples[has]
-    model = ToxicityModel(terms, rarity, None, examples["id"].tolist(), examples["toxic"].to_numpy(np.float64),
-                          (np.array([0.0]), np.array([0.0])), (bare["toxic"].sum() + 0.5) / (len(bare) + 1))
-    vectors = [model.vector(Counter(dict(zip(t, n)))) for t, n in zip(examples["terms"], examples["times"])]
-    model.index = BlockMaxIndex(vectors, len(terms))
-    votes = np.zeros(len(vectors))
-    for i, vector in enumerate(vectors):  # each example is judged by the others
-        found, scores = model.index.nearest(*vector, _NEAREST + 1)
-        others = found != i
-        votes[i] = model.vote(found[others], scores[others])
-    if len(votes):
-        model.steps = _calibrate(votes, model.toxic)
-    return model
-
-
-class TermLookup(dict):
-    """The chosen terms of each word, worked out when the word is first seen."""
-
-    def __init__(self, terms: dict[str, int]):
-        super().__init__()
-        self._terms = terms
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) > _MOST_WORDS:
-            self.clear()
-        self[word] = found = tuple(sorted(self._terms[t] for t in word_terms(word) if t in self._terms))
-        return found
-
-    def count(self, text: str | None) -> Counter:
-        words = _WORD.findall(text.lower()) if text else []
-        return Counter(t for terms in map(self.__getitem__, words) if terms for t in terms)
+                                "terms": [h.tobytes() for h, _ in found],
+                                "times": [n.astype(np.uint32).tobytes() for _, n in found]})
+
+    sample = (rows.filter(F.xxhash64("id") <= F.lit(limit))
+              .mapInPandas(read, f"id {rows.dtypes[0][1]}, toxic int, terms binary, times binary")
+              .toPandas().sort_values(["id", "toxic"]))  # at most max_examples rows
+    toxic = sample["toxic"].to_numpy()
+    if not toxic.any() or toxic.all():
+        return None
+    return learn_toxicity(sample["id"].tolist(), toxic, [
+        (np.frombuffer(h, np.uint64), np.frombuffer(n, np.uint32)) for h, n in zip(sample["terms"], sample["times"])])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text",
@@ -223,8 +210,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text_col: str =
     """``docs`` with ``score`` (0 to 1), ``predicted`` (1 from ``threshold`` on) and ``evidence``,
     the nearest examples; columns of these names are replaced.
 
-    Null and empty texts, and texts without any term that the labels depend on, get the share of
-    toxic ones among such examples.  Without a model every score is 0.
+    Null and empty texts, and texts without any term of the examples, get the share of toxic ones
+    among examples without terms.  Without a model every score is 0.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by max_examples
@@ -232,9 +219,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text_col: str =
     @F.pandas_udf("score double, evidence array<struct<example: string, cosine: double, toxic: int>>")
     def run(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = shared.value
-        lookup = TermLookup(known.terms if known else {})
         for batch in texts:
-            found = [known.score(lookup.count(t)) if known else (0.0, []) for t in batch]
+            found = [known.score(*terms) if known else (0.0, []) for terms in text_terms(batch.tolist())]
             yield pd.DataFrame({"score": [s for s, _ in found],
                                 "evidence": [[{"example": str(i), "cosine": c, "toxic": t} for i, c, t in e]
                                              for _, e in found]})

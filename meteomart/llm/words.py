@@ -38,9 +38,9 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return out ^ out >> np.uint64(31)
 
 
-def word_hashes(texts: list[str], end: int) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[str], end: int, letters: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the words and marks of all texts, with ``end`` after each text, and how
-    many each text has with its end."""
+    many each text has with its end.  With ``letters``, only so many at a word's start count."""
     lowered = [t.lower() for t in texts]
     chars = np.frombuffer(("\n".join(lowered) + "\n").encode("utf-32-le"), np.uint32)
     ends = np.cumsum([len(t) + 1 for t in lowered]) - 1
@@ -54,7 +54,8 @@ def word_hashes(texts: list[str], end: int) -> tuple[np.ndarray, np.ndarray]:
     place = np.arange(len(chars)) - starts[np.maximum(np.cumsum(first) - 1, 0)]
     place[:starts[0]] = 0
     powers = np.multiply.accumulate(np.full(int(place.max()) + 1, _STEP))
-    hashes = mixed(np.add.reduceat(mixed(chars + _STEP) * powers[place] * (kind > 0), starts))
+    counted = kind > 0 if letters is None else (kind > 0) & (place < letters)
+    hashes = mixed(np.add.reduceat(mixed(chars + _STEP) * powers[place] * counted, starts))
     last = np.searchsorted(starts, ends)
     hashes[last] = end
     return hashes, np.diff(last, prepend=-1)

@@ -4,6 +4,7 @@ import io
 import random
 import zipfile
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -191,6 +192,27 @@ def test_block_index_is_exact():
         assert np.allclose(scores, np.sort(dense @ query)[::-1][:9])
 
 
+def test_toxic_evidence_has_the_cosine_over_all_terms():
+    texts = [prose(i, 30) + (" grumbal" if i % 5 == 0 else "") for i in range(80)] + ["", None]
+    toxic = np.array([int(i % 5 == 0) for i in range(80)] + [0, 0])
+    model = toxicity.learn_toxicity(list(range(82)), toxic, list(toxicity.text_terms(texts)))
+    counts = [Counter(t for w in (text or "").split() for t in (w, (w[:4],))) for text in texts]
+    share = toxic.mean()
+
+    def weight(term):
+        have = np.array([term in c for c in counts])
+        bad, other = have[toxic == 1].sum(), have[toxic == 0].sum()
+        apart = np.log((bad + share) / (toxic.sum() + 1)) - np.log((other + 1 - share) / ((toxic == 0).sum() + 1))
+        return np.log(83 / have.sum()) * (abs(apart) + 0.01)
+
+    weights = {t: weight(t) for t in set().union(*counts)}
+    vectors = np.array([[(1 + np.log(c[t])) * w if t in c else 0 for t, w in weights.items()] for c in counts[:80]])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    for i, terms in enumerate(toxicity.text_terms(texts[:80])):
+        _, evidence = model.score(*terms)
+        assert np.allclose([e[1] for e in evidence], np.sort(vectors @ vectors[i])[::-1][:3], atol=1e-5)
+
+
 def test_toxicity_of_held_out_texts(spark):
     # "grumbal" and "snorvel" are made-up insults.
     texts = [(i, prose(i, 40) + (" grumbal" if i % 8 == 0 else " snorvels" if i % 8 == 4 else ""), int(i % 4 == 0))
