@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meteomart.functions import text as T
 from meteomart.jobs import date_spine
-from meteomart.sources import archives, station, weather
+from meteomart.sources import archives, sales_csv, station, weather
 
 NOW = dt.datetime(2024, 1, 5)
 DAY = dt.date(2024, 1, 1)
@@ -26,6 +26,26 @@ def test_long_quoted_field_is_read(spark):
     assert fields == ["a", note.replace('""', '"'), "", "b"]
 
 
+def test_lines_without_quotes_are_cut_at_every_comma(spark):
+    lines = ["", ",", "a,,b,", 'a,b"c,d', None]
+    assert column(spark, lines, T.unquoted_fields) == [[""], ["", ""], ["a", "", "b", ""], ["a", 'b"c', "d"], None]
+
+
+def test_only_real_days_in_full_iso_form_are_dates(spark):
+    days = ["2024-02-29", "2023-02-29", " 2024-01-05 ", "2024-1-5", "2024-01-05T00", "2024-13-01", "0000-01-00", ""]
+    assert column(spark, days, T.iso_date_or_null) == [
+        dt.date(2024, 2, 29), None, dt.date(2024, 1, 5), None, None, None, None, None]
+
+
+def test_columns_are_looked_up_once_per_file(spark):
+    """Header names are searched on the side with a row per file, so no line carries them or searches them again."""
+    lines = spark.createDataFrame([("f", NOW, 1, "date,sales,store,location"), ("f", NOW, 2, "2024-01-01,5,S,C")],
+                                  "file_name string, file_time timestamp, line_no int, line string")
+    classified = sales_csv.classify_lines(lines)
+    assert "forall" not in classified._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.status, r.sales, r.store) for r in classified.collect()] == [("accepted", 5, "S")]
+
+
 def test_integer_text_ends_with_its_digits(spark):
     assert column(spark, ["12\u0085", " 12 ", "+7", "-3", "12\n", "1_0"], T.integer_or_null) == [
         None, 12, 7, -3, 12, None]
