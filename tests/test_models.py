@@ -92,6 +92,16 @@ def test_forest_laws(spark, frame):
     assert M.regression_metrics(pred).first().r2_score > 0
 
 
+def test_forest_tasks_get_a_bounded_number_of_rows(spark, frame, monkeypatch):
+    given = []
+    prepared = M._prepared
+    monkeypatch.setattr(M, "_prepared", lambda rows: given.append(rows) or prepared(rows))
+    forest = M.fit_forest(frame.coalesce(1), trees=2, task_rows=100)
+    sizes = [n for (n,) in given[0].groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert sum(sizes) == frame.count() and max(sizes) <= 110
+    assert M.forest_trees(forest) == 2
+
+
 def test_store_and_reload(spark, frame, tmp_path):
     model = L.fit_linear(frame)
     folder = str(tmp_path / "models")
