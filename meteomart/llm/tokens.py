@@ -21,6 +21,13 @@ _MAX_PIECE = 200  # characters; longer pieces are encoded without being kept
 _AMBIGUOUS = re.compile(r"\s \s")
 # Inside a piece, tokens end between a letter and punctuation and around a single newline.
 _MARKS = frozenset(",.;:!?")  # each a token of its own after a letter and before a space
+# Some vocabularies take letters, digits and marks apart and drop the white space between them.
+_APART = r'[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"},"behavior":"Removed","invert":true'
+_MARK = r"[^\s0-9A-Za-z\xaa\xb2\xb3\xb5\xb9\xba\xbc-\xbe\xc0-\xd6\xd8-\xf6\xf8-\xff']"
+# A whole run of marks.  One that touches an apostrophe stays where it is, as "'s" is a token.
+_MARK_RUN = re.compile(rf"{_MARK}(?<!{_MARK}{_MARK})(?<!'{_MARK}){_MARK}*+(?!')")
+_SEPARATORS = re.compile("[\x1c-\x1f]")  # white space for Python alone
+_WORD_END = "</w>"  # ends the last token of each word
 _CUTS = regex.compile(r"(?<=\p{L})(?=[^\s\p{L}\p{N}\p{M}]|\n)|(?<=\S\n)(?=\p{L})")
 
 
@@ -58,6 +65,10 @@ class TextEncoder:
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         # A vocabulary without capitals has the same ids for a word in either case.
         self._lowers = '"Lowercase"' in vocabulary
+        self._apart = self._lowers and _APART in vocabulary
+        known = self._tokenizer.get_vocab()
+        self._last = np.zeros(max(known.values(), default=0) + 1, bool)
+        self._last[[i for token, i in known.items() if token.endswith(_WORD_END)]] = True
         self._words, self._used = _Words(), 0
         self._ids = np.empty(1 << 16, np.uint32)
         self._starts = np.zeros(1 << 16, np.int64)
@@ -92,12 +103,12 @@ class TextEncoder:
     def _learn(self) -> None:
         """Encode the pieces that were looked up for the first time."""
         new, base = self._words.new, len(self._words) - len(self._words.new)
-        single, joined, parts, counts = [], [], [], []
+        words, single, joined, parts, counts = [], [], [], [], []
         for number, piece in enumerate(new[:], base):
             if type(piece) is str and piece.isalpha():
                 word = self._word(piece)
                 if word == number:
-                    single.append(number)
+                    words.append(number)
                 else:
                     joined.append(number)
                     parts.append(word)
@@ -115,10 +126,13 @@ class TextEncoder:
                 joined.append(number)
                 parts += [self._words[(p,)] if p[0] != " " else self._word(p[1:]) for p in cut]
                 counts.append(len(cut))
-        single += range(base + len(single) + len(joined), len(self._words))
+        for number in range(base + len(words) + len(single) + len(joined), len(self._words)):
+            piece = new[number - base]
+            (words if type(piece) is str and piece.isalpha() else single).append(number)
         self._starts = _grown(self._starts, len(self._words))
         self._sizes = _grown(self._sizes, len(self._words))
         self._uses = _grown(self._uses, len(self._words))
+        single += self._learn_words(words, new, base)
         for at in range(0, len(single), 8192):
             numbers = single[at:at + 8192]
             ids = [e.ids for e in self._tokenizer.encode_batch_fast(
@@ -131,20 +145,46 @@ class TextEncoder:
             self._uses[:len(self._words)] += np.bincount(parts, minlength=len(self._words))
         new.clear()
 
+    def _learn_words(self, numbers: list[int], new: list, base: int) -> list[int]:
+        """Encode words of letters, many in one text, where their last tokens tell them apart.
+
+        Returns the numbers of those for which that can't be done.
+        """
+        if not self._apart:
+            return numbers
+        left = []
+        for at in range(0, len(numbers), 8192):
+            some = numbers[at:at + 8192]
+            texts = [" ".join([new[n - base] for n in some[i:i + 64]]) for i in range(0, len(some), 64)]
+            found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32)
+            ends = np.flatnonzero(self._last[ids]) + 1
+            if len(ends) == len(some):
+                self._keep(some, ids, np.diff(ends, prepend=0))
+            else:  # letters that the vocabulary takes for letter and mark
+                left += some
+        return left
+
+    def _pieces(self, text: str) -> list | None:
+        """The text's pieces; None if it has to be encoded as a whole."""
+        if self._apart and _is_latin(text):
+            return _MARK_RUN.sub(r" \g<0> ", text.lower()).split()
+        if _AMBIGUOUS.search(text):
+            return None
+        pieces = text.split(" ")
+        pieces[0] = (pieces[0],)  # has no space before it
+        return pieces
+
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers."""
         if len(self._words) > self._max_words:
             self._forget()
         numbers: list[np.ndarray | None] = []
         for text in texts:
-            if not text or _AMBIGUOUS.search(text) or any(s in text for s in self._special):
-                numbers.append(None)
-                continue
-            pieces = text.split(" ")
-            if len(pieces) < len(text) // _MAX_PIECE:
+            pieces = self._pieces(text) if text and not any(s in text for s in self._special) else None
+            if pieces is None or len(pieces) < len(text) // _MAX_PIECE:
                 numbers.append(None)
                 continue
-            pieces[0] = (pieces[0],)  # has no space before it
             numbers.append(np.fromiter(map(self._words.__getitem__, pieces), np.int64, len(pieces)))
         self._learn()
         for n in filter(lambda n: n is not None, numbers):
@@ -162,6 +202,15 @@ class TextEncoder:
         return self._ids[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))]
 
 
+def _is_latin(text: str) -> bool:
+    """Whether each character is one of the first 256, which have no composed forms, and white space is plain."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return not _SEPARATORS.search(text)
+
+
 def _grown(array: np.ndarray, size: int) -> np.ndarray:
     """The array, or a copy with room for ``size`` items."""
     if size <= len(array):

@@ -90,6 +90,17 @@ def test_encoder_equals_the_tokenizer(name):
             assert encoder.encode([text])[0].tolist() == plain_ids(vocabulary, text)
 
 
+def test_words_with_marks_are_learned_once():
+    vocabulary = tokens.read_vocabulary("word_bpe_49k.json")
+    encoder, plain = tokens.TextEncoder(vocabulary), Tokenizer.from_str(vocabulary)
+    texts = ["Word, wörd. WORD! (word) \"wörd\"...\nWord?", "it's 'word', Word's; 'tis x_1½ 'Sword'", "\x1cword\x85word ,", " "]
+    for text, ids in zip(texts[:1], encoder.encode(texts[:1])):
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert {p for p in encoder._words if any(c.isalpha() for c in str(p))} == {"word", "wörd"}
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_holds_every_token_once(spark, vocabulary):
     texts = ODD + [prose(i, 5 + 37 * i % 400) for i in range(60)]
     rows = packing.pack_documents(documents(spark, texts).repartition(3), vocabulary, size=128).collect()
