@@ -102,6 +102,16 @@ def test_forest_tasks_get_a_bounded_number_of_rows(spark, frame, monkeypatch):
     assert M.forest_trees(forest) == 2
 
 
+def test_forest_deals_its_rows_once(spark, frame, monkeypatch):
+    kept = []
+    prepared = M._prepared
+    monkeypatch.setattr(M, "_prepared", lambda rows: kept.append((rows, rows.is_cached)) or prepared(rows))
+    M.fit_forest(frame, trees=2, task_rows=100)
+    (rows, cached), = kept
+    assert cached and not rows.is_cached
+    assert rows.rdd.getNumPartitions() % spark.sparkContext.defaultParallelism == 0
+
+
 def test_store_and_reload(spark, frame, tmp_path):
     model = L.fit_linear(frame)
     folder = str(tmp_path / "models")

@@ -156,3 +156,23 @@ def test_positions_within_keys_cut_into_blocks(spark):
         assert [r.v for r in sorted(found, key=lambda r: r.pos) if r.k == key] == values
         assert sorted(r.pos for r in found if r.k == key) == list(range(1, len(values) + 1))
         assert {r.n for r in found if r.k == key} == {len(values)}
+
+
+def test_sums_over_tasks_keep_their_digits(spark, monkeypatch):
+    """Sales far from zero, dealt over tasks of which some are empty; one matrix product per batch, not 45 aggregates."""
+    rng = np.random.default_rng(5)
+    values = rng.normal(size=(300, 7)).round(6)
+    values[:, :2] += 1e7
+    rows = [(*map(float, v), int(1e9 + 30 * v[0] + 10 * v[2]), None if i % 9 == 0 else "train")
+            for i, v in enumerate(values)]
+    names = [*L.FEATURES, L.LABEL, "split"]
+    frame = spark.createDataFrame(rows, names).repartition(7)
+    monkeypatch.setattr(L, "gather_moments", None)
+    both, train = L.all_moments(frame), L.moments_by(frame, "split")
+    assert (both.rows, train["train"].rows, train[None].rows) == (300, 266, 34)
+    for found, x in ((both, values), (train["train"], np.delete(values, slice(0, 300, 9), axis=0))):
+        assert np.allclose(found.parts()[0][:7], x.mean(axis=0), rtol=1e-14)
+        covariances = np.zeros((9, 9))
+        covariances[np.triu_indices(9)] = found.parts()[1]
+        assert np.allclose(np.triu(covariances[:7, :7]), np.triu(np.cov(x.T, bias=True)), rtol=1e-7, atol=1e-9)
+    assert L.all_moments(frame.limit(0)).rows == 0
