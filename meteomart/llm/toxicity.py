@@ -3,15 +3,16 @@
 Texts are TF-IDF vectors over all their words and word beginnings.  A term weighs the more, the more its
 share differs between toxic and other examples, so that what a text is about matters less than how it
 speaks.  The examples most similar by cosine vote, weighted by similarity, and the votes are calibrated on
-the examples themselves.  An inverted index finds the nearest examples exactly: the terms that tell most
-are added up first, and only examples that the greatest weights of the other terms in their block could
-still bring among the nearest are compared in full.
+the examples themselves.  The nearest examples are found exactly: a matrix product compares many texts with all
+examples by their common terms, and an inverted index adds the rare ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -22,13 +23,13 @@ from meteomart.llm.shipping import ship_package
 from meteomart.llm.words import mixed, word_hashes
 
 _BEGINNING = 4  # characters, so that inflected forms share a term
-_BLOCK = 1024  # examples
+_COMMON = 2048  # terms that are compared by matrix products, at most
+_COMMON_SHARE = 0.1  # of the examples that have such a term, at least
 _NEAREST = 15
-_EARLY = 30_000  # index entries added up before examples are chosen
 _ROUNDING = 1e-5  # of sums in single precision
 _LEAST_WEIGHT = 0.01  # of terms as frequent in toxic as in other examples
 _END = 1
-_AT_ONCE = 64  # texts hashed together
+_AT_ONCE = 64  # texts hashed and compared together
 
 Vector = tuple[np.ndarray, np.ndarray]  # sorted terms, and a number for each
 
@@ -50,43 +51,49 @@ def _spans(first: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 class BlockMaxIndex:
-    """Exact nearest neighbours among sparse unit vectors of positive weights, none of them empty."""
+    """Exact nearest neighbours among sparse unit vectors of positive weights, none of them empty.
+
+    Texts are compared in blocks, so that their common terms meet all vectors in one matrix product.
+    """
 
     def __init__(self, vectors: list[Vector], terms: int):
-        # Vectors with the same heaviest term share blocks, which makes their bounds tight.
-        self.order = np.array(sorted(range(len(vectors)), key=lambda i: (
-            vectors[i][0][vectors[i][1].argmax()], i)), np.int64)
-        self._size = np.array([len(vectors[i][0]) for i in self.order], np.int64)
+        self._size = np.array([len(v[0]) for v in vectors], np.int64)
         self._start = np.cumsum(self._size) - self._size
-        self._term = np.concatenate([vectors[i][0] for i in self.order] or [np.empty(0)]).astype(np.int32)
-        self._weight = np.concatenate([vectors[i][1] for i in self.order] or [np.empty(0)]).astype(np.float32)
-        row = np.repeat(np.arange(len(vectors), dtype=np.int32), self._size)
-        by_term = np.argsort(self._term, kind="stable")
-        self._row, self._row_weight = row[by_term], self._weight[by_term]
-        self._first = np.searchsorted(self._term[by_term], np.arange(terms + 1))
-        self._most = np.zeros((terms, -(-len(vectors) // _BLOCK)), np.float32)
-        np.maximum.at(self._most, (self._term, row // _BLOCK), self._weight)
+        self._term = np.concatenate([v[0] for v in vectors] or [np.empty(0)]).astype(np.int32)
+        self._weight = np.concatenate([v[1] for v in vectors] or [np.empty(0)]).astype(np.float32)
+        having = np.bincount(self._term, minlength=terms)
+        common = np.argsort(-having, kind="stable")[:_COMMON]
+        common = common[having[common] >= _COMMON_SHARE * len(vectors)]
+        self._column = np.full(terms, -1, np.int32)  # of common terms
+        self._column[common] = np.arange(len(common))
+        rare = np.flatnonzero(self._column[self._term] < 0)
+        rare = rare[np.argsort(self._term[rare], kind="stable")]
+        self._row, self._row_weight = self._rows()[rare], self._weight[rare]
+        self._first = np.searchsorted(self._term[rare], np.arange(terms + 1))
         self._wanted = np.zeros(terms, np.float32)  # the weights of one text while it is compared, else 0
-        self._telling = self._most.max(axis=1, initial=0) / np.maximum(np.diff(self._first), 1)
 
-    def _candidates(self, terms: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-        """Places of all vectors that can be among the ``k`` most similar ones."""
+    def _rows(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self._size), dtype=np.int32), self._size)
+
+    @cached_property
+    def _table(self) -> np.ndarray:
+        """Weights by common term and vector."""
+        column = self._column[self._term]
+        out = np.zeros((self._column.max(initial=-1) + 1, len(self._size)), np.float32)
+        out[column[column >= 0], self._rows()[column >= 0]] = self._weight[column >= 0]
+        return out
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in self.__dict__.items() if name != "_table"}  # made anew where it is used
+
+    def _closest(self, terms: np.ndarray, weights: np.ndarray, sums: np.ndarray, k: int) -> Vector:
+        """The ``k`` most similar vectors, given the ``sums`` over common terms."""
         size = self._first[terms + 1] - self._first[terms]
-        telling = np.argsort(-weights * self._telling[terms], kind="stable")
-        early = np.cumsum(size[telling]) <= _EARLY
-        now, later = telling[early], telling[~early]
-        found = _spans(self._first[terms[now]], size[now])
-        sums = np.bincount(self._row[found], self._row_weight[found] * np.repeat(weights[now], size[now]),
-                           minlength=len(self.order))
-        bounds = np.repeat(weights[later] @ self._most[terms[later]], _BLOCK)[:len(sums)]
+        found = _spans(self._first[terms], size)
+        sums = sums + np.bincount(self._row[found], self._row_weight[found] * np.repeat(weights, size),
+                                  minlength=len(sums))
         least = np.partition(sums, -k)[-k] if len(sums) > k else 0.0
-        return np.flatnonzero((sums + bounds >= least - _ROUNDING) & (sums + bounds > 0))
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` most similar vectors with a positive cosine, and their cosines."""
-        if not len(terms) or not len(self.order):
-            return np.empty(0, np.int64), np.empty(0)
-        rows = self._candidates(terms, weights, k)
+        rows = np.flatnonzero((sums >= least - _ROUNDING) & (sums > 0))
         if not len(rows):
             return np.empty(0, np.int64), np.empty(0)
         places = _spans(self._start[rows], self._size[rows])
@@ -94,10 +101,20 @@ class BlockMaxIndex:
         products = self._wanted[self._term[places]] * self._weight[places]
         self._wanted[terms] = 0
         cosines = np.add.reduceat(products, np.cumsum(self._size[rows]) - self._size[rows])
-        found = self.order[rows]
-        best = np.lexsort((found, -cosines))[:k]
+        best = np.lexsort((rows, -cosines))[:k]
         best = best[cosines[best] > 0]
-        return found[best], cosines[best]
+        return rows[best], cosines[best]
+
+    def nearest_of_each(self, texts: list[Vector], k: int) -> list[Vector]:
+        """For each text the ``k`` most similar vectors with a positive cosine, and their cosines."""
+        asked = np.zeros((len(texts), len(self._table)), np.float32)
+        for row, (terms, weights) in zip(asked, texts):
+            column = self._column[terms]
+            row[column[column >= 0]] = weights[column >= 0]
+        return [self._closest(*text, sums, k) for text, sums in zip(texts, asked @ self._table)]
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> Vector:
+        return self.nearest_of_each([(terms, weights)], k)[0]
 
 
 @dataclass
@@ -122,13 +139,19 @@ class ToxicityModel:
     def vote(self, found: np.ndarray, scores: np.ndarray) -> float:
         return float(scores @ self.toxic[found] / scores.sum()) if len(found) else 0.0
 
+    def scores(self, texts: Iterable[Vector]) -> Iterator[tuple[float, list[tuple]]]:
+        """Chance that each text is toxic, given the hashes and counts of its terms, and the nearest examples."""
+        for part in batched(texts, _AT_ONCE):
+            for found, cosines in self.index.nearest_of_each([self.vector(*text) for text in part], _NEAREST):
+                if len(found):
+                    yield (float(np.interp(self.vote(found, cosines), *self.steps)),
+                           [(self.ids[i], float(s), int(self.toxic[i])) for i, s in zip(found[:3], cosines)])
+                else:
+                    yield self.without_terms, []
+
     def score(self, hashes: np.ndarray, times: np.ndarray) -> tuple[float, list[tuple]]:
-        """Chance that a text with these terms is toxic, and the nearest examples."""
-        found, scores = self.index.nearest(*self.vector(hashes, times), _NEAREST)
-        if not len(found):
-            return self.without_terms, []
-        return (float(np.interp(self.vote(found, scores), *self.steps)),
-                [(self.ids[i], float(s), int(self.toxic[i])) for i, s in zip(found[:3], scores)])
+        """:meth:`scores` of one text."""
+        return next(self.scores([(hashes, times)]))
 
 
 def _calibrate(votes: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,8 +188,8 @@ def learn_toxicity(ids: list, toxic: np.ndarray, examples: list[Vector]) -> Toxi
     vectors = [model.vector(*example) for example, h in zip(examples, has) if h]
     model.index = BlockMaxIndex(vectors, len(terms))
     votes = np.zeros(len(vectors))
-    for i, vector in enumerate(vectors):  # each example is judged by the others
-        found, scores = model.index.nearest(*vector, _NEAREST + 1)
+    nearest = (n for part in batched(vectors, _AT_ONCE) for n in model.index.nearest_of_each(part, _NEAREST + 1))
+    for i, (found, scores) in enumerate(nearest):  # each example is judged by the others
         others = found != i
         votes[i] = model.vote(found[others][:_NEAREST], scores[others][:_NEAREST])
     if len(votes):
@@ -220,7 +243,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text_col: str =
     def run(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = shared.value
         for batch in texts:
-            found = [known.score(*terms) if known else (0.0, []) for terms in text_terms(batch.tolist())]
+            found = list(known.scores(text_terms(batch.tolist()))) if known else [(0.0, [])] * len(batch)
             yield pd.DataFrame({"score": [s for s, _ in found],
                                 "evidence": [[{"example": str(i), "cosine": c, "toxic": t} for i, c, t in e]
                                              for _, e in found]})

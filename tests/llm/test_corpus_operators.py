@@ -203,6 +203,21 @@ def test_block_index_is_exact():
         assert np.allclose(scores, np.sort(dense @ query)[::-1][:9])
 
 
+def test_nearest_examples_of_many_texts_at_once():
+    rng = np.random.default_rng(5)
+    dense = rng.random((300, 400)) * (rng.random((300, 400)) < np.where(np.arange(400) < 40, 0.4, 0.02))
+    dense[:, 0] += 0.01  # no vector is empty
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    sparse = [(np.flatnonzero(d), d[d > 0]) for d in dense]
+    index = toxicity.BlockMaxIndex(sparse, 400)
+    nothing = (np.empty(0, np.int64), np.empty(0))
+    found = index.nearest_of_each([*sparse[:70], nothing], 7)
+    for query, (rows, cosines) in zip(dense, found[:70]):
+        assert np.allclose(cosines, np.sort(dense @ query)[::-1][:7], atol=1e-5)
+        assert np.allclose(dense[rows] @ query, cosines, atol=1e-5)
+    assert len(found) == 71 and not len(found[70][0])
+
+
 def test_toxic_evidence_has_the_cosine_over_all_terms():
     texts = [prose(i, 30) + (" grumbal" if i % 5 == 0 else "") for i in range(80)] + ["", None]
     toxic = np.array([int(i % 5 == 0) for i in range(80)] + [0, 0])
