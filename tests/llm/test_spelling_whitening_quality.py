@@ -37,7 +37,7 @@ def test_spelling_groups_match_all_pairs(spark):
     rng = random.Random(3)
     words = ["".join(rng.choices("aabé", k=rng.randrange(1, 6))) for _ in range(150)] + ["aaaa", "aaa", "abab" * 20]
     words += ["abab" * 20 + "a", "abab" * 19 + "éab"]  # keys beyond the greatest length
-    counts = {w: rng.choice([1, 2, 2, 5, 11, 60]) for w in set(words)}
+    counts = {w: rng.choice([1, 2, 2, 5, 11, 60]) for w in dict.fromkeys(words)}  # in a fixed order
     rows = [(w,) for w, n in counts.items() for _ in range(n)] + [(None,)] * 3
     found = spelling.spelling_groups(spark.createDataFrame(rows, "word string"), least_letters=2, least_count=2)
     kept = {w: n for w, n in counts.items() if len(w) >= 2 and n >= 2}
