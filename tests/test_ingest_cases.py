@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meteomart.functions import dates as D
 from meteomart.functions.text import two_decimal_text
 from meteomart.operators.merge import date_merge, positional_merge
+from meteomart.plans.ingest import ParsedInputs
 from meteomart.schemas import (SALES_ARCHIVES, SALES_CSV_LINES, STATION_RESPONSES,
                                WEATHER_RESPONSES)
 from meteomart.sources import archives as AR
@@ -188,3 +189,15 @@ def test_dates_and_text(spark):
     nums = spark.createDataFrame([(0.125,), (2.675,), (-0.001,), (None,), (1234567.891,)], "x double")
     assert [r.t for r in nums.select(two_decimal_text("x").alias("t")).collect()] == \
         ["0.12", "2.67", "-0.00", None, "1234567.89"]
+
+
+def test_only_rejected_lines_are_kept_as_text(spark):
+    # Sales lines, including broken ones, are made up for the test.
+    texts = ["date,sales,store,location", "2024-01-01,\t5 ,S,C", "2024-01-02,many,S,C", " \t"]
+    lines = spark.createDataFrame([("f", T0, n, text) for n, text in enumerate(texts, 1)], SALES_CSV_LINES)
+    parsed = ParsedInputs(responses(spark, []), lines, None)
+    try:
+        kept = {r.line_no: (r.line, r.reason, r.sales) for r in parsed.csv.collect()}
+        assert kept == {2: (None, None, 5), 3: (texts[2], "bad_sales", None)}
+    finally:
+        parsed.release()
